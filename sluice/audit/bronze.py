@@ -454,3 +454,26 @@ def trace_rows_to_landing(bronze: DataFrame, landed: DataFrame) -> DataFrame:
         F.coalesce("paths", F.array().cast("array<string>")).alias("paths"),
         F.col("paths").isNotNull().alias("in_landing"),
     )
+
+
+TABLE_READBACK_SQL = """
+WITH committed AS (
+  SELECT DISTINCT content_hash FROM file_ledger
+  WHERE status = 'bronze_loaded' AND (table_name = 'bronze_medical_insurance' OR table_name IS NULL))
+SELECT _source_file_name, _source_file_hash, count(*) AS rows,
+       min(_ingestion_date) AS first_date, max(_ingestion_date) AS last_date
+FROM bronze_insurance WHERE _source_file_hash IN (SELECT content_hash FROM committed)
+GROUP BY 1, 2
+"""
+
+
+def committed_rows(table: DataFrame, ledger: DataFrame, table_name: str = DEFAULT_TABLE) -> DataFrame:
+    """Only the rows of committed contents: what readers of the table should see."""
+    return table.join(committed_hashes(ledger, table_name), HASH, "left_semi")
+
+
+def table_readback(table: DataFrame, ledger: DataFrame, table_name: str = DEFAULT_TABLE) -> DataFrame:
+    """Committed rows per source file: rows and the first and last ingestion date."""
+    return committed_rows(table, ledger, table_name).groupBy("_source_file_name", HASH).agg(
+        F.count(F.lit(1)).alias("rows"), F.min(DATE).alias("first_date"), F.max(DATE).alias("last_date")
+    )

@@ -22,12 +22,13 @@ HASH = "_source_file_hash"
 def decide(manifest: DataFrame, loaded: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
     """Add ``decision``: loaded, duplicate (another path of a pending content loads) or pending.
 
-    ``group_cols`` scopes the choice of the loading copy (for example per target table).
+    ``group_cols`` scopes both the ledger match and the choice of the loading copy (for
+    example per target table); ``loaded`` then carries those columns too.
     The first path per content comes from an aggregation, which stays balanced even when
     one content has very many copies.
     """
     keys = list(group_cols) + ["content_hash"]
-    flagged = manifest.join(loaded.withColumn("_loaded", F.lit(True)), "content_hash", "left")
+    flagged = manifest.join(loaded.select(*keys).distinct().withColumn("_loaded", F.lit(True)), keys, "left")
     firsts = (
         flagged.filter(F.col("_loaded").isNull())
         .groupBy(*keys)
@@ -118,7 +119,7 @@ def purge_rows(
     empty = [p for p in parts if p not in kept]
     if empty:
         data_cols = [c for c in table.columns if c != partition_col]
-        blank = table.select(*data_cols).limit(0)
+        blank = table.select(*[F.col(f"`{c}`") for c in data_cols]).limit(0)
         for p in empty:
             blank.write.mode("overwrite").parquet(f"{location.rstrip('/')}/{partition_col}={p}")
     S.delete_own(spark, staging)

@@ -307,3 +307,38 @@ def line_counts(spark: SparkSession, manifest: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("value").rlike(r"^[\x00-\x20]*$")).alias("blank"),
     )
+
+
+def numbered_records(parsed: DataFrame, manifest: DataFrame, columns: list[str], seq: str = "seq") -> DataFrame:
+    """Well-formed records with the file's ``rel_path`` and their 0-based number in the file."""
+    rows = number_records(good(parsed), seq)
+    return rows.join(manifest.select("file_path", "rel_path"), "file_path").select(
+        "rel_path", seq, *[F.col(f"`{c}`") for c in columns]
+    )
+
+
+def malformed_records(parsed: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Malformed records with the file's ``rel_path`` and their raw text."""
+    return malformed(parsed).join(manifest.select("file_path", "rel_path"), "file_path").select(
+        "rel_path", F.col(CORRUPT).alias("corrupt_record")
+    )
+
+
+def record_counts(spark: SparkSession, parsed: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per listed file (files with no records included): clean, corrupt and blank lines."""
+    counts = parsed.groupBy("file_path").agg(
+        F.count_if(F.col(CORRUPT).isNull()).alias("clean"), F.count_if(F.col(CORRUPT).isNotNull()).alias("corrupt")
+    )
+    blanks = line_counts(spark, manifest).select("file_path", "blank")
+    return (
+        manifest.select("file_path", "rel_path", "content_hash")
+        .join(counts, "file_path", "left")
+        .join(blanks, "file_path", "left")
+        .select(
+            "rel_path",
+            "content_hash",
+            F.coalesce("clean", F.lit(0)).cast("bigint").alias("clean"),
+            F.coalesce("corrupt", F.lit(0)).cast("bigint").alias("corrupt"),
+            F.coalesce("blank", F.lit(0)).cast("bigint").alias("blank"),
+        )
+    )

@@ -23,6 +23,7 @@ from sluice.operators import incremental as INC
 from sluice.operators import ledger as LG
 from sluice.operators import lineage as LN
 from sluice.operators import scan as SC
+from sluice.functions.stringify import safe_name
 from sluice.sources.landing import LandingFolder, list_files
 
 QUARANTINE_FOLDER = "bronze_corrupt"
@@ -101,6 +102,20 @@ def default_ledger_location(table_location: str) -> str:
     return f"{parent_of(table_location)}/{LEDGER_FOLDER}/"
 
 
+def unique_names(names: list[str]) -> list[str]:
+    """Names made unique case-insensitively by numbering later repeats."""
+    seen: set[str] = set()
+    out = []
+    for n in names:
+        cand, i = n, 1
+        while cand.lower() in seen:
+            i += 1
+            cand = f"{n}_{i}"
+        seen.add(cand.lower())
+        out.append(cand)
+    return out
+
+
 def read_table(spark: SparkSession, location: str) -> DataFrame | None:
     """A Parquet table with all columns merged, or None while it holds no data."""
     if not S.has_data_files(spark, location):
@@ -207,7 +222,12 @@ class IngestRun:
         parsed = frames[0]
         for f in frames[1:]:
             parsed = parsed.unionByName(f, allowMissingColumns=True)
-        self.data_columns = [c for c in parsed.columns if c not in SC.PARSED_KEYS and c != SC.CORRUPT]
+        raw_names = [c for c in parsed.columns if c not in SC.PARSED_KEYS and c != SC.CORRUPT]
+        stored = unique_names([safe_name(c) for c in raw_names])
+        parsed = parsed.select(
+            *SC.PARSED_KEYS, SC.CORRUPT, *[F.col(f"`{c}`").alias(n) for c, n in zip(raw_names, stored)]
+        )
+        self.data_columns = stored
         self.parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
         totals = self.parsed.agg(
             F.count_if(F.col(SC.CORRUPT).isNull()).alias("good"), F.count_if(F.col(SC.CORRUPT).isNotNull()).alias("bad")

@@ -72,6 +72,9 @@ def trace_rows_to_landing(spark: SparkSession, folder: str) -> DataFrame:
     return B.trace_rows_to_landing(table(spark, folder, "bronze_insurance"), table(spark, folder, "landed_files"))
 
 
+LEDGER_SCAN_SQL = "SELECT content_hash, file_name, status, ingestion_timestamp, table_name FROM file_ledger"
+
+
 def ledger_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger with its fixed columns (empty when the ledger does not exist yet)."""
     return LG.read_ledger(spark, f"{folder.rstrip('/')}/file_ledger.parquet").select(*LG.LEDGER_COLUMNS)
