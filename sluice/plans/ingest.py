@@ -24,10 +24,11 @@ from sluice.operators import ledger as LG
 from sluice.operators import lineage as LN
 from sluice.operators import scan as SC
 from sluice.functions.stringify import safe_name
-from sluice.sources.landing import LandingFolder, list_files
+from sluice.sources.landing import LandingFolder, append_manifest_cache, list_files, list_files_cached
 
 QUARANTINE_FOLDER = "bronze_corrupt"
 LEDGER_FOLDER = "watermark"
+MANIFEST_FOLDER = "manifest_cache"
 
 
 @dataclass(frozen=True)
@@ -140,13 +141,17 @@ class IngestRun:
         stores: StoreMap = StoreMap(),
         run: LN.Run | None = None,
         max_files: int | None = None,
+        hash_cache: bool = True,
     ):
         self.spark = spark
+        self.hash_cache = hash_cache
+        self.fresh_manifest: DataFrame | None = None
         self.job = job
         self.stores = stores
         self.ledger_location = stores.resolve(ledger_location or job.default_ledger_location)
         self.table_location = stores.resolve(job.table_location)
         self.quarantine_location = stores.resolve(job.quarantine_location)
+        self.manifest_cache_location = stores.resolve(f"{job.table_parent}/{MANIFEST_FOLDER}/{job.table_name}/")
         self.run = run or LN.Run(job.job_id)
         self.max_files = max_files
         self.decisions: DataFrame | None = None
@@ -165,7 +170,12 @@ class IngestRun:
         """
         spark, job = self.spark, self.job
         folder = LandingFolder(job.source_uri, self.stores.resolve(job.source_uri))
-        manifest = list_files(spark, folder, pattern=job.source_pattern, footers=True)
+        if self.hash_cache:
+            manifest, self.fresh_manifest = list_files_cached(
+                spark, folder, self.manifest_cache_location, pattern=job.source_pattern
+            )
+        else:
+            manifest = list_files(spark, folder, pattern=job.source_pattern, footers=True)
         fmt, reason = FF.resolved_format(F.lit(job.source_format).cast("string"), F.col("file_name"), F.col("magic"))
         manifest = manifest.withColumn("format", fmt).withColumn("format_reason", reason)
         ledger = LG.read_ledger(spark, self.ledger_location)
@@ -189,6 +199,9 @@ class IngestRun:
     def recover(self) -> DataFrame:
         """Remove table and quarantine rows of pending contents; returns the hashes found."""
         spark = self.spark
+        if self.pending().isEmpty():
+            self.recovered = spark.createDataFrame([], "content_hash string, table_rows bigint, quarantine_rows bigint, run_ids array<string>")
+            return self.recovered
         table = read_table(spark, self.table_location)
         quarantine = read_table(spark, self.quarantine_location)
         partial = INC.find_partial(self.pending().select("content_hash"), table, quarantine)
@@ -261,6 +274,7 @@ class IngestRun:
         entries = LG.ledger_entries(self.pending(), self.job.table_name, self.run.run_id, self.run.utc_time)
         if not entries.isEmpty():
             LG.commit(self.spark, self.ledger_location, entries)
+        append_manifest_cache(self.fresh_manifest, self.manifest_cache_location)
 
     # -- results -------------------------------------------------------------------------------
     def file_results(self) -> DataFrame:

@@ -83,13 +83,19 @@ def list_files(
     location = folder.read_location
     if not S.path_exists(spark, location):
         raise FileNotFoundError(f"landing folder does not exist: {folder.uri}")
-    if recursive is None:
-        recursive = True
     root = qualified(spark, location).rstrip("/") + "/"
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
+    raw = _reader(spark, pattern, recursive).load(location)
+    return raw.filter(F.col("length") > 0).select(*_manifest_columns(folder, root, with_content, footers))
+
+
+def _reader(spark: SparkSession, pattern: str, recursive: bool | None):
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive is not False).lower())
     if pattern and pattern != "*":
         reader = reader.option("pathGlobFilter", pattern)
-    raw = reader.load(location)
+    return reader
+
+
+def _manifest_columns(folder: LandingFolder, root: str, with_content: bool, footers: bool) -> list:
     cols = [
         F.lit(folder.uri).alias("landing_uri"),
         F.expr(f"substring(path, {len(root) + 1})").alias("rel_path"),
@@ -109,7 +115,92 @@ def list_files(
         from sluice.operators.parquet_schema import footer_tail, parquet_schema_json
 
         cols.append(parquet_schema_json(footer_tail(magic=FF.magic_hex(F.col("content")))).alias("parquet_schema"))
-    return raw.filter(F.col("length") > 0).select(*cols)
+    return cols
+
+
+CACHE_KEY = ["path", "size_bytes", "modification_time"]
+CACHED_COLUMNS = ["content_hash", "magic", "first_line", "parquet_schema"]
+
+
+def list_files_cached(
+    spark: SparkSession,
+    folder: LandingFolder,
+    cache_location: str,
+    pattern: str = "*",
+    recursive: bool | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The manifest (with footers), reading and hashing only files not seen before.
+
+    A file is known when the cache at ``cache_location`` holds its path with the same size
+    and modification time; its hash, first bytes, first line and footer schema then come
+    from the cache and its bytes are not read again. Listing alone reads no file contents.
+    Returns (manifest, new cache rows); append the latter with ``append_manifest_cache``
+    once the run has committed.
+    """
+    location = folder.read_location
+    if not S.path_exists(spark, location):
+        raise FileNotFoundError(f"landing folder does not exist: {folder.uri}")
+    root = qualified(spark, location).rstrip("/") + "/"
+    listing = (
+        _reader(spark, pattern, recursive)
+        .load(location)
+        .filter(F.col("length") > 0)
+        .select(
+            F.col("path"),
+            F.col("length").alias("size_bytes"),
+            F.col("modificationTime").alias("modification_time"),
+        )
+    )
+    if S.has_data_files(spark, cache_location):
+        cache = spark.read.parquet(cache_location).select(*CACHE_KEY, *CACHED_COLUMNS).dropDuplicates(CACHE_KEY)
+        known_keys = listing.join(cache, CACHE_KEY, "left_semi")
+        unseen = listing.join(cache, CACHE_KEY, "left_anti")
+    else:
+        cache, known_keys, unseen = None, listing.limit(0), listing
+    new_paths = [escape_glob(r["path"]) for r in unseen.select("path").collect()]
+    frames = []
+    fresh = None
+    if new_paths:
+        raw = spark.read.format("binaryFile").load(new_paths)
+        fresh = raw.select(*_manifest_columns(folder, root, False, True)).checkpoint(eager=True)
+        frames.append(fresh)
+    if cache is not None:
+        meta = (
+            known_keys.join(cache, CACHE_KEY)
+            .withColumn("_rel", F.expr(f"substring(path, {len(root) + 1})"))
+        )
+        # File paths as the reader reports them (percent-encoded), taken from a metadata-only scan.
+        known_paths = _reader(spark, pattern, recursive).load(location).select(
+            "path", F.col("_metadata.file_path").alias("file_path")
+        )
+        frames.append(
+            meta.join(known_paths, "path").select(
+                F.lit(folder.uri).alias("landing_uri"),
+                F.col("_rel").alias("rel_path"),
+                FF.base_name(F.col("path")).alias("file_name"),
+                FF.uri_scheme(F.lit(folder.uri)).alias("scheme"),
+                "size_bytes",
+                "modification_time",
+                "content_hash",
+                "magic",
+                "first_line",
+                "path",
+                "file_path",
+                "parquet_schema",
+            )
+        )
+    if not frames:
+        return list_files(spark, folder, pattern, recursive, footers=True).limit(0), None
+    manifest = frames[0]
+    for f in frames[1:]:
+        manifest = manifest.unionByName(f)
+    return manifest, fresh
+
+
+def append_manifest_cache(fresh: DataFrame | None, cache_location: str) -> None:
+    if fresh is None:
+        return
+    fresh.select(*CACHE_KEY, *CACHED_COLUMNS).coalesce(1).write.mode("append").parquet(cache_location)
 
 
 def list_folders(
