@@ -191,21 +191,24 @@ def _empty_parsed(spark: SparkSession, columns: list[str]) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def json_keys(spark: SparkSession, paths: list[str], options: JsonOptions) -> list[str]:
-    """Top-level keys found in the files, by Spark's schema inference over all of them.
+def json_keys(spark: SparkSession, manifest: DataFrame, options: JsonOptions) -> list[str]:
+    """Top-level keys of every record, ordered by their earliest position in a record.
 
-    Keys that differ only in letter case are kept once (the first spelling in schema order).
+    Found with ``json_object_keys`` over the text of the files (a distributed distinct), so
+    no schema inference runs; keys that differ only in letter case are kept once (the
+    smallest spelling), as a case-insensitive reader can hold only one of them.
     """
-    if not paths:
-        return []
-    schema = spark.read.option("multiLine", str(options.multiline).lower()).json(paths).schema
-    seen, keys = set(), []
-    for f in schema.fields:
-        if f.name == CORRUPT or f.name.lower() in seen:
-            continue
-        seen.add(f.name.lower())
-        keys.append(f.name)
-    return keys
+    from sluice.audit.json_keys import record_keys
+
+    empty = manifest.limit(0)
+    docs, lines = (manifest, empty) if options.multiline else (empty, manifest)
+    keys = record_keys(spark, docs, lines, with_position=True)
+    seen = (
+        keys.groupBy(F.lower("key").alias("folded"))
+        .agg(F.min("key").alias("key"), F.min("pos").alias("pos"))
+        .collect()
+    )
+    return [r["key"] for r in sorted(seen, key=lambda r: (r["pos"], r["key"])) if r["key"] != CORRUPT]
 
 
 def scan_json(
@@ -221,7 +224,7 @@ def scan_json(
     """
     paths = _paths(manifest.select("path").collect())
     if columns is None:
-        columns = json_keys(spark, paths, options)
+        columns = json_keys(spark, manifest, options) if paths else []
     if not paths:
         return _empty_parsed(spark, columns)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns] + [T.StructField(CORRUPT, T.StringType())])
