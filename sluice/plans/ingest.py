@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from sluice import session as S
 from sluice.functions import files as FF
 from sluice.operators import incremental as INC
+from sluice.operators import journal as JR
 from sluice.operators import ledger as LG
 from sluice.operators import lineage as LN
 from sluice.operators import scan as SC
@@ -29,6 +30,7 @@ from sluice.sources.landing import LandingFolder, append_manifest_cache, list_fi
 QUARANTINE_FOLDER = "bronze_corrupt"
 LEDGER_FOLDER = "watermark"
 MANIFEST_FOLDER = "manifest_cache"
+JOURNAL_FOLDER = "write_journal"
 
 
 @dataclass(frozen=True)
@@ -145,6 +147,7 @@ class IngestRun:
     ):
         self.spark = spark
         self.hash_cache = hash_cache
+        self.intents_written = False
         self.fresh_manifest: DataFrame | None = None
         self.job = job
         self.stores = stores
@@ -152,6 +155,7 @@ class IngestRun:
         self.table_location = stores.resolve(job.table_location)
         self.quarantine_location = stores.resolve(job.quarantine_location)
         self.manifest_cache_location = stores.resolve(f"{job.table_parent}/{MANIFEST_FOLDER}/{job.table_name}/")
+        self.journal_location = stores.resolve(f"{job.table_parent}/{JOURNAL_FOLDER}/{job.table_name}/")
         self.run = run or LN.Run(job.job_id)
         self.max_files = max_files
         self.decisions: DataFrame | None = None
@@ -197,14 +201,31 @@ class IngestRun:
 
     # -- step 2: recover leftovers of a stopped run ---------------------------------------
     def recover(self) -> DataFrame:
-        """Remove table and quarantine rows of pending contents; returns the hashes found."""
+        """Remove table and quarantine rows of pending contents; returns the hashes found.
+
+        Only the date partitions and quarantine runs that the write journal names for the
+        pending contents are read, so the cost follows the stopped runs, not the table.
+        """
         spark = self.spark
         if self.pending().isEmpty():
             self.recovered = spark.createDataFrame([], "content_hash string, table_rows bigint, quarantine_rows bigint, run_ids array<string>")
             return self.recovered
-        table = read_table(spark, self.table_location)
-        quarantine = read_table(spark, self.quarantine_location)
-        partial = INC.find_partial(self.pending().select("content_hash"), table, quarantine)
+        pending = self.pending().select("content_hash")
+        journal = JR.read_journal(
+            spark,
+            self.journal_location,
+            lambda: (read_table(spark, self.table_location), read_table(spark, self.quarantine_location)),
+        )
+        started = journal.join(pending, "content_hash", "left_semi").select("run_id", "ingestion_date").distinct().collect()
+        runs = sorted({r["run_id"] for r in started})
+        dates = sorted({r["ingestion_date"] for r in started if r["ingestion_date"] is not None})
+        table = read_table(spark, self.table_location) if dates else None
+        if table is not None:
+            table = table.filter(F.col("_ingestion_date").isin(dates))
+        quarantine = read_table(spark, self.quarantine_location) if runs else None
+        if quarantine is not None:
+            quarantine = quarantine.filter(F.col("_run_id").isin(runs))
+        partial = INC.find_partial(pending, table, quarantine)
         partial = partial.filter((F.col("table_rows") > 0) | (F.col("quarantine_rows") > 0)).checkpoint(eager=True)
         self.recovered = partial
         if partial.isEmpty():
@@ -253,9 +274,17 @@ class IngestRun:
         return rows.join(files, "file_path")
 
     # -- step 4: write the table ----------------------------------------------------------
+    def write_intents(self) -> None:
+        """Journal the pending contents under this run before any row is written (once)."""
+        if self.intents_written or self.pending().isEmpty():
+            return
+        JR.append_intents(self.pending().select("content_hash"), self.journal_location, self.run.run_id, self.run.date)
+        self.intents_written = True
+
     def write_table(self) -> None:
         if not self.good_rows:
             return
+        self.write_intents()
         good = SC.number_records(SC.good(self.parsed))
         rows = LN.attach_lineage(self._with_files(good), self.data_columns, self.run)
         rows.write.mode("append").partitionBy("_ingestion_date").parquet(self.table_location)
@@ -265,6 +294,7 @@ class IngestRun:
         bad = self._with_files(SC.malformed(self.parsed))
         if not self.bad_rows:
             return
+        self.write_intents()
         rows = LN.attach_quarantine_lineage(bad, self.data_columns, self.run)
         rows.write.mode("append").partitionBy("_run_id").parquet(self.quarantine_location)
 
