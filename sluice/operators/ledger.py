@@ -80,3 +80,14 @@ def ledger_health(ledger: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("file_name")).alias("names"),
         F.min(F.when(is_loaded, F.col("ingestion_timestamp"))).alias("first_loaded"),
     )
+
+
+LEDGER_HEALTH_SQL = """
+SELECT content_hash, table_name, count(*) AS entries,
+       count(*) FILTER (WHERE status = 'bronze_loaded') AS loaded_entries,
+       coalesce(list_sort(list(DISTINCT status) FILTER (WHERE status <> 'bronze_loaded')), []) AS other_statuses,
+       count(*) FILTER (WHERE ingestion_timestamp IS NULL) AS null_times,
+       list_sort(list(DISTINCT file_name)) AS names,
+       min(ingestion_timestamp) FILTER (WHERE status = 'bronze_loaded') AS first_loaded
+FROM file_ledger GROUP BY content_hash, table_name
+"""
