@@ -193,7 +193,7 @@ class IngestRun:
                 .filter((F.col("decision") != "pending") | F.col("_take").isNotNull())
                 .drop("_take")
             )
-        self.decisions = decisions.checkpoint(eager=True)
+        self.decisions = S.materialize(decisions, "decisions")
         return self.decisions
 
     def pending(self) -> DataFrame:
@@ -226,7 +226,7 @@ class IngestRun:
         if quarantine is not None:
             quarantine = quarantine.filter(F.col("_run_id").isin(runs))
         partial = INC.find_partial(pending, table, quarantine)
-        partial = partial.filter((F.col("table_rows") > 0) | (F.col("quarantine_rows") > 0)).checkpoint(eager=True)
+        partial = S.materialize(partial.filter((F.col("table_rows") > 0) | (F.col("quarantine_rows") > 0)), "partial")
         self.recovered = partial
         if partial.isEmpty():
             return partial
@@ -330,7 +330,7 @@ class IngestRun:
             F.when(pending, F.coalesce("_bad", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("corrupt_rows"),
             F.col("modification_time").cast("long").alias("arrived"),
         )
-        return res.checkpoint(eager=True)
+        return S.materialize(res, "file-results")
 
     def execute(self) -> "JobResult":
         self.plan()

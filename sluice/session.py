@@ -129,3 +129,16 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def materialize(df, purpose: str = "stage"):
+    """Write a frame once to a new folder below the shared checkpoint folder and read it back.
+
+    This cuts lineage like ``checkpoint()`` but computes the frame in a single pass (an
+    eager checkpoint of an unpersisted plan computes it twice), and the files survive the
+    loss of any executor.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

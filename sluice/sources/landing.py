@@ -162,7 +162,7 @@ def list_files_cached(
     fresh = None
     if new_paths:
         raw = spark.read.format("binaryFile").load(new_paths)
-        fresh = raw.select(*_manifest_columns(folder, root, False, True)).checkpoint(eager=True)
+        fresh = S.materialize(raw.select(*_manifest_columns(folder, root, False, True)), "manifest")
         frames.append(fresh)
     if cache is not None:
         meta = (
