@@ -25,7 +25,13 @@ from sluice.operators import ledger as LG
 from sluice.operators import lineage as LN
 from sluice.operators import scan as SC
 from sluice.functions.stringify import safe_name
-from sluice.sources.landing import LandingFolder, append_manifest_cache, list_files, list_files_cached
+from sluice.sources.landing import (
+    LandingFolder,
+    append_manifest_cache,
+    list_file_status,
+    list_files,
+    list_files_cached,
+)
 
 QUARANTINE_FOLDER = "bronze_corrupt"
 LEDGER_FOLDER = "watermark"
@@ -132,6 +138,10 @@ FILE_RESULT_SCHEMA = (
 )
 
 
+class FileChangedError(RuntimeError):
+    """A landed file changed between its hashing and the commit of the run."""
+
+
 class IngestRun:
     """One run of one job, step by step."""
 
@@ -299,8 +309,26 @@ class IngestRun:
         rows.write.mode("append").partitionBy("_run_id").parquet(self.quarantine_location)
 
     # -- step 6: commit ----------------------------------------------------------------------
+    def check_unchanged(self) -> None:
+        """Fail before the commit if a loaded file changed or vanished since it was hashed.
+
+        Hashing and parsing are separate reads; a file rewritten in between must not be
+        recorded under its old hash. A metadata-only listing compares size and modification
+        time; the run's rows then stay uncommitted and the next run recovers them.
+        """
+        folder = LandingFolder(self.job.source_uri, self.stores.resolve(self.job.source_uri))
+        now = list_file_status(self.spark, folder, self.job.source_pattern)
+        moved = self.pending().select("path", "size_bytes", "modification_time").join(
+            now, ["path", "size_bytes", "modification_time"], "left_anti"
+        )
+        changed = [r["path"] for r in moved.limit(5).collect()]
+        if changed:
+            raise FileChangedError(f"landed files changed during the run, not committed: {changed}")
+
     def commit(self) -> None:
         """Record every written file (header-only ones included) in one ledger append."""
+        if not self.pending().isEmpty():
+            self.check_unchanged()
         entries = LG.ledger_entries(self.pending(), self.job.table_name, self.run.run_id, self.run.utc_time)
         if not entries.isEmpty():
             LG.commit(self.spark, self.ledger_location, entries)

@@ -118,6 +118,16 @@ def _manifest_columns(folder: LandingFolder, root: str, with_content: bool, foot
     return cols
 
 
+def list_file_status(spark: SparkSession, folder: LandingFolder, pattern: str = "*", recursive: bool | None = None) -> DataFrame:
+    """Path, size and modification time of the folder's files; reads no file contents."""
+    return (
+        _reader(spark, pattern, recursive)
+        .load(folder.read_location)
+        .filter(F.col("length") > 0)
+        .select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modification_time"))
+    )
+
+
 CACHE_KEY = ["path", "size_bytes", "modification_time"]
 CACHED_COLUMNS = ["content_hash", "magic", "first_line", "parquet_schema"]
 
@@ -141,16 +151,7 @@ def list_files_cached(
     if not S.path_exists(spark, location):
         raise FileNotFoundError(f"landing folder does not exist: {folder.uri}")
     root = qualified(spark, location).rstrip("/") + "/"
-    listing = (
-        _reader(spark, pattern, recursive)
-        .load(location)
-        .filter(F.col("length") > 0)
-        .select(
-            F.col("path"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("modification_time"),
-        )
-    )
+    listing = list_file_status(spark, folder, pattern, recursive)
     if S.has_data_files(spark, cache_location):
         cache = spark.read.parquet(cache_location).select(*CACHE_KEY, *CACHED_COLUMNS).dropDuplicates(CACHE_KEY)
         known_keys = listing.join(cache, CACHE_KEY, "left_semi")

@@ -3,6 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from sluice.audit import bronze as B
 from sluice.operators import ledger as LG
 from sluice.operators.lineage import Run
 from sluice.plans import ingest as IG
@@ -81,3 +82,33 @@ def test_crash_before_commit_heals_on_rerun(spark, tmp_root):
     assert t.select("_run_id").distinct().count() == 1
     q = IG.read_table(spark, f"{tmp_root}/bronze/bronze_corrupt/bronze_ins")
     assert q.count() == 2
+
+
+def test_file_rewritten_mid_run_is_not_committed(spark, tmp_root):
+    setup(tmp_root)
+    j, s = job(tmp_root), stores(tmp_root)
+    run = IG.IngestRun(spark, j, stores=s, run=Run(j.job_id, time=T0))
+    run.plan()
+    run.recover()
+    run.read()
+    run.write_table()
+    run.write_quarantine()
+    # Made-up late rewrite of a landed file, between parsing and commit.
+    target = os.path.join(tmp_root, "landing", "2026/01/02/b.csv")
+    with open(target, "a") as fh:
+        fh.write("male,40,20,1,no,northeast,5\r\n")
+    try:
+        run.commit()
+        raised = False
+    except IG.FileChangedError:
+        raised = True
+    run.parsed.unpersist()
+    assert raised
+    assert not os.path.exists(f"{tmp_root}/bronze/watermark")
+    again = IG.run_job(spark, j, stores=s, run=Run(j.job_id, time=T0 + dt.timedelta(days=1))).counters()
+    # The rewritten file is a new content; its old bytes' rows stay uncommitted leftovers.
+    assert again["files_recovered"] == 2 and again["rows_loaded"] == 4
+    t = table_rows(spark, tmp_root)
+    ledger = LG.read_ledger(spark, f"{tmp_root}/bronze/watermark/")
+    assert t.count() == 5
+    assert B.committed_rows(t, ledger, "bronze_ins").count() == 4
