@@ -8,7 +8,6 @@ notification log ``landed_files``, the ledger ``file_ledger``, the table
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sluice.audit import bronze as B
 from sluice.audit import landing as L

@@ -7,7 +7,7 @@ from sluice.audit import bronze as B
 from sluice.operators import ledger as LG
 from sluice.operators.lineage import Run
 from sluice.plans import ingest as IG
-from tests.test_scan import FILES, write_landing
+from tests.test_scan import write_landing
 
 T0 = dt.datetime(2026, 3, 1, 8, 0, tzinfo=dt.timezone.utc)
 

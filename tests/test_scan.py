@@ -2,8 +2,6 @@ import csv
 import io
 import os
 
-from pyspark.sql import functions as F
-
 from sluice.operators import scan as SC
 from sluice.sources.landing import LandingFolder, list_files
 
