@@ -314,7 +314,7 @@ class IngestRun:
         folder = LandingFolder(self.job.source_uri, self.stores.resolve(self.job.source_uri))
         now = list_file_status(self.spark, folder, self.job.source_pattern)
         moved = self.pending().select("path", "size_bytes", "modification_time").join(
-            now, ["path", "size_bytes", "modification_time"], "left_anti"
+            now.drop("file_path"), ["path", "size_bytes", "modification_time"], "left_anti"
         )
         changed = [r["path"] for r in moved.limit(5).collect()]
         if changed:

@@ -119,12 +119,17 @@ def _manifest_columns(folder: LandingFolder, root: str, with_content: bool, foot
 
 
 def list_file_status(spark: SparkSession, folder: LandingFolder, pattern: str = "*", recursive: bool | None = None) -> DataFrame:
-    """Path, size and modification time of the folder's files; reads no file contents."""
+    """Path, size, modification time and reader path of the folder's files; reads no contents."""
     return (
         _reader(spark, pattern, recursive)
         .load(folder.read_location)
         .filter(F.col("length") > 0)
-        .select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modification_time"))
+        .select(
+            "path",
+            F.col("length").alias("size_bytes"),
+            F.col("modificationTime").alias("modification_time"),
+            F.col("_metadata.file_path").alias("file_path"),
+        )
     )
 
 
@@ -154,7 +159,7 @@ def list_files_cached(
     listing = list_file_status(spark, folder, pattern, recursive)
     if S.has_data_files(spark, cache_location):
         cache = spark.read.parquet(cache_location).select(*CACHE_KEY, *CACHED_COLUMNS).dropDuplicates(CACHE_KEY)
-        known_keys = listing.join(cache, CACHE_KEY, "left_semi")
+        known_keys = listing.join(cache.select(*CACHE_KEY), CACHE_KEY, "left_semi")
         unseen = listing.join(cache, CACHE_KEY, "left_anti")
     else:
         cache, known_keys, unseen = None, listing.limit(0), listing
@@ -166,16 +171,9 @@ def list_files_cached(
         fresh = S.materialize(raw.select(*_manifest_columns(folder, root, False, True)), "manifest")
         frames.append(fresh)
     if cache is not None:
-        meta = (
-            known_keys.join(cache, CACHE_KEY)
-            .withColumn("_rel", F.expr(f"substring(path, {len(root) + 1})"))
-        )
-        # File paths as the reader reports them (percent-encoded), taken from a metadata-only scan.
-        known_paths = _reader(spark, pattern, recursive).load(location).select(
-            "path", F.col("_metadata.file_path").alias("file_path")
-        )
+        meta = known_keys.join(cache, CACHE_KEY).withColumn("_rel", F.expr(f"substring(path, {len(root) + 1})"))
         frames.append(
-            meta.join(known_paths, "path").select(
+            meta.select(
                 F.lit(folder.uri).alias("landing_uri"),
                 F.col("_rel").alias("rel_path"),
                 FF.base_name(F.col("path")).alias("file_name"),

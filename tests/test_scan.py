@@ -104,3 +104,27 @@ def test_blank_line_counts(spark, tmp_root):
     m = list_files(spark, LandingFolder(tmp_root), pattern="a.csv")
     counts = SC.record_counts(spark, SC.scan_csv(spark, m, SC.CsvOptions(), ["age"]), m).first()
     assert (counts["clean"], counts["corrupt"], counts["blank"]) == (1, 2, 1)
+
+
+def test_manifest_cache_reuses_hashes_and_sees_rewrites(spark, tmp_root):
+    from sluice.sources.landing import append_manifest_cache, list_files_cached
+
+    write_landing(f"{tmp_root}/land")
+    folder = LandingFolder("abfss://l@a/x/", f"{tmp_root}/land")
+    cache = f"{tmp_root}/cache"
+    cols = ["rel_path", "content_hash", "magic", "first_line", "size_bytes", "file_path"]
+    fresh_manifest = {tuple(r) for r in list_files(spark, folder, footers=True).select(*cols).collect()}
+    first, new = list_files_cached(spark, folder, cache)
+    assert {tuple(r) for r in first.select(*cols).collect()} == fresh_manifest
+    append_manifest_cache(new, cache)
+    second, new2 = list_files_cached(spark, folder, cache)
+    assert new2 is None
+    assert {tuple(r) for r in second.select(*cols).collect()} == fresh_manifest
+    # Made-up rewrite of one file: it is read and hashed again.
+    with open(f"{tmp_root}/land/2026/01/03/c.csv", "a") as fh:
+        fh.write("1,2,3,4,5,6,7\n")
+    third, new3 = list_files_cached(spark, folder, cache)
+    assert [r["rel_path"] for r in new3.collect()] == ["2026/01/03/c.csv"]
+    assert {tuple(r) for r in third.select(*cols).collect()} == {
+        tuple(r) for r in list_files(spark, folder, footers=True).select(*cols).collect()
+    }
