@@ -77,19 +77,31 @@ def list_files(
     """One row per visible, non-empty file below a landing folder whose base name matches ``pattern``.
 
     Files whose names start with ``.`` or ``_`` are not listed, nor are empty files. Object
-    stores are listed at every depth; plain paths too unless ``recursive`` is false. A folder
-    that does not exist raises an error.
+    stores are listed at every depth and other paths flat, unless ``recursive`` says
+    otherwise. A folder that does not exist raises an error.
     """
     location = folder.read_location
     if not S.path_exists(spark, location):
         raise FileNotFoundError(f"landing folder does not exist: {folder.uri}")
     root = qualified(spark, location).rstrip("/") + "/"
+    if recursive is None:
+        recursive = default_recursive(folder.uri)
     raw = _reader(spark, pattern, recursive).load(location)
     return raw.filter(F.col("length") > 0).select(*_manifest_columns(folder, root, with_content, footers))
 
 
-def _reader(spark: SparkSession, pattern: str, recursive: bool | None):
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive is not False).lower())
+# Schemes of object stores, whose folders are listed at every depth by default.
+OBJECT_STORE_SCHEMES = ("abfss", "abfs", "wasbs", "s3a", "s3", "gs")
+
+
+def default_recursive(uri: str) -> bool:
+    """Object-store folders are listed at every depth; other paths list their own files only."""
+    scheme = uri.split("://", 1)[0].lower() if "://" in uri else "file"
+    return scheme in OBJECT_STORE_SCHEMES
+
+
+def _reader(spark: SparkSession, pattern: str, recursive: bool):
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(bool(recursive)).lower())
     if pattern and pattern != "*":
         reader = reader.option("pathGlobFilter", pattern)
     return reader
@@ -120,6 +132,8 @@ def _manifest_columns(folder: LandingFolder, root: str, with_content: bool, foot
 
 def list_file_status(spark: SparkSession, folder: LandingFolder, pattern: str = "*", recursive: bool | None = None) -> DataFrame:
     """Path, size, modification time and reader path of the folder's files; reads no contents."""
+    if recursive is None:
+        recursive = default_recursive(folder.uri)
     return (
         _reader(spark, pattern, recursive)
         .load(folder.read_location)

@@ -51,9 +51,17 @@ def test_listing_skips_hidden_and_empty(spark, tmp_root):
     assert {r[0] for r in m.select("scheme").collect()} == {"abfss"}
 
 
+def test_plain_paths_list_flat_by_default(spark, tmp_root):
+    write_landing(tmp_root)
+    with open(os.path.join(tmp_root, "top.csv"), "w") as fh:
+        fh.write(HEADER + "\n")
+    assert [r[0] for r in list_files(spark, LandingFolder(tmp_root)).select("rel_path").collect()] == ["top.csv"]
+    assert list_files(spark, LandingFolder(tmp_root), recursive=True).count() == 5
+
+
 def test_csv_scan_matches_brute_force(spark, tmp_root):
     write_landing(tmp_root)
-    m = list_files(spark, LandingFolder(tmp_root), pattern="*.csv")
+    m = list_files(spark, LandingFolder(tmp_root), pattern="*.csv", recursive=True)
     cols = HEADER.split(",")
     parsed = SC.scan_csv(spark, m, SC.CsvOptions(), cols)
     got = SC.numbered_records(parsed, m, cols).collect()
@@ -101,7 +109,7 @@ def test_json_lines_keep_source_text(spark, tmp_root):
 
 def test_blank_line_counts(spark, tmp_root):
     write_landing(tmp_root)
-    m = list_files(spark, LandingFolder(tmp_root), pattern="a.csv")
+    m = list_files(spark, LandingFolder(tmp_root), pattern="a.csv", recursive=True)
     counts = SC.record_counts(spark, SC.scan_csv(spark, m, SC.CsvOptions(), ["age"]), m).first()
     assert (counts["clean"], counts["corrupt"], counts["blank"]) == (1, 2, 1)
 
