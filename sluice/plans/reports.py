@@ -117,3 +117,7 @@ def renamed_contents(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return L.file_size_quantiles(table(spark, folder, "landed_files"))
+
+
+def load_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return L.load_latency(table(spark, folder, "landed_files"), ledger_scan(spark, folder))

@@ -32,6 +32,7 @@ CASES = {
     "validate_job_configs": C.VALIDATE_JOB_CONFIGS_SQL,
     "ledger_scan": R.LEDGER_SCAN_SQL,
     "ledger_health": LG.LEDGER_HEALTH_SQL,
+    "load_latency": L.LOAD_LATENCY_SQL,
 }
 TABLES = ["landed_files", "file_ledger", "bronze_insurance", "quarantine_insurance", "job_configs"]
 
