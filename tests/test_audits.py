@@ -1,4 +1,4 @@
-"""Each audit against its reference SQL, on the small tables with nulls and repeated keys."""
+"""Each audit against an SQL statement of the same result, on small tables with nulls and repeated keys."""
 
 import datetime
 
