@@ -27,9 +27,17 @@ LINEAGE_COLUMNS = (
 CLASH_PREFIX = "src"
 
 
+# Characters replaced by an underscore in stored column names (a dot would read as a
+# struct field; the others are rejected by some Parquet writers and readers).
+UNSAFE_NAME_CHARS = ".,;{}()\n\t= "
+
+
 def safe_name(name: str) -> str:
-    """The stored name of a data column: dots become underscores and a lineage name gets a prefix."""
-    out = name.replace(".", "_")
+    """The stored name of a data column: dots and other unsafe characters become
+    underscores, an empty name becomes ``unnamed``, and a lineage name gets a prefix."""
+    out = "".join("_" if ch in UNSAFE_NAME_CHARS else ch for ch in (name or ""))
+    if not out.strip("_"):
+        out = "unnamed" if not out else out
     if out in LINEAGE_COLUMNS or out == "_corrupt_record":
         out = CLASH_PREFIX + out
     return out
