@@ -153,6 +153,7 @@ class IngestRun:
         self.spark = spark
         self.hash_cache = hash_cache
         self.intents_written = False
+        self.pending_files = 0
         self.fresh_manifest: DataFrame | None = None
         self.job = job
         self.stores = stores
@@ -199,6 +200,7 @@ class IngestRun:
                 .drop("_take")
             )
         self.decisions = S.materialize(decisions, "decisions")
+        self.pending_files = self.pending().count()
         return self.decisions
 
     def pending(self) -> DataFrame:
@@ -212,7 +214,7 @@ class IngestRun:
         pending contents are read, so the cost follows the stopped runs, not the table.
         """
         spark = self.spark
-        if self.pending().isEmpty():
+        if not self.pending_files:
             self.recovered = spark.createDataFrame([], "content_hash string, table_rows bigint, quarantine_rows bigint, run_ids array<string>")
             return self.recovered
         pending = self.pending().select("content_hash")
@@ -245,7 +247,7 @@ class IngestRun:
         """Parse every pending file into one string frame (persisted: it feeds three writes)."""
         spark, job = self.spark, self.job
         pending = self.pending()
-        by_format = {r["format"] for r in pending.select("format").distinct().collect()}
+        by_format = {r["format"] for r in pending.select("format").distinct().collect()} if self.pending_files else set()
         frames = []
         if "csv" in by_format:
             frames.append(SC.scan_csv(spark, pending.filter(F.col("format") == "csv"), job.csv))
@@ -281,7 +283,7 @@ class IngestRun:
     # -- step 4: write the table ----------------------------------------------------------
     def write_intents(self) -> None:
         """Journal the pending contents under this run before any row is written (once)."""
-        if self.intents_written or self.pending().isEmpty():
+        if self.intents_written or not self.pending_files:
             return
         JR.append_intents(self.pending().select("content_hash"), self.journal_location, self.run.run_id, self.run.date)
         self.intents_written = True
@@ -322,10 +324,9 @@ class IngestRun:
 
     def commit(self) -> None:
         """Record every written file (header-only ones included) in one ledger append."""
-        if not self.pending().isEmpty():
+        if self.pending_files:
             self.check_unchanged()
-        entries = LG.ledger_entries(self.pending(), self.job.table_name, self.run.run_id, self.run.utc_time)
-        if not entries.isEmpty():
+            entries = LG.ledger_entries(self.pending(), self.job.table_name, self.run.run_id, self.run.utc_time)
             LG.commit(self.spark, self.ledger_location, entries)
         append_manifest_cache(self.fresh_manifest, self.manifest_cache_location)
 
@@ -356,15 +357,17 @@ class IngestRun:
         return S.materialize(res, "file-results")
 
     def execute(self) -> "JobResult":
-        self.plan()
-        self.recover()
-        self.read()
-        self.write_table()
-        self.write_quarantine()
-        self.commit()
-        files = self.file_results()
-        if self.parsed is not None:
-            self.parsed.unpersist()
+        try:
+            self.plan()
+            self.recover()
+            self.read()
+            self.write_table()
+            self.write_quarantine()
+            self.commit()
+            files = self.file_results()
+        finally:
+            if self.parsed is not None:
+                self.parsed.unpersist()
         return JobResult(files, run_stats(files), self.run, self.deleted_rows)
 
 
