@@ -170,3 +170,8 @@ def split_delimited(line: Column, delimiter: str) -> Column:
             p.rlike(r'^".*"$'), F.regexp_replace(F.regexp_extract(p, r'^"(.*)"$', 1), '""', '"')
         ).otherwise(p),
     )
+
+
+def file_meta(df, field: str) -> Column:
+    """A field of the reader's hidden file metadata, even when the data has a ``_metadata`` column."""
+    return df.metadataColumn("_metadata").getField(field)

@@ -68,8 +68,8 @@ def _positional_schema(width: int) -> T.StructType:
 
 def _scan_meta(df: DataFrame) -> list:
     return [
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
+        FF.file_meta(df, "file_path").alias("file_path"),
+        FF.file_meta(df, "file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),
     ]
 
@@ -306,7 +306,7 @@ def line_counts(spark: SparkSession, manifest: DataFrame) -> DataFrame:
         schema = "file_path string, lines bigint, blank bigint"
         return spark.createDataFrame([], schema)
     df = spark.read.text(paths)
-    return df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(
+    return df.groupBy(FF.file_meta(df, "file_path").alias("file_path")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("value").rlike(r"^[\x00-\x20]*$")).alias("blank"),
     )

@@ -87,7 +87,7 @@ def list_files(
     if recursive is None:
         recursive = default_recursive(folder.uri)
     raw = _reader(spark, pattern, recursive).load(location)
-    return raw.filter(F.col("length") > 0).select(*_manifest_columns(folder, root, with_content, footers))
+    return raw.filter(F.col("length") > 0).select(*_manifest_columns(raw, folder, root, with_content, footers))
 
 
 # Schemes of object stores, whose folders are listed at every depth by default.
@@ -107,7 +107,7 @@ def _reader(spark: SparkSession, pattern: str, recursive: bool):
     return reader
 
 
-def _manifest_columns(folder: LandingFolder, root: str, with_content: bool, footers: bool) -> list:
+def _manifest_columns(raw: DataFrame, folder: LandingFolder, root: str, with_content: bool, footers: bool) -> list:
     cols = [
         F.lit(folder.uri).alias("landing_uri"),
         F.expr(f"substring(path, {len(root) + 1})").alias("rel_path"),
@@ -119,7 +119,7 @@ def _manifest_columns(folder: LandingFolder, root: str, with_content: bool, foot
         FF.magic_hex(F.col("content")).alias("magic"),
         FF.first_line(F.col("content")).alias("first_line"),
         F.col("path"),
-        F.col("_metadata.file_path").alias("file_path"),
+        FF.file_meta(raw, "file_path").alias("file_path"),
     ]
     if with_content:
         cols.append(F.col("content"))
@@ -134,16 +134,12 @@ def list_file_status(spark: SparkSession, folder: LandingFolder, pattern: str =
     """Path, size, modification time and reader path of the folder's files; reads no contents."""
     if recursive is None:
         recursive = default_recursive(folder.uri)
-    return (
-        _reader(spark, pattern, recursive)
-        .load(folder.read_location)
-        .filter(F.col("length") > 0)
-        .select(
-            "path",
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("modification_time"),
-            F.col("_metadata.file_path").alias("file_path"),
-        )
+    raw = _reader(spark, pattern, recursive).load(folder.read_location)
+    return raw.filter(F.col("length") > 0).select(
+        "path",
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modification_time"),
+        FF.file_meta(raw, "file_path").alias("file_path"),
     )
 
 
@@ -182,7 +178,7 @@ def list_files_cached(
     fresh = None
     if new_paths:
         raw = spark.read.format("binaryFile").load(new_paths)
-        fresh = S.materialize(raw.select(*_manifest_columns(folder, root, False, True)), "manifest")
+        fresh = S.materialize(raw.select(*_manifest_columns(raw, folder, root, False, True)), "manifest")
         frames.append(fresh)
     if cache is not None:
         meta = known_keys.join(cache, CACHE_KEY).withColumn("_rel", F.expr(f"substring(path, {len(root) + 1})"))

@@ -112,3 +112,19 @@ def test_file_rewritten_mid_run_is_not_committed(spark, tmp_root):
     ledger = LG.read_ledger(spark, f"{tmp_root}/bronze/watermark/")
     assert t.count() == 5
     assert B.committed_rows(t, ledger, "bronze_ins").count() == 4
+
+
+def test_unreadable_ledger_is_an_error_not_an_empty_ledger(spark, tmp_root):
+    setup(tmp_root)
+    j, s = job(tmp_root), stores(tmp_root)
+    os.makedirs(f"{tmp_root}/bronze/watermark")
+    # Made-up damaged ledger file.
+    with open(f"{tmp_root}/bronze/watermark/part-0.parquet", "wb") as fh:
+        fh.write(b"not a parquet file")
+    try:
+        IG.run_job(spark, j, stores=s, run=Run(j.job_id, time=T0))
+        failed = False
+    except Exception:
+        failed = True
+    assert failed
+    assert not os.path.exists(f"{tmp_root}/bronze/ins")

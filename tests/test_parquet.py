@@ -53,3 +53,13 @@ def test_conflicting_types_are_read_as_text(spark, tmp_root):
     assert json.loads(rows["1"]["codes"]) == ["x", "y"] and json.loads(rows["1"]["attrs"]) == {"k": None}
     assert rows["2"]["claimant"] is None and rows["2"]["attrs"] is None
     assert rows["3"]["src_run_id"] == "r" and rows["3"]["a_b"] == "dot" and rows["3"]["claimant"] is None
+
+
+def test_data_column_named_like_file_metadata(spark, tmp_root):
+    # Made-up file whose data has a column called _metadata.
+    os.makedirs(tmp_root, exist_ok=True)
+    pq.write_table(pa.table({"id": [1, 2], "_metadata": ["x", "y"]}), os.path.join(tmp_root, "m.parquet"))
+    m = list_files(spark, LandingFolder(tmp_root), footers=True)
+    parsed = SC.scan_parquet(spark, m, rename=lambda n: n)
+    rows = sorted((r["seq"], r["id"], r["_metadata"]) for r in SC.numbered_records(parsed, m, ["id", "_metadata"]).collect())
+    assert rows == [(0, "1", "x"), (1, "2", "y")]

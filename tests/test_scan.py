@@ -136,3 +136,15 @@ def test_manifest_cache_reuses_hashes_and_sees_rewrites(spark, tmp_root):
     assert {tuple(r) for r in third.select(*cols).collect()} == {
         tuple(r) for r in list_files(spark, folder, footers=True).select(*cols).collect()
     }
+
+
+def test_odd_file_names_keep_plain_paths(spark, tmp_root):
+    # Made-up file names with a space, a plus sign and brackets.
+    name = "my file+[1].csv"
+    os.makedirs(os.path.join(tmp_root, "d"))
+    with open(os.path.join(tmp_root, "d", name), "w") as fh:
+        fh.write(HEADER + "\n1,m,2,0,no,x,3\n")
+    m = list_files(spark, LandingFolder("gs://b/land/", tmp_root), pattern="*.csv")
+    assert [(r["rel_path"], r["file_name"]) for r in m.collect()] == [(f"d/{name}", name)]
+    rows = SC.numbered_records(SC.scan_csv(spark, m, SC.CsvOptions(), ["age"]), m, ["age"]).collect()
+    assert [(r["rel_path"], r["seq"], r["age"]) for r in rows] == [(f"d/{name}", 0, "1")]
