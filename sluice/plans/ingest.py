@@ -332,7 +332,20 @@ class IngestRun:
 
     # -- results -------------------------------------------------------------------------------
     def file_results(self) -> DataFrame:
-        """One row per listed file: format, outcome and the rows written for it this run."""
+        """One row per listed file: format, outcome and the rows written for it this run.
+
+        The decisions are already materialized, so a run that loaded nothing reports from
+        them directly; otherwise the result is materialized before the parse is released.
+        """
+        base = ["landing_uri", "rel_path", "file_name", "content_hash", "format"]
+        if not self.pending_files:
+            return self.decisions.select(
+                *base,
+                F.lit("skipped").alias("outcome"),
+                F.lit(0).cast("bigint").alias("rows_loaded"),
+                F.lit(0).cast("bigint").alias("corrupt_rows"),
+                F.col("modification_time").cast("long").alias("arrived"),
+            )
         counts = self.parsed.groupBy("file_path").agg(
             F.count_if(F.col(SC.CORRUPT).isNull()).alias("_good"),
             F.count_if(F.col(SC.CORRUPT).isNotNull()).alias("_bad"),
@@ -344,11 +357,7 @@ class IngestRun:
             pending, F.lit("loaded")
         ).otherwise(F.lit("skipped"))
         res = d.select(
-            "landing_uri",
-            "rel_path",
-            "file_name",
-            "content_hash",
-            "format",
+            *base,
             outcome.alias("outcome"),
             F.when(pending, F.coalesce("_good", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows_loaded"),
             F.when(pending, F.coalesce("_bad", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("corrupt_rows"),
