@@ -145,6 +145,10 @@ def list_file_status(spark: SparkSession, folder: LandingFolder, pattern: str =
 
 CACHE_KEY = ["path", "size_bytes", "modification_time"]
 CACHED_COLUMNS = ["content_hash", "magic", "first_line", "parquet_schema"]
+CACHE_SCHEMA = (
+    "path string, size_bytes bigint, modification_time timestamp, "
+    "content_hash string, magic string, first_line string, parquet_schema string"
+)
 
 
 def list_files_cached(
@@ -168,7 +172,7 @@ def list_files_cached(
     root = qualified(spark, location).rstrip("/") + "/"
     listing = list_file_status(spark, folder, pattern, recursive)
     if S.has_data_files(spark, cache_location):
-        cache = spark.read.parquet(cache_location).select(*CACHE_KEY, *CACHED_COLUMNS).dropDuplicates(CACHE_KEY)
+        cache = spark.read.schema(CACHE_SCHEMA).parquet(cache_location).dropDuplicates(CACHE_KEY)
         known_keys = listing.join(cache.select(*CACHE_KEY), CACHE_KEY, "left_semi")
         unseen = listing.join(cache, CACHE_KEY, "left_anti")
     else:
