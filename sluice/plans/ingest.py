@@ -87,6 +87,21 @@ class JobSpec:
             json=SC.JsonOptions(multiline=bool(opt("json_multiline", False))),
         )
 
+    def problems(self) -> list[str]:
+        """Reason codes of the configuration rules this job breaks (empty when it may run)."""
+        found = []
+        if not (self.source_uri or "").strip():
+            found.append("blank_uri")
+        if self.source_format is not None and self.source_format not in FF.FORMATS:
+            found.append("bad_format")
+        if not self.table_name.startswith("bronze_"):
+            found.append("bad_prefix")
+        if not self.table_name.endswith(self.dataset.lower()):
+            found.append("name_mismatch")
+        if not self.table_location:
+            found.append("no_location")
+        return found
+
     @property
     def table_parent(self) -> str:
         return parent_of(self.table_location)
@@ -150,6 +165,9 @@ class IngestRun:
         max_files: int | None = None,
         hash_cache: bool = True,
     ):
+        problems = job.problems()
+        if problems:
+            raise ValueError(f"job {job.job_id} cannot run: {', '.join(problems)}")
         self.spark = spark
         self.hash_cache = hash_cache
         self.intents_written = False
@@ -176,7 +194,7 @@ class IngestRun:
     def plan(self) -> DataFrame:
         """List the folder, resolve formats and decide each file against the ledger.
 
-        The decisions are checkpointed, so later ledger appends cannot change them.
+        The decisions are materialized, so later ledger appends cannot change them.
         """
         spark, job = self.spark, self.job
         folder = LandingFolder(job.source_uri, self.stores.resolve(job.source_uri))

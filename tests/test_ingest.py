@@ -128,3 +128,14 @@ def test_unreadable_ledger_is_an_error_not_an_empty_ledger(spark, tmp_root):
         failed = True
     assert failed
     assert not os.path.exists(f"{tmp_root}/bronze/ins")
+
+
+def test_job_breaking_a_rule_does_not_run(tmp_root):
+    import dataclasses
+
+    import pytest
+
+    bad = dataclasses.replace(job(tmp_root), source_format="xml")
+    with pytest.raises(ValueError, match="bad_format"):
+        IG.IngestRun(None, bad)
+    assert IG.JobSpec("j", "Medical_Insurance", "s3a://x/", "bronze_medical_insurance", "s3a://y/t/").problems() == []
