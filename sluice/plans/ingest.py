@@ -172,6 +172,7 @@ class IngestRun:
         self.hash_cache = hash_cache
         self.intents_written = False
         self.pending_files = 0
+        self._cached_decisions: DataFrame | None = None
         self.fresh_manifest: DataFrame | None = None
         self.job = job
         self.stores = stores
@@ -194,7 +195,8 @@ class IngestRun:
     def plan(self) -> DataFrame:
         """List the folder, resolve formats and decide each file against the ledger.
 
-        The decisions are materialized, so later ledger appends cannot change them.
+        When anything is pending the decisions are materialized, so later ledger appends
+        cannot change them.
         """
         spark, job = self.spark, self.job
         folder = LandingFolder(job.source_uri, self.stores.resolve(job.source_uri))
@@ -217,8 +219,16 @@ class IngestRun:
                 .filter((F.col("decision") != "pending") | F.col("_take").isNotNull())
                 .drop("_take")
             )
-        self.decisions = S.materialize(decisions, "decisions")
-        self.pending_files = self.pending().count()
+        # Computed once; written out (from the cache) only when this run will write data, so
+        # later ledger appends or a lost executor cannot change the decisions of a loading run.
+        cached = decisions.persist(StorageLevel.MEMORY_AND_DISK)
+        self.pending_files = cached.filter(F.col("decision") == "pending").count()
+        if self.pending_files:
+            self.decisions = S.materialize(cached, "decisions")
+            cached.unpersist()
+        else:
+            self.decisions = cached
+            self._cached_decisions = cached
         return self.decisions
 
     def pending(self) -> DataFrame:
@@ -357,13 +367,14 @@ class IngestRun:
         """
         base = ["landing_uri", "rel_path", "file_name", "content_hash", "format"]
         if not self.pending_files:
-            return self.decisions.select(
+            skipped = self.decisions.select(
                 *base,
                 F.lit("skipped").alias("outcome"),
                 F.lit(0).cast("bigint").alias("rows_loaded"),
                 F.lit(0).cast("bigint").alias("corrupt_rows"),
                 F.col("modification_time").cast("long").alias("arrived"),
             )
+            return S.materialize(skipped, "file-results")
         counts = self.parsed.groupBy("file_path").agg(
             F.count_if(F.col(SC.CORRUPT).isNull()).alias("_good"),
             F.count_if(F.col(SC.CORRUPT).isNotNull()).alias("_bad"),
@@ -395,6 +406,8 @@ class IngestRun:
         finally:
             if self.parsed is not None:
                 self.parsed.unpersist()
+            if self._cached_decisions is not None:
+                self._cached_decisions.unpersist()
         return JobResult(files, run_stats(files), self.run, self.deleted_rows)
 
 
