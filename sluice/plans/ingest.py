@@ -242,8 +242,9 @@ class IngestRun:
         pending contents are read, so the cost follows the stopped runs, not the table.
         """
         spark = self.spark
+        nothing = "content_hash string, table_rows bigint, quarantine_rows bigint, run_ids array<string>"
         if not self.pending_files:
-            self.recovered = spark.createDataFrame([], "content_hash string, table_rows bigint, quarantine_rows bigint, run_ids array<string>")
+            self.recovered = spark.createDataFrame([], nothing)
             return self.recovered
         pending = self.pending().select("content_hash")
         journal = JR.read_journal(
@@ -254,6 +255,10 @@ class IngestRun:
         started = journal.join(pending, "content_hash", "left_semi").select("run_id", "ingestion_date").distinct().collect()
         runs = sorted({r["run_id"] for r in started})
         dates = sorted({r["ingestion_date"] for r in started if r["ingestion_date"] is not None})
+        if not runs:
+            # No run ever started writing these contents: there can be no leftovers.
+            self.recovered = spark.createDataFrame([], nothing)
+            return self.recovered
         table = read_table(spark, self.table_location) if dates else None
         if table is not None:
             table = table.filter(F.col("_ingestion_date").isin(dates))
