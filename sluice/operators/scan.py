@@ -128,18 +128,26 @@ def scan_csv(
     header name seen in any file becomes a column.
     """
     layout = csv_layout(manifest, options, width).select("path", "file_path", "delimiter", "header", "width")
-    groups = layout.groupBy("width", "delimiter").agg(F.collect_list("path").alias("paths")).collect()
+    # One small pass gives every file's layout: the readers need the paths on the driver anyway.
+    files = layout.select("path", "width", "delimiter", "header").collect()
+    groups: dict[tuple[int, str], list[str]] = {}
+    first_pos: dict[str, int] = {}
+    for f in files:
+        groups.setdefault((int(f["width"]), f["delimiter"]), []).append(f["path"])
+        for i, name in enumerate(f["header"] or []):
+            if name is not None and (name not in first_pos or i < first_pos[name]):
+                first_pos[name] = i
     if columns is None:
-        columns = header_names(layout)
+        columns = [n for n, _ in sorted(first_pos.items(), key=lambda kv: (kv[1], kv[0]))]
     if not groups:
         return _empty_parsed(spark, columns)
     parts = []
-    for g in groups:
-        w = max(int(g["width"]), 1)
+    for (group_width, delimiter), paths in groups.items():
+        w = max(group_width, 1)
         reader = (
             spark.read.schema(_positional_schema(w))
             .option("header", str(options.header).lower())
-            .option("sep", g["delimiter"])
+            .option("sep", delimiter)
             .option("quote", '"')
             .option("escape", '"')
             .option("mode", "PERMISSIVE")
@@ -147,7 +155,7 @@ def scan_csv(
             .option("encoding", options.charset)
             .option("multiLine", str(options.multiline).lower())
         )
-        df = reader.csv([escape_glob(p) for p in g["paths"]])
+        df = reader.csv([escape_glob(p) for p in paths])
         parts.append(
             df.select(
                 *_scan_meta(df),
@@ -166,18 +174,6 @@ def scan_csv(
     return raw.select(*out)
 
 
-def header_names(layout: DataFrame) -> list[str]:
-    """Every header name seen, ordered by its earliest position in any header, then by name."""
-    seen = (
-        layout.select(F.posexplode("header").alias("pos", "c"))
-        .filter(F.col("c").isNotNull())
-        .groupBy("c")
-        .agg(F.min("pos").alias("pos"))
-        .collect()
-    )
-    return [r["c"] for r in sorted(seen, key=lambda r: (r["pos"], r["c"]))]
-
-
 def _empty_parsed(spark: SparkSession, columns: list[str]) -> DataFrame:
     schema = T.StructType(
         [
