@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import exact_dedup, mixing, pseudonyms
+from sluice.llm import bpe, exact_dedup, language_id, line_dedup, minhash, mixing, pseudonyms, repeats, simhash, toxicity
 
 MIX_WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3.0
 MIX_SEED = 20260101
+TOKENIZER_FILE = "word_bpe_49k.json"
+SIMHASH_WORDS = 4
+SIMHASH_BITS = 4
+REPEAT_BYTES = 400
+TOXICITY_CHAIN = ("quality", "toxic")
+TOXIC_FROM = 0.35
 PSEUDONYM_KEY = "replace this key in production"
 
 
@@ -34,3 +42,55 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text with keyed pseudonyms in place of personal data."""
     return pseudonyms.pseudonymize(documents(spark, sf_dir).select("doc_id", "text"), PSEUDONYM_KEY)
+
+
+def tokenized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token counts of every document, with digests of its token ids and of the text they decode to."""
+    tokens = bpe.tokenize(documents(spark, sf_dir), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return tokens.select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded"), 256).alias("decoded_sha256")
+    )
+
+
+def toxicity_chain(spark: SparkSession, sf_dir: str) -> toxicity.Chain:
+    """The classifier chain learned from the labelled documents."""
+    labels = toxicity.sample_labels(spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    labelled = documents(spark, sf_dir).select("doc_id", "text").join(labels, "doc_id")
+    return toxicity.fit_chain(labelled, TOXICITY_CHAIN)
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probabilities along the chain and whether it counts as toxic."""
+    scored = toxicity.score(documents(spark, sf_dir), toxicity_chain(spark, sf_dir))
+    return scored.withColumn("toxic", F.col("p_toxic") >= TOXIC_FROM)
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and its group of near-duplicates."""
+    return simhash.near_duplicates(documents(spark, sf_dir), SIMHASH_WORDS, SIMHASH_BITS)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's predicted language; a quarter of the documents is never learned from."""
+    docs = documents(spark, sf_dir).select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = language_id.learn(docs.filter(~held_out))
+    return language_id.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without its repeated passages of 400 bytes or more."""
+    kept = repeats.remove_repeats(documents(spark, sf_dir), REPEAT_BYTES)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """MinHash fingerprints of every document and of a half-edited version of it."""
+    rows = minhash.fingerprints_with_edits(documents(spark, sf_dir))
+    return rows.withColumn("edited", F.sha2("edited", 256)).withColumnRenamed("edited", "edited_sha256")
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that occurred before, exactly or within two edits."""
+    lines = line_dedup.dedup_lines(documents(spark, sf_dir))
+    return lines.select("doc.doc_id", "text", "n_lines", "n_repeated", "n_near")
