@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import bpe, line_dedup, mixing, queries, simhash, toxicity
-from sluice.session import materialize
+from sluice.llm.storage import materialize
 
 
 def quoted(name: str) -> str:

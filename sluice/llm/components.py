@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.session import materialize
+from sluice.llm.storage import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

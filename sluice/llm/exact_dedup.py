@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.session import materialize
+from sluice.llm.storage import materialize
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 PREFIX_CHARS = 256

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.minhash import bind
-from sluice.session import materialize
+from sluice.llm.storage import materialize
 
 MAX_EDITS = 2
 MIN_CHARS = 24
@@ -115,23 +115,27 @@ def without_common_ends(a: Column, b: Column) -> tuple[Column, Column]:
     return both["a"], both["b"]
 
 
-def near_lines(lines: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
-    """``line`` of every distinct line that has a line at most ``edits`` edits away with a smaller ``first``.
+def near_lines(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
+    """``line`` of every distinct line that has a line at most ``edits`` edits away which occurs earlier.
 
-    ``lines`` has ``line`` (a hash), ``first`` and the segment keys ``own`` and ``wanted``;
-    ``texts`` gives ``line`` and ``text``, repeats allowed.
+    ``lines`` has ``line`` (a hash) and ``text`` for every line; ``firsts`` has ``line`` and
+    ``first``, its first place.
     """
-    own = lines.select("line", "first", F.explode("own").alias("key"))
-    wanted = lines.select("line", "first", F.explode("wanted").alias("key"))
-    pairs = wanted.alias("w").join(own.alias("o"), (F.col("w.key") == F.col("o.key")) & (F.col("w.line") != F.col("o.line")))
-    later = F.when(F.col("w.first") > F.col("o.first"), F.col("w.line")).otherwise(F.col("o.line"))
-    pairs = materialize(pairs.select(F.col("w.line").alias("a"), F.col("o.line").alias("b"), later.alias("later")).distinct(), "pairs")
+    n, looked_up = F.length("text"), probes(edits)
+    keys = [segment_key(F.col("text"), n - less, i, shift, edits).alias(f"k{k}") for k, (less, i, shift) in enumerate(looked_up)]
+    distinct = lines.select("line", *keys).groupBy("line").agg(*[F.first(f"k{k}").alias(f"k{k}") for k in range(len(keys))])
+    own = [f"k{k}" for k, (less, _, shift) in enumerate(looked_up) if less == shift == 0]
+    own = distinct.select(F.col("line").alias("b"), F.explode(F.array(*own)).alias("key"))
+    wanted = distinct.select(F.col("line").alias("a"), F.explode(F.array(*[f"k{k}" for k in range(len(keys))])).alias("key"))
+    pairs = materialize(wanted.join(own, "key").filter("a != b").select("a", "b").distinct(), "pairs")
     ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "ids")
     if ids.count() <= BROADCAST_ROWS:
         ids = F.broadcast(ids)
-    texts = materialize(texts.join(ids, "line").dropDuplicates(["line"]), "texts")
+    texts = materialize(lines.select("line", "text").join(ids, "line").dropDuplicates(["line"]), "texts")
     a, b = texts.select(F.col("line").alias("a"), F.col("text").alias("x")), texts.select(F.col("line").alias("b"), F.col("text").alias("y"))
-    return pairs.join(a, "a").join(b, "b").filter(within_edits(F.col("x"), F.col("y"), edits)).select(F.col("later").alias("line")).distinct()
+    near = materialize(pairs.join(a, "a").join(b, "b").filter(within_edits(F.col("x"), F.col("y"), edits)).select("a", "b"), "near")
+    a, b = firsts.select(F.col("line").alias("a"), F.col("first").alias("at_a")), firsts.select(F.col("line").alias("b"), F.col("first").alias("at_b"))
+    return near.join(a, "a").join(b, "b").select(F.when(F.col("at_a") > F.col("at_b"), F.col("a")).otherwise(F.col("b")).alias("line")).distinct()
 
 
 def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -150,14 +154,10 @@ def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
     lines = rows.select("key", F.col("doc")[id_col].alias("id"), F.posexplode(split).alias("place", "text")).filter(F.length("text") >= min_chars)
     lines = lines.withColumn("line", F.xxhash64("text"))
 
-    n = F.length("text")
-    own = F.array(*[segment_key(F.col("text"), n, i, 0, edits) for i in range(edits + 1)])
-    wanted = F.array_distinct(F.array(*[segment_key(F.col("text"), n - less, i, shift, edits) for less, i, shift in probes(edits)]))
     first = F.struct(F.col("id").isNull().alias("unknown"), "id", "key", "place")
     places = materialize(lines.select("line", first.alias("at")), "places")
     firsts = materialize(places.groupBy("line").agg(F.min("at").alias("first")), "firsts")
-    keyed = lines.join(firsts, (lines["line"] == firsts["line"]) & first.eqNullSafe(F.col("first"))).select(lines["line"], "first", own.alias("own"), wanted.alias("wanted"))
-    near = near_lines(materialize(keyed.dropDuplicates(["line"]), "segments"), lines.select("line", "text"), edits)
+    near = near_lines(lines, firsts, edits)
 
     judged = places.join(firsts, "line").join(near.withColumn("near", F.lit(True)), "line", "left")
     repeated = ~F.col("at").eqNullSafe(F.col("first"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.session import materialize
+from sluice.llm.storage import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 CELL_BITS = 12

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.session import materialize
+from sluice.llm.storage import materialize
 
 GRAM = 8
 CELL = 131

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.components import connected_components
-from sluice.session import materialize
+from sluice.llm.storage import materialize
 
 HASH_SEED = 42
 GROUPS = 8

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from sluice.session import materialize
+from sluice.llm.storage import materialize
 
 FEATURE_BITS = 17
 STEM = 4
