@@ -115,11 +115,18 @@ def without_common_ends(a: Column, b: Column) -> tuple[Column, Column]:
     return both["a"], both["b"]
 
 
+def letter_counts(text: Column) -> Column:
+    """How often each letter from a to z occurs. One edit changes the counts by two at most."""
+    return F.array(*[F.length(text) - F.length(F.replace(text, F.lit(chr(c)))) for c in range(ord("a"), ord("z") + 1)])
+
+
 def near_lines(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
     """``line`` of every distinct line that has a line at most ``edits`` edits away which occurs earlier.
 
     ``lines`` has ``line`` (a hash) and ``text`` for every line; ``firsts`` has ``line`` and
-    ``first``, its first place.
+    ``first``, its first place. Only lines that share a key with another line are looked at
+    further, and only pairs with nearly equal letter counts are listed at all, so the many
+    versions of a passage that differ by whole words make no list of all their pairs.
     """
     n, looked_up = F.length("text"), probes(edits)
     keys = [segment_key(F.col("text"), n - less, i, shift, edits).alias(f"k{k}") for k, (less, i, shift) in enumerate(looked_up)]
@@ -127,11 +134,17 @@ def near_lines(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
     own = [f"k{k}" for k, (less, _, shift) in enumerate(looked_up) if less == shift == 0]
     own = distinct.select(F.col("line").alias("b"), F.explode(F.array(*own)).alias("key"))
     wanted = distinct.select(F.col("line").alias("a"), F.explode(F.array(*[f"k{k}" for k in range(len(keys))])).alias("key"))
-    pairs = materialize(wanted.join(own, "key").filter("a != b").select("a", "b").distinct(), "pairs")
-    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "ids")
+    hits = materialize(wanted.join(own, (wanted["key"] == own["key"]) & (F.col("a") != F.col("b")), "left_semi"), "hits")
+    targets = materialize(own.join(hits, "key", "left_semi"), "targets")
+    ids = materialize(hits.select(F.col("a").alias("line")).unionByName(targets.select(F.col("b").alias("line"))).distinct(), "ids")
     if ids.count() <= BROADCAST_ROWS:
         ids = F.broadcast(ids)
-    texts = materialize(lines.select("line", "text").join(ids, "line").dropDuplicates(["line"]), "texts")
+    texts = lines.select("line", "text").join(ids, "line").dropDuplicates(["line"])
+    texts = materialize(texts.withColumn("letters", letter_counts(F.col("text"))), "texts")
+    a, b = texts.select(F.col("line").alias("a"), F.col("letters").alias("p")), texts.select(F.col("line").alias("b"), F.col("letters").alias("q"))
+    apart = F.aggregate(F.zip_with("p", "q", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y)
+    h, t = hits.join(a, "a"), targets.join(b, "b")
+    pairs = materialize(h.join(t, (h["key"] == t["key"]) & (F.col("a") != F.col("b")) & (apart <= 2 * edits)).select("a", "b").distinct(), "pairs")
     a, b = texts.select(F.col("line").alias("a"), F.col("text").alias("x")), texts.select(F.col("line").alias("b"), F.col("text").alias("y"))
     near = materialize(pairs.join(a, "a").join(b, "b").filter(within_edits(F.col("x"), F.col("y"), edits)).select("a", "b"), "near")
     a, b = firsts.select(F.col("line").alias("a"), F.col("first").alias("at_a")), firsts.select(F.col("line").alias("b"), F.col("first").alias("at_b"))
