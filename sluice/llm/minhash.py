@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.llm.storage import materialize
+
 BINS = 256
 BIN_SHIFT = 56
 STORED_BITS = 4
@@ -78,24 +80,26 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), (equal / BINS - chance) / (1 - chance))
 
 
-def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
-    """Add ``next``, a struct of ``columns`` of the row that follows by descending id; the first follows the last.
+def with_next(docs: DataFrame, id_col: str, text_col: str, derive: Callable[[DataFrame], DataFrame], columns: list[str]) -> DataFrame:
+    """Apply ``derive`` and add ``next``, a struct of ``columns`` of the row that follows by descending id; the first follows the last.
 
     Rows are dealt to ranges of ids, so each row moves once; only the first row of each range is
     looked up again for the range before it. Ids must be whole numbers; null ids come last.
     """
     n, low, high = docs.agg(F.count("*"), F.min(id_col), F.max(id_col)).first()
     width = max(1, ((high or 0) - (low or 0) + 1) * ROWS_PER_RANGE // max(n, 1))
-    docs = docs.withColumns({"__range": F.coalesce(F.floor((F.col(id_col) - F.lit(low or 0)) / width), F.lit(-1)), "__tie": F.xxhash64(*columns)})
+    docs = docs.withColumns({"__range": F.coalesce(F.floor((F.col(id_col) - F.lit(low or 0)) / width), F.lit(-1)), "__tie": F.xxhash64(text_col)})
     order = F.struct(F.col(id_col).isNotNull().alias("known"), F.col(id_col).alias("id"), F.col("__tie").alias("tie"))
     heads = docs.groupBy("__range").agg(F.max(order).alias("head"))
     by_range = Window.orderBy(F.col("__range").desc())
     around = by_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     follows = heads.select("__range", F.coalesce(F.lead("head").over(by_range), F.first("head").over(around)).alias("head"))
+    follows = materialize(follows, "heads")
     texts = docs.alias("d").join(follows.alias("f"), F.col("d." + id_col).eqNullSafe(F.col("f.head.id")) & (F.col("d.__tie") == F.col("f.head.tie")))
-    texts = texts.select("f.__range", F.struct(*[F.col("d." + c) for c in columns]).alias("__after")).dropDuplicates(["__range"])
+    texts = materialize(texts.select("f.__range", "d." + id_col, "d." + text_col).dropDuplicates(["__range"]), "heads")
+    texts = derive(texts).select("__range", F.struct(*columns).alias("__after"))
     inside = Window.partitionBy("__range").orderBy(F.col(id_col).desc_nulls_last(), F.col("__tie").desc())
-    led = docs.withColumn("next", F.lead(F.struct(*columns)).over(inside))
+    led = derive(docs).withColumn("next", F.lead(F.struct(*columns)).over(inside))
     return led.join(texts, "__range", "left").withColumn("next", F.coalesce("next", "__after")).drop("__range", "__tie", "__after")
 
 
@@ -109,7 +113,7 @@ def fingerprints_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: s
     a fixed order; other columns are dropped.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = with_next(rows.withColumn("fingerprint", fingerprint(F.col("text"))), "id", ["text", "fingerprint"])
+    rows = with_next(rows, "id", "text", lambda r: r.withColumn("fingerprint", fingerprint(F.col("text"))), ["text", "fingerprint"])
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next.text", F.lit(1), half))

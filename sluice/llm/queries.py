@@ -17,7 +17,7 @@ SIMHASH_WORDS = 4
 SIMHASH_BITS = 4
 REPEAT_BYTES = 400
 TOXICITY_CHAIN = ("quality", "toxic")
-TOXIC_FROM = 0.35
+TOXIC_FROM = 0.12
 PSEUDONYM_KEY = "replace this key in production"
 
 

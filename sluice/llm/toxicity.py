@@ -24,8 +24,9 @@ from sluice.llm.storage import materialize
 FEATURE_BITS = 17
 STEM = 4
 FOLDS = 3
-EPOCHS = 12
-BATCH = 128
+EPOCHS = 30
+BATCH = 64
+LEAST_ROWS = 3
 MAX_TRAIN_ROWS = 12_000
 WORD = re.compile(r"[^\W_]+")
 
@@ -40,40 +41,56 @@ def features(text: str | None) -> np.ndarray:
 
 @dataclass
 class LinearModel:
-    """Logistic regression on the presence of features plus a few dense inputs."""
+    """Logistic regression on the words of a text, weighted by rarity to unit length, plus a few dense inputs."""
 
+    rarity: np.ndarray
     weights: np.ndarray
     dense: np.ndarray
     bias: float
 
+    def values(self, found: np.ndarray) -> np.ndarray:
+        rarity = self.rarity[found]
+        return rarity / max(np.sqrt(rarity @ rarity), 1e-9)
+
     def probability(self, found: list[np.ndarray], dense: np.ndarray) -> np.ndarray:
-        z = np.array([self.weights[f].sum() for f in found]) + dense @ self.dense + self.bias
+        z = np.array([self.weights[f] @ self.values(f) for f in found]) + dense @ self.dense + self.bias
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
+    def packed(self) -> list[float]:
+        return [*self.rarity, *self.weights, *self.dense, self.bias]
+
+    @classmethod
+    def unpacked(cls, numbers: np.ndarray) -> LinearModel:
+        n = 1 << FEATURE_BITS
+        return cls(numbers[:n], numbers[n : 2 * n], numbers[2 * n : -1], float(numbers[-1]))
+
 
-def fit(found: list[np.ndarray], dense: np.ndarray, y: np.ndarray, rate: float = 0.1, shrink: float = 1e-4) -> LinearModel:
-    """Adaptive gradient steps over seeded batches; the same rows in the same order give the same model."""
-    n, extra = len(found), dense.shape[1]
-    w = np.zeros((1 << FEATURE_BITS) + extra + 1)
-    squares = np.full(len(w), 1e-6)
+def fit(found: list[np.ndarray], dense: np.ndarray, y: np.ndarray, rate: float = 20.0, shrink: float = 1e-5) -> LinearModel:
+    """Gradient steps over seeded batches; the same rows in the same order give the same model.
+
+    Words in fewer than ``LEAST_ROWS`` rows are ignored: they tell rows apart, not categories.
+    """
+    n, size = len(found), 1 << FEATURE_BITS
+    rows_with = np.bincount(np.concatenate(found), minlength=size) if n else np.zeros(size)
     mean = np.clip(y.mean() if n else 0.0, 0.01, 0.99)
-    w[-1] = np.log(mean / (1 - mean))
+    rarity = np.where(rows_with >= LEAST_ROWS, np.log((n + 1) / (rows_with + 1)), 0.0)
+    model = LinearModel(rarity, np.zeros(size), np.zeros(dense.shape[1]), float(np.log(mean / (1 - mean))))
     if 0 < y.sum() < n:
+        values = [model.values(f) for f in found]
         draw = np.random.default_rng(7)
         for _ in range(EPOCHS):
             order = draw.permutation(n)
             for start in range(0, n, BATCH):
                 rows = order[start : start + BATCH]
-                sizes = np.array([len(found[r]) for r in rows])
-                at, row = np.concatenate([found[r] for r in rows]), np.repeat(np.arange(len(rows)), sizes)
-                z = np.bincount(row, w[at], len(rows)) + dense[rows] @ w[-1 - extra : -1] + w[-1]
+                at, value = np.concatenate([found[r] for r in rows]), np.concatenate([values[r] for r in rows])
+                row = np.repeat(np.arange(len(rows)), [len(found[r]) for r in rows])
+                z = np.bincount(row, model.weights[at] * value, len(rows)) + dense[rows] @ model.dense + model.bias
                 miss = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y[rows]) / len(rows)
-                step = np.bincount(at, miss[row], len(w))
-                step[-1 - extra : -1], step[-1] = miss @ dense[rows], miss.sum()
-                step += shrink * w * (step != 0)
-                squares += step * step
-                w -= rate * step / np.sqrt(squares)
-    return LinearModel(w[: 1 << FEATURE_BITS], w[-1 - extra : -1], float(w[-1]))
+                model.weights *= 1 - rate * shrink
+                model.weights -= rate * np.bincount(at, miss[row] * value, size)
+                model.dense -= rate * 0.05 * (miss @ dense[rows])
+                model.bias -= rate * 0.05 * miss.sum()
+    return model
 
 
 @dataclass
@@ -152,7 +169,7 @@ def fit_chain(labelled: DataFrame, categories: tuple[str, ...], id_col: str = "d
             rest = np.flatnonzero(~learn)
             p = model.probability([found[r] for r in rest], dense[rest]) if len(rest) else np.zeros(0)
             whole = table.column("model")[0].as_py() == FOLDS
-            weights = [[*model.weights, *model.dense, model.bias]] if whole else []
+            weights = [model.packed()] if whole else []
             keys = table.column("key").take(pa.array(rest)).to_pylist()
             return pa.table({"key": pa.array([*keys, *[None] * len(weights)], pa.int64()), "p": pa.array([*p, *[None] * len(weights)], pa.float64()), "weights": pa.array([*[None] * len(keys), *weights], pa.list_(pa.float64()))})
 
@@ -161,8 +178,7 @@ def fit_chain(labelled: DataFrame, categories: tuple[str, ...], id_col: str = "d
         dealt = rows.withColumn("model", F.explode(wanted)).withColumn("learn", F.col("model") != fold)
         fitted = materialize(dealt.groupBy("model").applyInArrow(fit_one, "key bigint, p double, weights array<double>"), "models")
         whole = fitted.filter("weights IS NOT NULL").select("weights").toArrow().column(0)
-        w = np.array(whole[0].as_py()) if len(whole) else np.zeros((1 << FEATURE_BITS) + i + 1)
-        models.append(LinearModel(w[: 1 << FEATURE_BITS], w[1 << FEATURE_BITS : -1], float(w[-1])))
+        models.append(LinearModel.unpacked(np.array(whole[0].as_py())) if len(whole) else fit([], np.zeros((0, i)), np.zeros(0)))
         if not last:
             unseen = fitted.filter("weights IS NULL").groupBy("key").agg(F.first("p").alias("p"))
             rows = materialize(rows.join(unseen, "key").select("key", "found", "y", F.concat("earlier", F.array("p")).alias("earlier")), "labelled")
