@@ -199,8 +199,8 @@ def repeated_records(bronze: DataFrame, columns: list[str] = INSURANCE_COLUMNS)
 
 
 # Logical type of each insurance column, as a pattern a stored value must match exactly.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 SEX_VALUES = ["female", "male"]
 SMOKER_VALUES = ["yes", "no"]
 REGION_VALUES = ["northeast", "northwest", "southeast", "southwest"]

@@ -148,15 +148,13 @@ def matches_glob(name: Column, glob: str) -> Column:
     return name.rlike(glob_to_regex(glob))
 
 
-def first_line(content: Column, max_bytes: int = 65536) -> Column:
-    """First non-blank line of a file's leading bytes (its header when it has one).
+def first_line(content: Column) -> Column:
+    """First non-blank line of a file (its header when it has one), however long.
 
     Blank lines (only spaces, tabs, vertical tabs or form feeds) are skipped, as
     Spark's CSV reader skips them before taking the header.
     """
-    head = F.substring(content, 1, max_bytes).cast("string")
-    head = F.regexp_replace(head, "^\ufeff", "")
-    return F.regexp_extract(head, r"^(?:[ \t\x0B\f]*(?:\r\n|\r|\n))*([^\r\n]*)", 1)
+    return F.regexp_extract(content.cast("string"), r"^\ufeff?(?:[ \t\x0B\f]*(?:\r\n|\r|\n))*([^\r\n]*)", 1)
 
 
 def split_delimited(line: Column, delimiter: str) -> Column:

@@ -17,13 +17,15 @@ from pyspark.sql.functions import pandas_udf
 
 from sluice.functions.files import PARQUET_MAGIC_HEX
 
-# Largest footer read from the end of a file.
-FOOTER_BYTES = 4 * 1024 * 1024
+# A Parquet file ends with its footer, the footer's length (4 bytes, lowest first) and 4 letters.
+ENDING_BYTES = 8
 
 
 def footer_tail(content: str = "content", length: str = "length", magic: Column | None = None) -> Column:
-    """The trailing bytes of a Parquet file that hold its footer (null for other files)."""
-    tail = F.expr(f"substring({content}, greatest(1, {length} - {FOOTER_BYTES} + 1))")
+    """The trailing bytes of a Parquet file from its footer on (null for other files)."""
+    size_bytes = [f"hex(substring({content}, {length} - {k}, 1))" for k in (4, 5, 6, 7)]
+    footer = f"CAST(conv(concat({', '.join(size_bytes)}), 16, 10) AS BIGINT)"
+    tail = F.expr(f"substring({content}, CAST(greatest(1, {length} - {footer} - {ENDING_BYTES} - 3) AS INT))")
     if magic is None:
         return tail
     return F.when(magic == PARQUET_MAGIC_HEX, tail)
