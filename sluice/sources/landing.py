@@ -70,36 +70,23 @@ def list_files(
     spark: SparkSession,
     folder: LandingFolder,
     pattern: str = "*",
-    recursive: bool | None = None,
+    recursive: bool = True,
     with_content: bool = False,
     footers: bool = False,
 ) -> DataFrame:
     """One row per visible, non-empty file below a landing folder whose base name matches ``pattern``.
 
-    Files whose names start with ``.`` or ``_`` are not listed, nor are empty files. Object
-    stores are listed at every depth and other paths flat, unless ``recursive`` says
-    otherwise. A folder that does not exist raises an error.
+    Files whose names start with ``.`` or ``_`` are not listed, nor are empty files.
+    Folders are listed at every depth, whatever their scheme, unless ``recursive`` is off. A folder that does not exist raises an error.
     """
     location = folder.read_location
     if not S.path_exists(spark, location):
         raise FileNotFoundError(f"landing folder does not exist: {folder.uri}")
     root = qualified(spark, location).rstrip("/") + "/"
-    if recursive is None:
-        recursive = default_recursive(folder.uri)
     raw = _reader(spark, pattern, recursive).load(location)
     return raw.filter(F.col("length") > 0).select(*_manifest_columns(raw, folder, root, with_content, footers))
 
 
-# Schemes of object stores, whose folders are listed at every depth by default.
-OBJECT_STORE_SCHEMES = ("abfss", "abfs", "wasbs", "s3a", "s3", "gs")
-
-
-def default_recursive(uri: str) -> bool:
-    """Object-store folders are listed at every depth; other paths list their own files only."""
-    scheme = uri.split("://", 1)[0].lower() if "://" in uri else "file"
-    return scheme in OBJECT_STORE_SCHEMES
-
-
 def _reader(spark: SparkSession, pattern: str, recursive: bool):
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(bool(recursive)).lower())
     if pattern and pattern != "*":
@@ -130,10 +117,8 @@ def _manifest_columns(raw: DataFrame, folder: LandingFolder, root: str, with_con
     return cols
 
 
-def list_file_status(spark: SparkSession, folder: LandingFolder, pattern: str = "*", recursive: bool | None = None) -> DataFrame:
+def list_file_status(spark: SparkSession, folder: LandingFolder, pattern: str = "*", recursive: bool = True) -> DataFrame:
     """Path, size, modification time and reader path of the folder's files; reads no contents."""
-    if recursive is None:
-        recursive = default_recursive(folder.uri)
     raw = _reader(spark, pattern, recursive).load(folder.read_location)
     return raw.filter(F.col("length") > 0).select(
         "path",
@@ -156,7 +141,7 @@ def list_files_cached(
     folder: LandingFolder,
     cache_location: str,
     pattern: str = "*",
-    recursive: bool | None = None,
+    recursive: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """The manifest (with footers), reading and hashing only files not seen before.
 
@@ -220,7 +205,7 @@ def list_folders(
     spark: SparkSession,
     folders: list[LandingFolder],
     pattern: str = "*",
-    recursive: bool | None = None,
+    recursive: bool = True,
     footers: bool = False,
 ) -> DataFrame:
     """The manifests of several folders, as one frame."""

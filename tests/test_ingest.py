@@ -139,3 +139,12 @@ def test_job_breaking_a_rule_does_not_run(tmp_root):
     with pytest.raises(ValueError, match="bad_format"):
         IG.IngestRun(None, bad)
     assert IG.JobSpec("j", "Medical_Insurance", "s3a://x/", "bronze_medical_insurance", "s3a://y/t/").problems() == []
+
+
+def test_nested_files_are_listed_for_plain_folders(spark, tmp_root):
+    from sluice.sources.landing import LandingFolder, list_files
+
+    write_landing(f"{tmp_root}/landing")
+    folder = f"{tmp_root}/landing"
+    nested = sum(name[0] not in "._" and os.path.getsize(os.path.join(d, name)) > 0 for d, _, names in os.walk(folder) for name in names)
+    assert nested and list_files(spark, LandingFolder(folder)).count() == nested
