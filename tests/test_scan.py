@@ -51,12 +51,12 @@ def test_listing_skips_hidden_and_empty(spark, tmp_root):
     assert {r[0] for r in m.select("scheme").collect()} == {"abfss"}
 
 
-def test_plain_paths_list_flat_by_default(spark, tmp_root):
+def test_plain_paths_list_every_depth_unless_asked_not_to(spark, tmp_root):
     write_landing(tmp_root)
     with open(os.path.join(tmp_root, "top.csv"), "w") as fh:
         fh.write(HEADER + "\n")
-    assert [r[0] for r in list_files(spark, LandingFolder(tmp_root)).select("rel_path").collect()] == ["top.csv"]
-    assert list_files(spark, LandingFolder(tmp_root), recursive=True).count() == 5
+    assert [r[0] for r in list_files(spark, LandingFolder(tmp_root), recursive=False).select("rel_path").collect()] == ["top.csv"]
+    assert list_files(spark, LandingFolder(tmp_root)).count() == 5
 
 
 def test_csv_scan_matches_brute_force(spark, tmp_root):
