@@ -148,13 +148,16 @@ def matches_glob(name: Column, glob: str) -> Column:
     return name.rlike(glob_to_regex(glob))
 
 
-def first_line(content: Column) -> Column:
+def first_line(content: Column, charset: str = "UTF-8") -> Column:
     """First non-blank line of a file (its header when it has one), however long.
 
     Blank lines (only spaces, tabs, vertical tabs or form feeds) are skipped, as
     Spark's CSV reader skips them before taking the header.
     """
-    return F.regexp_extract(content.cast("string"), r"^\ufeff?(?:[ \t\x0B\f]*(?:\r\n|\r|\n))*([^\r\n]*)", 1)
+    # Bytes beyond ASCII are errors to an ASCII decoder; Latin-1 gives every byte a character.
+    one_byte = charset.upper() in ("US-ASCII", "ISO-8859-1")
+    text = F.decode(content, "ISO-8859-1") if one_byte else content.cast("string")
+    return F.regexp_extract(text, r"^\ufeff?(?:[ \t\x0B\f]*(?:\r\n|\r|\n))*([^\r\n]*)", 1)
 
 
 def split_delimited(line: Column, delimiter: str) -> Column:

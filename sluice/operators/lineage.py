@@ -84,18 +84,13 @@ def lineage_columns(run: Run, file_name: Column, file_hash: Column, seq: Column
     return cols
 
 
-def attach_lineage(rows: DataFrame, data_cols: list[str], run: Run, seq: str = "seq") -> DataFrame:
+def attach_lineage(rows: DataFrame, data: list[Column], run: Run, seq: str = "seq") -> DataFrame:
     """Data columns followed by the eight lineage columns (needs ``file_name``, ``content_hash``)."""
-    return rows.select(
-        *[F.col(f"`{c}`") for c in data_cols],
-        *lineage_columns(run, F.col("file_name"), F.col("content_hash"), F.col(seq)),
-    )
+    return rows.select(*data, *lineage_columns(run, F.col("file_name"), F.col("content_hash"), F.col(seq)))
 
 
-def attach_quarantine_lineage(rows: DataFrame, data_cols: list[str], run: Run) -> DataFrame:
+def attach_quarantine_lineage(rows: DataFrame, data: list[Column], run: Run) -> DataFrame:
     """Parsed columns, ``_corrupt_record`` and the five quarantine lineage columns."""
     return rows.select(
-        *[F.col(f"`{c}`") for c in data_cols],
-        F.col("_corrupt_record"),
-        *lineage_columns(run, F.col("file_name"), F.col("content_hash"), None),
+        *data, F.col("_corrupt_record"), *lineage_columns(run, F.col("file_name"), F.col("content_hash"), None)
     )

@@ -6,7 +6,8 @@ Every scan returns a *parsed* frame with one row per record and these columns:
 * ``block_start``, ``row_id`` - the record's split and its position inside that split
   (``row_id`` grows with file order within one split); together they order a file
 * ``_corrupt_record`` - the raw text of a malformed record, null for a good one
-* one string column per data column
+* ``record`` - a struct with one string field per data column, so that no data column can
+  meet a working column of the same name
 
 CSV files are grouped by their field count and delimiter, so a folder with many header
 variants needs only a handful of scans: each group is read positionally and every file's
@@ -18,16 +19,19 @@ meet in one read; every value is then turned into text.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions import files as FF
 from sluice.functions.stringify import stringify_columns
+from sluice.operators.columns import ColumnNames, source_keys
 from sluice.sources.landing import escape_glob
 
 CORRUPT = "_corrupt_record"
+RECORD = "record"
 PARSED_KEYS = ["file_path", "block_start", "row_id"]
 
 # Spellings of the encodings a job may name, and the Java charset Spark needs for each.
@@ -74,7 +78,7 @@ def _scan_meta(df: DataFrame) -> list:
     ]
 
 
-def _whole_record_corrupt(data_cols: list) -> "F.Column":
+def _whole_record_corrupt(data_cols: list) -> Column:
     """The corrupt-record column, tied to every data column of the read.
 
     A CSV reader asked for only some columns parses only those and cannot tell a short
@@ -114,31 +118,70 @@ def csv_layout(manifest: DataFrame, options: CsvOptions, width: int | None = Non
     return with_delim.withColumn("header", header).withColumn("width", F.size("header"))
 
 
+def field(name: str) -> Column:
+    """A data column of a parsed frame, whatever characters its name holds."""
+    return F.col(RECORD).getField(name)
+
+
+def _record(values: list[Column], columns: list[str]) -> Column:
+    """The data columns as one struct; a record without any gets a placeholder field."""
+    named = [v.alias(c) for v, c in zip(values, columns)]
+    return F.struct(*(named or [F.lit(None).cast("string").alias("_")])).alias(RECORD)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def union_records(parts: list[DataFrame]) -> tuple[DataFrame, list[str]]:
+    """Parsed frames as one, and its data columns; those that a frame lacks are null there."""
+    columns = list(dict.fromkeys(c for p in parts for c in p.schema[RECORD].dataType.names))
+    null = F.lit(None).cast("string")
+    aligned = [
+        p.select(*PARSED_KEYS, CORRUPT, _record([field(c) if c in p.schema[RECORD].dataType.names else null for c in columns], columns))
+        for p in parts
+    ]
+    return _union(aligned), columns
+
+
+def csv_columns(manifest: DataFrame, options: CsvOptions, width: int | None = None) -> list[tuple[str, int]]:
+    """Distinct (header name, occurrence) of the files, by earliest position."""
+    layout = csv_layout(manifest, options, width)
+    each = layout.select(F.posexplode(F.arrays_zip("header", source_keys(F.col("header")).alias("key"))).alias("pos", "c"))
+    seen = each.groupBy(F.col("c.header").alias("name"), F.col("c.key.occurrence").alias("n")).agg(F.min("pos").alias("pos"))
+    return [(r["name"], r["n"]) for r in sorted(seen.collect(), key=lambda r: (r["pos"], r["name"], r["n"]))]
+
+
 def scan_csv(
     spark: SparkSession,
     manifest: DataFrame,
     options: CsvOptions = CsvOptions(),
     columns: list[str] | None = None,
     width: int | None = None,
+    names: ColumnNames | None = None,
 ) -> DataFrame:
     """Permissive CSV scan of the manifest's files.
 
     A record whose field count differs from its file's header is malformed. ``columns``
-    selects output columns by header name (missing ones are null); by default every
-    header name seen in any file becomes a column.
+    selects fields by header name (missing ones are null). Without it every column of every
+    file is read, under the stored name that ``names`` gives it.
     """
-    layout = csv_layout(manifest, options, width).select("path", "file_path", "delimiter", "header", "width")
-    # One small pass gives every file's layout: the readers need the paths on the driver anyway.
-    files = layout.select("path", "width", "delimiter", "header").collect()
+    layout = csv_layout(manifest, options, width)
+    if columns is None:
+        names = names or ColumnNames()
+        found = csv_columns(manifest, options, width)
+        names.add(found)
+        by_name = {names.of(*c): (c[0].lower(), c[1]) for c in found}
+        columns = list(by_name)
+        wanted = [F.struct(F.lit(n).alias("name"), F.lit(i).alias("occurrence")) for n, i in by_name.values()]
+        own = source_keys(F.col("header"))
+    else:
+        wanted, own = [F.lit(c) for c in columns], F.col("header")
+    # Where each wanted column stands in a file is settled once per file, not per record.
+    places = F.transform(F.array(*wanted), lambda c: F.array_position(own, c).cast("int") - 1)
     groups: dict[tuple[int, str], list[str]] = {}
-    first_pos: dict[str, int] = {}
-    for f in files:
+    for f in layout.select("path", "width", "delimiter").collect():
         groups.setdefault((int(f["width"]), f["delimiter"]), []).append(f["path"])
-        for i, name in enumerate(f["header"] or []):
-            if name is not None and (name not in first_pos or i < first_pos[name]):
-                first_pos[name] = i
-    if columns is None:
-        columns = [n for n, _ in sorted(first_pos.items(), key=lambda kv: (kv[1], kv[0]))]
     if not groups:
         return _empty_parsed(spark, columns)
     parts = []
@@ -156,55 +199,77 @@ def scan_csv(
             .option("multiLine", str(options.multiline).lower())
         )
         df = reader.csv([escape_glob(p) for p in paths])
-        parts.append(
-            df.select(
-                *_scan_meta(df),
-                F.array(*[F.col(f"_c{i}") for i in range(w)]).alias("_fields"),
-                _whole_record_corrupt([F.col(f"_c{i}") for i in range(w)]),
-            )
-        )
-    raw = parts[0]
-    for p in parts[1:]:
-        raw = raw.unionByName(p)
-    raw = raw.join(layout.select("file_path", "header"), "file_path")
-    out = [F.col(k) for k in PARSED_KEYS] + [F.col(CORRUPT)]
-    for c in columns:
-        pos = F.array_position(F.col("header"), c)
-        out.append(F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int"))).alias(c))
-    return raw.select(*out)
+        fields = [F.col(f"_c{i}") for i in range(w)]
+        parts.append(df.select(*_scan_meta(df), F.array(*fields).alias("_fields"), _whole_record_corrupt(fields)))
+    raw = _union(parts).join(layout.select("file_path", places.alias("_places")), "file_path")
+    values = [F.get("_fields", F.get("_places", F.lit(i))) for i in range(len(columns))]
+    return raw.select(*PARSED_KEYS, CORRUPT, _record(values, columns))
 
 
 def _empty_parsed(spark: SparkSession, columns: list[str]) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("file_path", T.StringType()),
-            T.StructField("block_start", T.LongType()),
-            T.StructField("row_id", T.LongType()),
-            T.StructField(CORRUPT, T.StringType()),
-        ]
-        + [T.StructField(c, T.StringType()) for c in columns]
-    )
-    return spark.createDataFrame([], schema)
+    empty = spark.createDataFrame([], f"file_path string, block_start long, row_id long, {CORRUPT} string")
+    return empty.select("*", _record([F.lit(None).cast("string")] * len(columns), columns))
 
 
-def json_keys(spark: SparkSession, manifest: DataFrame, options: JsonOptions) -> list[str]:
-    """Top-level keys of every record, ordered by their earliest position in a record.
+def json_spellings(spark: SparkSession, manifest: DataFrame, options: JsonOptions) -> list[tuple[str, bool]]:
+    """Top-level keys of all records by earliest position, each with whether some record also
+    holds the key in other letters (``id`` beside ``ID``).
 
     Found with ``json_object_keys`` over the text of the files (a distributed distinct), so
-    no schema inference runs; keys that differ only in letter case are kept once (the
-    smallest spelling), as a case-insensitive reader can hold only one of them.
+    no schema inference runs.
     """
-    from sluice.audit.json_keys import record_keys
-
-    empty = manifest.limit(0)
-    docs, lines = (manifest, empty) if options.multiline else (empty, manifest)
-    keys = record_keys(spark, docs, lines, with_position=True)
-    seen = (
-        keys.groupBy(F.lower("key").alias("folded"))
-        .agg(F.min("key").alias("key"), F.min("pos").alias("pos"))
-        .collect()
+    records = json_texts(spark, manifest, options)
+    if options.multiline:
+        whole = F.ltrim("text").startswith("[")
+        texts = F.when(whole, F.from_json("text", "array<string>")).otherwise(F.array("text"))
+        records = records.select(F.explode(texts).alias("text"))
+    keys = records.select(F.array_distinct(F.json_object_keys("text")).alias("keys"))
+    shared = F.transform(
+        "keys",
+        lambda k: F.struct(k.alias("key"), F.exists("keys", lambda o: (F.lower(o) == F.lower(k)) & (o != k)).alias("shared")),
     )
-    return [r["key"] for r in sorted(seen, key=lambda r: (r["pos"], r["key"])) if r["key"] != CORRUPT]
+    each = keys.select(F.posexplode(shared).alias("pos", "c"))
+    seen = each.groupBy("c.key").agg(F.min("pos").alias("pos"), F.max("c.shared").alias("shared")).collect()
+    return [(r["key"], r["shared"]) for r in sorted(seen, key=lambda r: (r["pos"], r["key"]))]
+
+
+def json_texts(spark: SparkSession, manifest: DataFrame, options: JsonOptions) -> DataFrame:
+    """The text of each record line or, with ``multiline``, of each file; blank ones are left out."""
+    df = spark.read.text(_paths(manifest.select("path").collect()), wholetext=options.multiline)
+    text = F.regexp_replace("value", "^\ufeff", "")
+    return df.select(*_scan_meta(df), text.alias("text")).filter(F.length(F.trim(F.translate("text", "\t\r\n", "   "))) > 0)
+
+
+# A number outside strings, after everything since the last one.
+JSON_NUMBER = r'\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?\d[\d.eE+-]*+)'
+# A marked number inside nested JSON text, or as a whole value.
+MARKED_NUMBER = r'"\\u0001([-+.0-9eE]+)\\u0001"|^\x01([-+.0-9eE]+)\x01$'
+
+
+def parse_json(text: Column, schema: T.DataType) -> Column:
+    """``from_json`` into strings, with numbers turned into marked strings.
+
+    ``from_json`` would write 1.50 as 1.5 and round long numbers. ``number_text`` takes the
+    marks (a control character on both sides) off again.
+    """
+    marked = F.regexp_replace(text, F.lit(JSON_NUMBER), F.lit(r'$1"\\u0001$2\\u0001"'))
+    # Named so that a key called like the usual column for corrupt records is data.
+    return F.from_json(marked, schema, {"columnNameOfCorruptRecord": "\u0001"})
+
+
+def number_text(value: Column) -> Column:
+    return F.regexp_replace(value, F.lit(MARKED_NUMBER), F.lit("$1$2"))
+
+
+def is_one_json_value(text: Column) -> Column:
+    """Whether a text is one complete JSON value with nothing behind it.
+
+    Spark's JSON functions stop after the first value. Inside brackets, text behind the value
+    breaks the array unless it starts by closing the bracket itself, and then it breaks the object.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(F.lit(1))
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit(',"b":0}')))) == 2
+    return in_array & (~text.contains("]") | F.coalesce(in_object, F.lit(False)))
 
 
 def scan_json(
@@ -212,62 +277,80 @@ def scan_json(
     manifest: DataFrame,
     options: JsonOptions = JsonOptions(),
     columns: list[str] | None = None,
+    names: ColumnNames | None = None,
 ) -> DataFrame:
-    """Permissive JSON scan keeping each value's source text.
+    """Permissive JSON scan: strings unescaped, numbers as written, nested values as compact JSON.
 
     With ``multiline`` each file is one document (an array gives a row per element);
-    otherwise each line is one record. A record that does not parse is malformed.
+    otherwise each line is one object. A line or document that is anything else, or that has
+    text behind its value, is malformed as a whole. ``columns`` selects keys; without it every
+    key is read, under the stored name that ``names`` gives it.
     """
-    paths = _paths(manifest.select("path").collect())
+    if manifest.isEmpty():
+        return _empty_parsed(spark, columns or [])
     if columns is None:
-        columns = json_keys(spark, manifest, options) if paths else []
-    if not paths:
-        return _empty_parsed(spark, columns)
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns] + [T.StructField(CORRUPT, T.StringType())])
-    df = (
-        spark.read.schema(schema)
-        .option("multiLine", str(options.multiline).lower())
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .json(paths)
-    )
-    data = [F.col(f"`{c}`") for c in columns]
-    return df.select(*_scan_meta(df), _whole_record_corrupt(data), *[d.alias(c) for d, c in zip(data, columns)])
+        names = names or ColumnNames()
+        found = names.spelling_occurrences(json_spellings(spark, manifest, options))
+        names.add(found)
+        keys = [key for key, _ in found]
+        stored = [names.of(*c) for c in found]
+    else:
+        keys = stored = columns
+    # Keys may differ only in case, so the parsed fields are renamed by position.
+    schema = T.StructType([T.StructField(k, T.StringType()) for k in keys] or [T.StructField("_", T.StringType())])
+    by_place = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(schema))])
+    texts = json_texts(spark, manifest, options).withColumn("_whole", is_one_json_value(F.col("text")))
+    starts = F.ltrim(F.translate("text", "\t\r\n", "   "))
+    if options.multiline:
+        parsed = parse_json(F.col("text"), T.ArrayType(schema)).cast(T.ArrayType(by_place))
+        good = F.col("_whole") & (starts.startswith("[") | starts.startswith("{"))
+        rows = texts.select(*PARSED_KEYS[:2], "text", F.when(good, parsed).alias("_rows")).select(
+            *PARSED_KEYS[:2],
+            F.when(F.col("_rows").isNull(), F.col("text")).alias(CORRUPT),
+            F.explode(F.coalesce("_rows", F.array(F.lit(None).cast(by_place)))).alias("_row"),
+        )
+        rows = rows.select(*PARSED_KEYS[:2], F.monotonically_increasing_id().alias("row_id"), CORRUPT, "_row")
+    else:
+        good = F.col("_whole") & starts.startswith("{")
+        parsed = parse_json(F.col("text"), schema).cast(by_place)
+        rows = texts.select(*PARSED_KEYS, F.when(~good, F.col("text")).alias(CORRUPT), F.when(good, parsed).alias("_row"))
+    columns = list(dict.fromkeys(stored))
+    values = [
+        number_text(F.coalesce(*[F.col("_row").getField(f"_{i}") for i, s in enumerate(stored) if s == c])) for c in columns
+    ]
+    return rows.select(*PARSED_KEYS, CORRUPT, _record(values, columns))
 
 
 def scan_parquet(
     spark: SparkSession,
     manifest: DataFrame,
     columns: list[str] | None = None,
-    rename=None,
+    names: ColumnNames | None = None,
 ) -> DataFrame:
     """Read Parquet files whose schemas differ, one read per footer schema, as strings.
 
     ``manifest`` must carry ``parquet_schema`` (list the folder with ``footers=True``).
-    ``rename`` maps a file's column name to its stored name (for dotted or clashing names).
+    ``columns`` selects columns by name; without it every column is read, under the stored
+    name that ``names`` gives it.
     """
     groups = manifest.groupBy("parquet_schema").agg(F.collect_list("path").alias("paths")).collect()
-    parts = []
-    all_cols: list[str] = []
-    for g in groups:
-        df = spark.read.parquet(*[escape_glob(p) for p in g["paths"]])
-        renamed = stringify_columns(df, rename=rename)
-        all_cols.extend(n for n, _ in renamed if n not in all_cols)
-        parts.append(
-            df.select(*_scan_meta(df), F.lit(None).cast("string").alias(CORRUPT), *[c.alias(n) for n, c in renamed])
-        )
+    frames = [spark.read.parquet(*[escape_glob(p) for p in g["paths"]]) for g in groups]
     if columns is None:
-        columns = all_cols
-    if not parts:
+        names = names or ColumnNames()
+        found = list(dict.fromkeys((c, 1) for df in frames for c in df.columns))
+        names.add(found)
+        columns = list(dict.fromkeys(names.of(*c) for c in found))
+        stored = names.of
+    else:
+        stored = str
+    if not frames:
         return _empty_parsed(spark, columns)
-    aligned = []
-    for p in parts:
-        cols = [F.col(f"`{c}`") if c in p.columns else F.lit(None).cast("string").alias(c) for c in columns]
-        aligned.append(p.select(*PARSED_KEYS, CORRUPT, *cols))
-    res = aligned[0]
-    for p in aligned[1:]:
-        res = res.unionByName(p)
-    return res
+    parts = []
+    for df in frames:
+        texts = dict(stringify_columns(df, rename=stored))
+        values = [texts.get(c, F.lit(None).cast("string")) for c in columns]
+        parts.append(df.select(*_scan_meta(df), F.lit(None).cast("string").alias(CORRUPT), _record(values, columns)))
+    return _union(parts)
 
 
 def number_records(parsed: DataFrame, name: str = "seq") -> DataFrame:
@@ -312,7 +395,7 @@ def numbered_records(parsed: DataFrame, manifest: DataFrame, columns: list[str],
     """Well-formed records with the file's ``rel_path`` and their 0-based number in the file."""
     rows = number_records(good(parsed), seq)
     return rows.join(manifest.select("file_path", "rel_path"), "file_path").select(
-        "rel_path", seq, *[F.col(f"`{c}`") for c in columns]
+        "rel_path", seq, *[field(c).alias(c) for c in columns]
     )
 
 

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from sluice import session as S
 from sluice.functions import files as FF
+from sluice.operators import columns as COL
 from sluice.operators import incremental as INC
 from sluice.operators import journal as JR
 from sluice.operators import ledger as LG
 from sluice.operators import lineage as LN
 from sluice.operators import scan as SC
-from sluice.functions.stringify import safe_name
 from sluice.sources.landing import (
     LandingFolder,
     append_manifest_cache,
@@ -36,6 +36,7 @@ QUARANTINE_FOLDER = "bronze_corrupt"
 LEDGER_FOLDER = "watermark"
 MANIFEST_FOLDER = "manifest_cache"
 JOURNAL_FOLDER = "write_journal"
+COLUMNS_FOLDER = "column_names"
 
 
 @dataclass(frozen=True)
@@ -125,20 +126,6 @@ def default_ledger_location(table_location: str) -> str:
     return f"{parent_of(table_location)}/{LEDGER_FOLDER}/"
 
 
-def unique_names(names: list[str]) -> list[str]:
-    """Names made unique case-insensitively by numbering later repeats."""
-    seen: set[str] = set()
-    out = []
-    for n in names:
-        cand, i = n, 1
-        while cand.lower() in seen:
-            i += 1
-            cand = f"{n}_{i}"
-        seen.add(cand.lower())
-        out.append(cand)
-    return out
-
-
 def read_table(spark: SparkSession, location: str) -> DataFrame | None:
     """A Parquet table with all columns merged, or None while it holds no data."""
     if not S.has_data_files(spark, location):
@@ -153,7 +140,11 @@ class FileChangedError(RuntimeError):
 
 
 class IngestRun:
-    """One run of one job, step by step."""
+    """One run of one job, step by step.
+
+    Every run hashes every listed file. ``hash_cache`` reuses the hash of a path whose size and
+    modification time are unchanged; use it only for folders whose files are never rewritten.
+    """
 
     def __init__(
         self,
@@ -163,7 +154,7 @@ class IngestRun:
         stores: StoreMap = StoreMap(),
         run: LN.Run | None = None,
         max_files: int | None = None,
-        hash_cache: bool = True,
+        hash_cache: bool = False,
     ):
         problems = job.problems()
         if problems:
@@ -181,6 +172,7 @@ class IngestRun:
         self.quarantine_location = stores.resolve(job.quarantine_location)
         self.manifest_cache_location = stores.resolve(f"{job.table_parent}/{MANIFEST_FOLDER}/{job.table_name}/")
         self.journal_location = stores.resolve(f"{job.table_parent}/{JOURNAL_FOLDER}/{job.table_name}/")
+        self.columns_location = stores.resolve(f"{job.table_parent}/{COLUMNS_FOLDER}/{job.table_name}/")
         self.run = run or LN.Run(job.job_id)
         self.max_files = max_files
         self.decisions: DataFrame | None = None
@@ -202,10 +194,11 @@ class IngestRun:
         folder = LandingFolder(job.source_uri, self.stores.resolve(job.source_uri))
         if self.hash_cache:
             manifest, self.fresh_manifest = list_files_cached(
-                spark, folder, self.manifest_cache_location, pattern=job.source_pattern
+                spark, folder, self.manifest_cache_location, job.source_pattern, charset=job.csv.charset
             )
         else:
-            manifest = list_files(spark, folder, pattern=job.source_pattern, footers=True)
+            listed = list_files(spark, folder, job.source_pattern, footers=True, charset=job.csv.charset)
+            manifest = S.materialize(listed, "manifest")
         fmt, reason = FF.resolved_format(F.lit(job.source_format).cast("string"), F.col("file_name"), F.col("magic"))
         manifest = manifest.withColumn("format", fmt).withColumn("format_reason", reason)
         ledger = LG.read_ledger(spark, self.ledger_location)
@@ -281,27 +274,20 @@ class IngestRun:
         spark, job = self.spark, self.job
         pending = self.pending()
         by_format = {r["format"] for r in pending.select("format").distinct().collect()} if self.pending_files else set()
-        frames = []
-        if "csv" in by_format:
-            frames.append(SC.scan_csv(spark, pending.filter(F.col("format") == "csv"), job.csv))
-        if "json" in by_format:
-            frames.append(SC.scan_json(spark, pending.filter(F.col("format") == "json"), job.json))
-        if "parquet" in by_format:
-            frames.append(SC.scan_parquet(spark, pending.filter(F.col("format") == "parquet")))
-        if not frames:
+        if not by_format:
             self.parsed = SC._empty_parsed(spark, [])
             self.data_columns = []
             self.good_rows = self.bad_rows = 0
             return self.parsed
-        parsed = frames[0]
-        for f in frames[1:]:
-            parsed = parsed.unionByName(f, allowMissingColumns=True)
-        raw_names = [c for c in parsed.columns if c not in SC.PARSED_KEYS and c != SC.CORRUPT]
-        stored = unique_names([safe_name(c) for c in raw_names])
-        parsed = parsed.select(
-            *SC.PARSED_KEYS, SC.CORRUPT, *[F.col(f"`{c}`").alias(n) for c, n in zip(raw_names, stored)]
-        )
-        self.data_columns = stored
+        self.names = COL.read_names(spark, self.columns_location)
+        frames = []
+        if "csv" in by_format:
+            frames.append(SC.scan_csv(spark, pending.filter(F.col("format") == "csv"), job.csv, names=self.names))
+        if "json" in by_format:
+            frames.append(SC.scan_json(spark, pending.filter(F.col("format") == "json"), job.json, names=self.names))
+        if "parquet" in by_format:
+            frames.append(SC.scan_parquet(spark, pending.filter(F.col("format") == "parquet"), names=self.names))
+        parsed, self.data_columns = SC.union_records(frames)
         self.parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
         totals = self.parsed.agg(
             F.count_if(F.col(SC.CORRUPT).isNull()).alias("good"), F.count_if(F.col(SC.CORRUPT).isNotNull()).alias("bad")
@@ -319,6 +305,7 @@ class IngestRun:
         if self.intents_written or not self.pending_files:
             return
         JR.append_intents(self.pending().select("content_hash"), self.journal_location, self.run.run_id, self.run.date)
+        COL.record_names(self.spark, self.names, self.columns_location)
         self.intents_written = True
 
     def write_table(self) -> None:
@@ -326,7 +313,7 @@ class IngestRun:
             return
         self.write_intents()
         good = SC.number_records(SC.good(self.parsed))
-        rows = LN.attach_lineage(self._with_files(good), self.data_columns, self.run)
+        rows = LN.attach_lineage(self._with_files(good), [SC.field(c).alias(c) for c in self.data_columns], self.run)
         rows.write.mode("append").partitionBy("_ingestion_date").parquet(self.table_location)
 
     # -- step 5: write the quarantine -----------------------------------------------------
@@ -335,7 +322,7 @@ class IngestRun:
         if not self.bad_rows:
             return
         self.write_intents()
-        rows = LN.attach_quarantine_lineage(bad, self.data_columns, self.run)
+        rows = LN.attach_quarantine_lineage(bad, [SC.field(c).alias(c) for c in self.data_columns], self.run)
         rows.write.mode("append").partitionBy("_run_id").parquet(self.quarantine_location)
 
     # -- step 6: commit ----------------------------------------------------------------------

@@ -73,6 +73,7 @@ def list_files(
     recursive: bool = True,
     with_content: bool = False,
     footers: bool = False,
+    charset: str = "UTF-8",
 ) -> DataFrame:
     """One row per visible, non-empty file below a landing folder whose base name matches ``pattern``.
 
@@ -84,7 +85,7 @@ def list_files(
         raise FileNotFoundError(f"landing folder does not exist: {folder.uri}")
     root = qualified(spark, location).rstrip("/") + "/"
     raw = _reader(spark, pattern, recursive).load(location)
-    return raw.filter(F.col("length") > 0).select(*_manifest_columns(raw, folder, root, with_content, footers))
+    return raw.filter(F.col("length") > 0).select(*_manifest_columns(raw, folder, root, with_content, footers, charset))
 
 
 def _reader(spark: SparkSession, pattern: str, recursive: bool):
@@ -94,7 +95,7 @@ def _reader(spark: SparkSession, pattern: str, recursive: bool):
     return reader
 
 
-def _manifest_columns(raw: DataFrame, folder: LandingFolder, root: str, with_content: bool, footers: bool) -> list:
+def _manifest_columns(raw: DataFrame, folder: LandingFolder, root: str, with_content: bool, footers: bool, charset: str = "UTF-8") -> list:
     cols = [
         F.lit(folder.uri).alias("landing_uri"),
         F.expr(f"substring(path, {len(root) + 1})").alias("rel_path"),
@@ -104,7 +105,7 @@ def _manifest_columns(raw: DataFrame, folder: LandingFolder, root: str, with_con
         F.col("modificationTime").alias("modification_time"),
         FF.sha256_hex(F.col("content")).alias("content_hash"),
         FF.magic_hex(F.col("content")).alias("magic"),
-        FF.first_line(F.col("content")).alias("first_line"),
+        FF.first_line(F.col("content"), charset).alias("first_line"),
         F.col("path"),
         FF.file_meta(raw, "file_path").alias("file_path"),
     ]
@@ -142,6 +143,7 @@ def list_files_cached(
     cache_location: str,
     pattern: str = "*",
     recursive: bool = True,
+    charset: str = "UTF-8",
 ) -> tuple[DataFrame, DataFrame]:
     """The manifest (with footers), reading and hashing only files not seen before.
 
@@ -167,7 +169,7 @@ def list_files_cached(
     fresh = None
     if new_paths:
         raw = spark.read.format("binaryFile").load(new_paths)
-        fresh = S.materialize(raw.select(*_manifest_columns(raw, folder, root, False, True)), "manifest")
+        fresh = S.materialize(raw.select(*_manifest_columns(raw, folder, root, False, True, charset)), "manifest")
         frames.append(fresh)
     if cache is not None:
         meta = known_keys.join(cache, CACHE_KEY).withColumn("_rel", F.expr(f"substring(path, {len(root) + 1})"))

@@ -46,8 +46,9 @@ def test_conflicting_types_are_read_as_text(spark, tmp_root):
     }
     assert types[("a.parquet", "amount")] == "DECIMAL(12,2)" and types[("b.pq", "amount")] == "DOUBLE"
     parsed = SC.scan_parquet(spark, m)
-    assert "src_run_id" in parsed.columns and "a_b" in parsed.columns
-    rows = {r["claim_id"]: r for r in SC.numbered_records(parsed, m, [c for c in parsed.columns if c not in SC.PARSED_KEYS + [SC.CORRUPT]]).collect()}
+    columns = parsed.schema[SC.RECORD].dataType.names
+    assert "src_run_id" in columns and "a_b" in columns
+    rows = {r["claim_id"]: r for r in SC.numbered_records(parsed, m, columns).collect()}
     assert rows["1"]["amount"] == "10.50" and float(rows["3"]["amount"]) == 10000000.0
     assert json.loads(rows["1"]["claimant"]) == {"name": "A"}
     assert json.loads(rows["1"]["codes"]) == ["x", "y"] and json.loads(rows["1"]["attrs"]) == {"k": None}
@@ -60,6 +61,6 @@ def test_data_column_named_like_file_metadata(spark, tmp_root):
     os.makedirs(tmp_root, exist_ok=True)
     pq.write_table(pa.table({"id": [1, 2], "_metadata": ["x", "y"]}), os.path.join(tmp_root, "m.parquet"))
     m = list_files(spark, LandingFolder(tmp_root), footers=True)
-    parsed = SC.scan_parquet(spark, m, rename=lambda n: n)
+    parsed = SC.scan_parquet(spark, m)
     rows = sorted((r["seq"], r["id"], r["_metadata"]) for r in SC.numbered_records(parsed, m, ["id", "_metadata"]).collect())
     assert rows == [(0, "1", "x"), (1, "2", "y")]
