@@ -11,12 +11,18 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice import session as S
 
 HASH = "_source_file_hash"
+# Hidden folder of a table with the rows that running purges keep.
+PURGES = "_purges"
 
 
 def decide(manifest: DataFrame, loaded: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -86,11 +92,10 @@ def purge_rows(
 ) -> int:
     """Remove every row whose ``_source_file_hash`` is in ``hashes`` from a partitioned table.
 
-    Only partitions that hold such rows are rewritten: their surviving rows are first
-    written to a staging folder below the checkpoint folder, then the partitions are
-    replaced from it with a dynamic partition overwrite, so every other partition is never
-    touched and the table stays readable throughout. A partition with no survivors is
-    replaced by an empty one. Returns the number of rows removed.
+    Only partitions that hold such rows are rewritten, from a copy of their surviving rows that
+    is first written to a hidden folder of the table. If a run stops in between, that copy stays
+    and ``finish_purges`` completes the work. A partition with no survivors is replaced by an
+    empty one. Returns the number of rows removed.
     """
     if table is None:
         if not S.has_data_files(spark, location):
@@ -105,22 +110,41 @@ def purge_rows(
     parts = [r[partition_col] for r in per_part]
     affected = table.filter(F.col(partition_col).isin(parts))
     survivors = affected.join(keys, HASH, "left_anti")
-    staging = S.work_dir(spark, "purge")
-    survivors.write.partitionBy(partition_col).parquet(staging)
-    staged = spark.read.schema(survivors.schema).parquet(staging)
-    kept = {r[0] for r in staged.select(partition_col).distinct().collect()}
+    staging = f"{location.rstrip('/')}/{PURGES}/{uuid.uuid4().hex}"
+    survivors.write.partitionBy(partition_col).parquet(f"{staging}/rows")
+    plan = {"column": partition_col, "partitions": [str(p) for p in parts], "schema": survivors.schema.jsonValue()}
+    S.write_marker(spark, f"{staging}/plan", json.dumps(plan))
+    S.write_marker(spark, f"{staging}/ready")
+    replace_partitions(spark, location, staging, plan)
+    S.delete_own(spark, staging)
+    return deleted
+
+
+def replace_partitions(spark: SparkSession, location: str, staging: str, plan: dict) -> None:
+    """Put the staged rows in place of the planned partitions; doing it again changes nothing."""
+    column, schema = plan["column"], T.StructType.fromJson(plan["schema"])
+    staged = spark.read.schema(schema).parquet(f"{staging}/rows")
+    kept = {str(r[0]) for r in staged.select(column).distinct().collect()}
     if kept:
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
+            .partitionBy(column)
             .parquet(location)
         )
-    empty = [p for p in parts if p not in kept]
-    if empty:
-        data_cols = [c for c in table.columns if c != partition_col]
-        blank = table.select(*[F.col(f"`{c}`") for c in data_cols]).limit(0)
-        for p in empty:
-            blank.write.mode("overwrite").parquet(f"{location.rstrip('/')}/{partition_col}={p}")
-    S.delete_own(spark, staging)
-    return deleted
+    blank = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != column]))
+    for p in plan["partitions"]:
+        if p not in kept:
+            blank.write.mode("overwrite").parquet(f"{location.rstrip('/')}/{column}={p}")
+
+
+def finish_purges(spark: SparkSession, location: str) -> int:
+    """Complete purges that an earlier run began and did not end; call it before any write."""
+    finished = 0
+    for staging in S.list_dirs(spark, f"{location.rstrip('/')}/{PURGES}"):
+        if S.path_exists(spark, f"{staging}/ready") and not S.path_exists(spark, f"{staging}/done"):
+            plan = json.loads(spark.read.text(f"{staging}/plan", wholetext=True).first()[0])
+            replace_partitions(spark, location, staging, plan)
+            S.write_marker(spark, f"{staging}/done")
+            finished += 1
+    return finished

@@ -235,6 +235,8 @@ class IngestRun:
         pending contents are read, so the cost follows the stopped runs, not the table.
         """
         spark = self.spark
+        for location in (self.table_location, self.quarantine_location):
+            INC.finish_purges(spark, location)
         nothing = "content_hash string, table_rows bigint, quarantine_rows bigint, run_ids array<string>"
         if not self.pending_files:
             self.recovered = spark.createDataFrame([], nothing)
