@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice import session as S
+from sluice.functions.running import running_sums
 from sluice.operators.ledger import LOADED
 
 HASH = "_source_file_hash"
@@ -477,3 +478,32 @@ def table_readback(table: DataFrame, ledger: DataFrame, table_name: str = DEFAUL
     return committed_rows(table, ledger, table_name).groupBy("_source_file_name", HASH).agg(
         F.count(F.lit(1)).alias("rows"), F.min(DATE).alias("first_date"), F.max(DATE).alias("last_date")
     )
+
+
+# --- malformed records over time ----------------------------------------------------------
+
+CORRUPT_ROWS_TREND_SQL = """
+WITH r AS (SELECT _run_id, min(_ingestion_timestamp) AS written_at, sum(good) AS clean_rows, sum(1 - good) AS corrupt_rows
+           FROM (SELECT _run_id, _ingestion_timestamp, 1 AS good FROM bronze_insurance
+                 UNION ALL SELECT _run_id, _ingestion_timestamp, 0 FROM quarantine_insurance) GROUP BY 1)
+SELECT _run_id, written_at, clean_rows::BIGINT AS clean_rows, corrupt_rows::BIGINT AS corrupt_rows,
+       corrupt_rows / (clean_rows + corrupt_rows) AS corrupt_share,
+       sum(corrupt_rows) OVER w / sum(clean_rows + corrupt_rows) OVER w AS share_to_date
+FROM r WINDOW w AS (ORDER BY written_at, _run_id)
+"""
+
+
+def corrupt_rows_trend(bronze: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Per load run its good and malformed records, and the malformed share of it and of all runs so far."""
+    def per_run(rows: DataFrame, clean: Column, corrupt: Column) -> DataFrame:
+        return rows.groupBy(RUN).agg(F.min(TS).alias("written_at"), clean.alias("clean_rows"), corrupt.alias("corrupt_rows"))
+
+    n, none = F.count(F.lit(1)), F.max(F.lit(0)).cast("bigint")
+    runs = per_run(bronze, n, none).unionByName(per_run(quarantine, none, n)).groupBy(RUN).agg(
+        F.min("written_at").alias("written_at"), F.sum("clean_rows").alias("clean_rows"), F.sum("corrupt_rows").alias("corrupt_rows")
+    )
+    sums = running_sums(runs, "written_at", RUN, {"_clean": "clean_rows", "_corrupt": "corrupt_rows"})
+    share = lambda clean, corrupt: F.col(corrupt) / (F.col(clean) + F.col(corrupt))
+    return sums.select(
+        *runs.columns, share("clean_rows", "corrupt_rows").alias("corrupt_share"), share("_clean", "_corrupt").alias("share_to_date")
+    )

@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluice import session as S
 from sluice.audit import bronze as B
 from sluice.audit import landing as L
 from sluice.operators import ledger as LG
+from sluice.operators import orders as O
 from sluice.plans import config as C
+from sluice.plans import typed as T
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -121,3 +124,19 @@ def file_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_latency(spark: SparkSession, folder: str) -> DataFrame:
     return L.load_latency(table(spark, folder, "landed_files"), ledger_scan(spark, folder))
+
+
+def corrupt_rows_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return B.corrupt_rows_trend(table(spark, folder, "bronze_insurance"), table(spark, folder, "quarantine_insurance"))
+
+
+def typed_insurance(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed table built anew from all committed rows, below the shared checkpoint folder."""
+    location = S.work_dir(spark, "typed-insurance")
+    T.refresh(spark, table(spark, folder, "bronze_insurance"), ledger_scan(spark, folder), location)
+    return T.read_rows(spark, location)
+
+
+def order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    documents = O.order_documents(table(spark, folder, "landed_files"), "/orders/")
+    return O.order_lines(documents)

@@ -10,6 +10,7 @@ from sluice.audit import landing as L
 from sluice.operators import ledger as LG
 from sluice.plans import config as C
 from sluice.plans import reports as R
+from sluice.plans import typed as T
 
 CASES = {
     "record_seq_gaps": B.RECORD_SEQ_GAPS_SQL,
@@ -33,6 +34,8 @@ CASES = {
     "ledger_scan": R.LEDGER_SCAN_SQL,
     "ledger_health": LG.LEDGER_HEALTH_SQL,
     "load_latency": L.LOAD_LATENCY_SQL,
+    "corrupt_rows_trend": B.CORRUPT_ROWS_TREND_SQL,
+    "typed_insurance": T.TYPED_INSURANCE_SQL,
 }
 TABLES = ["landed_files", "file_ledger", "bronze_insurance", "quarantine_insurance", "job_configs"]
 
