@@ -8,11 +8,16 @@ written; that append is the run's commit point.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice import session as S
+from sluice.functions.running import running_sums
+from sluice.sources.landing import escape_glob
 
 LOADED = "bronze_loaded"
 
@@ -30,14 +35,85 @@ LEDGER_SCHEMA = T.StructType(
 LEDGER_COLUMNS = ["content_hash", "file_name", "status", "ingestion_timestamp", "table_name"]
 
 
+# Hidden folder of a ledger with its rewritten states.
+SNAPSHOTS = "_snapshots"
+ENTRIES_PER_FILE = 1_000_000
+
+
 def read_ledger(spark: SparkSession, location: str) -> DataFrame:
     """The ledger at ``location``, or an empty one when the folder is absent or holds no data.
 
     Any other read error propagates: an unreadable ledger is never taken as empty.
     """
-    if not S.has_data_files(spark, location):
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(location)
+    return _entries(spark, *_state(spark, location)).select(*LEDGER_SCHEMA.names)
+
+
+def _state(spark: SparkSession, location: str) -> tuple[str | None, list[str]]:
+    """The latest finished snapshot, and the files committed since."""
+    files = list(S.data_files(spark, location))
+    finished = [d for d in S.list_dirs(spark, f"{location.rstrip('/')}/{SNAPSHOTS}") if S.path_exists(spark, f"{d}/ready")]
+    if not finished:
+        return None, files
+    latest = max(finished, key=lambda d: d.rsplit("/", 1)[-1])
+    replaced = {r["file"] for r in spark.read.schema("file string").parquet(f"{latest}/replaced").collect()}
+    return latest, [f for f in files if f.rsplit("/", 1)[-1] not in replaced]
+
+
+def _entries(spark: SparkSession, snapshot: str | None, files: list[str]) -> DataFrame:
+    """Entries of a snapshot with their ``commit_no``, and those of later files without one."""
+    numbered = T.StructType([*LEDGER_SCHEMA.fields, T.StructField("commit_no", T.LongType())])
+    folders = [f"{snapshot}/entries"] if snapshot else []
+    paths = folders + [escape_glob(f) for f in files]
+    return spark.read.schema(numbered).parquet(*paths) if paths else spark.createDataFrame([], numbered)
+
+
+def number_commits(entries: DataFrame) -> DataFrame:
+    """Give entries without a ``commit_no`` the next numbers, by time (null first).
+
+    Entries with the same time are one commit.
+    """
+    known, new = entries.filter("commit_no IS NOT NULL"), entries.filter("commit_no IS NULL").drop("commit_no")
+    last = known.agg(F.coalesce(F.max("commit_no"), F.lit(0))).first()[0]
+    times = new.select(F.col("ingestion_timestamp").alias("time")).distinct().withColumn("one", F.lit(1))
+    order = running_sums(times, "time", "time", {"no": "one"}).select("time", (F.col("no") + last).cast("bigint").alias("commit_no"))
+    placed = new.join(order, new["ingestion_timestamp"].eqNullSafe(order["time"])).drop("time")
+    return known.unionByName(placed)
+
+
+def rewrite_ledger(spark: SparkSession, location: str, change: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Replace the ledger's many small files by a few, with ``change`` applied to its entries.
+
+    Every entry keeps its place in the order of commits as ``commit_no``. The new files go to a
+    snapshot folder with the names of the files that they replace. An empty file ``ready``, written
+    last, makes readers switch, so a stop leaves either the old or the new ledger, and commits
+    made in the meantime stay. Replaced files are no longer read but stay in place, for the
+    storage's own retention rules to remove.
+    """
+    snapshot, files = _state(spark, location)
+    entries = number_commits(_entries(spark, snapshot, files))
+    entries = S.materialize(change(entries) if change else entries, "ledger")
+    number = int(snapshot.rsplit("/", 1)[-1].split("-")[0]) + 1 if snapshot else 1
+    target = f"{location.rstrip('/')}/{SNAPSHOTS}/{number:08d}-{uuid.uuid4().hex[:12]}"
+    entries.repartition(entries.count() // ENTRIES_PER_FILE + 1).write.parquet(f"{target}/entries")
+    replaced = spark.createDataFrame([(f.rsplit("/", 1)[-1],) for f in files], "file string")
+    if snapshot:
+        replaced = replaced.unionByName(spark.read.schema("file string").parquet(f"{snapshot}/replaced"))
+    replaced.coalesce(1).write.parquet(f"{target}/replaced")
+    S.write_marker(spark, f"{target}/ready")
+
+
+def read_commits(spark: SparkSession, location: str) -> DataFrame:
+    """Every entry with its place in the order of commits, from 1."""
+    return number_commits(_entries(spark, *_state(spark, location))).select("commit_no", *LEDGER_COLUMNS)
+
+
+def name_tables(entries: DataFrame, owners: DataFrame) -> DataFrame:
+    """Replace each entry without a table name by one per table that its content belongs to.
+
+    ``owners`` has distinct ``content_hash`` and ``table_name``. Entries of unknown contents stay.
+    """
+    named, open_ = entries.filter("table_name IS NOT NULL"), entries.filter("table_name IS NULL").drop("table_name")
+    return named.unionByName(open_.join(owners, "content_hash", "left"))
 
 
 def loaded_hashes(ledger: DataFrame, table_name: str | None, include_untracked: bool = True) -> DataFrame:
@@ -58,7 +134,7 @@ def ledger_entries(files: DataFrame, table_name: str, run_id: str, run_time) ->
         F.col("file_name"),
         F.lit(LOADED).alias("status"),
         F.lit(run_time).cast("timestamp").alias("ingestion_timestamp"),
-        F.lit(table_name).alias("table_name"),
+        F.lit(table_name).cast("string").alias("table_name"),
         F.lit(run_id).alias("run_id"),
     )
 
@@ -91,3 +167,10 @@ SELECT content_hash, table_name, count(*) AS entries,
        min(ingestion_timestamp) FILTER (WHERE status = 'bronze_loaded') AS first_loaded
 FROM file_ledger GROUP BY content_hash, table_name
 """
+
+
+LEDGER_COMMITS_SQL = """
+SELECT dense_rank() OVER (ORDER BY ingestion_timestamp NULLS FIRST) AS commit_no,
+       content_hash, file_name, status, ingestion_timestamp, table_name
+FROM file_ledger
+"""

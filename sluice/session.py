@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -91,21 +92,24 @@ def hidden_name(name: str) -> bool:
     return name.startswith(".") or (name.startswith("_") and "=" not in name)
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when a folder holds at least one visible file at any depth."""
+def data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """Full paths of the visible files below a folder at any depth; none if it is absent."""
     fs = hadoop_fs(spark, path)
     p = hadoop_path(spark, path)
     if not fs.exists(p):
-        return False
+        return
     root = str(fs.makeQualified(p).toUri().getPath()).rstrip("/")
     it = fs.listFiles(p, True)
     while it.hasNext():
-        status = it.next()
-        rel = str(status.getPath().toUri().getPath())[len(root):]
-        if any(hidden_name(part) for part in rel.split("/") if part):
-            continue
-        return True
-    return False
+        found = it.next().getPath()
+        rel = str(found.toUri().getPath())[len(root):]
+        if not any(hidden_name(part) for part in rel.split("/") if part):
+            yield str(found.toString())
+
+
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """True when a folder holds at least one visible file at any depth."""
+    return next(data_files(spark, path), None) is not None
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
