@@ -14,6 +14,7 @@ from sluice.audit import bronze as B
 from sluice.audit import landing as L
 from sluice.operators import ledger as LG
 from sluice.operators import orders as O
+from sluice.operators import repair as RP
 from sluice.plans import config as C
 from sluice.plans import typed as T
 
@@ -140,3 +141,10 @@ def typed_insurance(spark: SparkSession, folder: str) -> DataFrame:
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
     documents = O.order_documents(table(spark, folder, "landed_files"), "/orders/")
     return O.order_lines(documents)
+
+
+def repair_bronze_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The repaired table, written below the shared checkpoint folder and read back."""
+    location = S.work_dir(spark, "repaired-table")
+    RP.write_repaired(table(spark, folder, "bronze_insurance"), location)
+    return spark.read.parquet(location).select(RP.ROW, B.HASH, B.RUN, B.DATE, B.SEQ, *B.INSURANCE_COLUMNS)

@@ -8,6 +8,7 @@ import pytest
 from sluice.audit import bronze as B
 from sluice.audit import landing as L
 from sluice.operators import ledger as LG
+from sluice.operators import repair as RP
 from sluice.plans import config as C
 from sluice.plans import reports as R
 from sluice.plans import typed as T
@@ -36,6 +37,7 @@ CASES = {
     "load_latency": L.LOAD_LATENCY_SQL,
     "corrupt_rows_trend": B.CORRUPT_ROWS_TREND_SQL,
     "typed_insurance": T.TYPED_INSURANCE_SQL,
+    "repair_bronze_table": RP.REPAIRED_TABLE_SQL,
 }
 TABLES = ["landed_files", "file_ledger", "bronze_insurance", "quarantine_insurance", "job_configs"]
 
