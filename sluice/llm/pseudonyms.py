@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.llm.minhash import bind
+
 ROUNDS = 8
 
 MAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
@@ -20,8 +22,11 @@ IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![./-]?\d)"
 NATIONAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?!-?\d)"
 PHONE = r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
-CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![ -]?\d)"
-ANY = f"{MAIL}|(?=[\\d+])(?:{IP}|{DATE}|{NATIONAL}|{PHONE}|{CARD})"
+CARD = r"\d(?:[ -]?\d){12,18}"
+#: Cards in the usual layouts can stand beside other numbers; in any other grouping they stand alone.
+CARD_LAYOUT = r"(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4} \d{6} \d{4,5}|\d{4}-\d{6}-\d{4,5})(?!\d)"
+CARD_ALONE = rf"(?<![\d-]){CARD}(?![ -]?\d)"
+ANY = f"{MAIL}|(?=[\\d+])(?:{IP}|{DATE}|{NATIONAL}|{PHONE}"
 
 # Two factors of the number of days from 1900-01-01 to 2099-12-31.
 DAYS = (17, 4297)
@@ -130,6 +135,18 @@ def _valid_card(m: Column, digits: Column) -> Column:
     return luhn_sum(digits) % 10 == 0
 
 
+def _cards(text: Column) -> Column:
+    """The distinct valid card numbers of a text, as written there.
+
+    Layouts are tried at the start of every number, also inside another match, because only the
+    Luhn sum tells which of several neighbouring numbers make up the card.
+    """
+    valid = lambda pattern: F.filter(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)), lambda c: _valid_card(c, F.regexp_replace(c, r"\D", "")))
+    both = F.struct(valid(rf"(?<!\d)(?=({CARD_LAYOUT}))").alias("usual"), valid(f"({CARD_ALONE})").alias("alone"))
+    whole = lambda b: F.filter(b["alone"], lambda c: ~F.exists(b["usual"], lambda u: c.contains(u)))
+    return F.array_distinct(bind(both, lambda b: F.concat(b["usual"], whole(b))))
+
+
 def _always(m: Column, digits: Column) -> Column:
     return F.lit(True)
 
@@ -164,12 +181,15 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", found_col: s
             out = F.when(hit, pseudonym(key, m, digits)) if out is None else out.when(hit, pseudonym(key, m, digits))
         return out
 
-    found = F.when(text.rlike("[@0-9]"), F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1)))
+    cards = F.when(text.rlike(r"\d(?:[ -]?\d){12}"), _cards(text))
+    pattern = F.when(F.size(cards) > 0, F.concat(F.lit(rf"{ANY}|(?<!\d)(?:"), F.array_join(cards, "|"), F.lit(r")(?!\d))"))).otherwise(f"{ANY})")
+    found = F.when(text.rlike("[@0-9]"), F.regexp_extract_all(text, F.concat(F.lit("("), F.col("__personal.pattern"), F.lit(")")), F.lit(1)))
     old, new = F.col("__personal.old"), F.col("__personal.new")
-    filled = F.transform(F.split(text, ANY), lambda part, i: F.concat(part, F.coalesce(F.get(new, i), F.get(old, i), F.lit(""))))
+    filled = F.transform(F.split(text, F.col("__personal.pattern")), lambda part, i: F.concat(part, F.coalesce(F.get(new, i), F.get(old, i), F.lit(""))))
     hits = F.size(F.filter(new, lambda x: x.isNotNull()))
     return (
-        docs.withColumn("__personal", F.struct(found.alias("old")))
+        docs.withColumn("__personal", F.struct(pattern.alias("pattern")))
+        .withColumn("__personal", F.col("__personal").withField("old", found))
         .withColumn("__personal", F.col("__personal").withField("new", F.transform(old, replaced)))
         .withColumns({text_col: F.when(hits > 0, F.array_join(filled, "")).otherwise(text), found_col: F.greatest(hits, F.lit(0)).cast("long")})
         .drop("__personal")

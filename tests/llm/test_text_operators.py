@@ -196,6 +196,19 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert (got[3].text, got[3].pseudonyms, got[4].text) == (None, 0, rows[3][1])
 
 
+def test_cards_beside_other_numbers(spark):
+    # Made-up texts around well-known test numbers of cards.
+    card, amex = "4111 1111 1111 1111", "3782 822463 10005"
+    texts = [card, f"{card} 12/27", f"7 {card}", "7 4111111111111111", "4111111111111111 5555555555554444", f"1234 {card}", f"{card}-9", f"{card} 10.20.30.40", f"1234 5678 9012 {amex}", "41 1111 1111 111111"]
+    got = {r.doc_id: r for r in pseudonyms.pseudonymize(table(spark, [*enumerate(texts)]), "k").collect()}
+    new, plain = got[0].text, got[0].text.replace(" ", "")
+    assert [got[i].text for i in (1, 2, 3, 5, 6)] == [f"{new} 12/27", f"7 {new}", f"7 {plain}", f"1234 {new}", f"{new}-9"]
+    assert [got[i].pseudonyms for i in range(len(texts))] == [1, 1, 1, 1, 2, 1, 1, 2, 1, 1]
+    assert got[4].text.startswith(f"{plain} ") and "5555555555554444" not in got[4].text
+    assert got[7].text.startswith(f"{new} ") and got[8].text.startswith("1234 5678 9012 ") and amex not in got[8].text
+    assert got[9].text.replace(" ", "") == plain
+
+
 def test_digit_permutation_is_one_to_one(spark):
     df = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     assert df.select(pseudonyms.permute_digits("k", "t", F.col("d")).alias("p")).distinct().count() == 1000
