@@ -21,12 +21,22 @@ MAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)
 IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![./-]?\d)"
 NATIONAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?!-?\d)"
-PHONE = r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
 CARD = r"\d(?:[ -]?\d){12,18}"
 #: Cards in the usual layouts can stand beside other numbers; in any other grouping they stand alone.
 CARD_LAYOUT = r"(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4} \d{6} \d{4,5}|\d{4}-\d{6}-\d{4,5})(?!\d)"
 CARD_ALONE = rf"(?<![\d-]){CARD}(?![ -]?\d)"
-ANY = f"{MAIL}|(?=[\\d+])(?:{IP}|{DATE}|{NATIONAL}|{PHONE}"
+#: Ten digits follow +1. Other countries' numbers vary in length, so they end before a date or a card.
+PHONE_ABROAD = (
+    r"(?<![\d+])\+(?:1[ .-]?(?:\(\d{3}\)|\d(?:[ .-]?\d){2})(?:[ .-]?\d){7}(?!\.?\d)"
+    rf"|\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})(?:[ .-]?(?!{DATE}|{CARD_LAYOUT})\d{{2,4}}){{2,4}}(?!\.?\d))"
+)
+#: Numbers without a country code: an area code in brackets, or one kind of separator.
+PHONE_HOME = (
+    r"(?<![\d.+-])(?:(?:1[ .-])?\([2-9]\d{2}\)[ .-]?\d{3}[ .-]?\d{4}|\(0\d{1,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}"
+    r"|(?:1-)?[2-9]\d{2}-\d{3}-\d{4}|(?:1\.)?[2-9]\d{2}\.\d{3}\.\d{4})(?![.-]?\d)"
+)
+PHONE = f"(?:{PHONE_ABROAD}|{PHONE_HOME})"
+ANY = f"{MAIL}|(?=[\\d+(])(?:{IP}|{DATE}|{NATIONAL}|{PHONE}"
 
 # Two factors of the number of days from 1900-01-01 to 2099-12-31.
 DAYS = (17, 4297)
@@ -89,9 +99,9 @@ def _card(key: str, m: Column, digits: Column) -> Column:
 
 
 def _phone(key: str, m: Column, digits: Column) -> Column:
-    """Keep the country code, permute the rest."""
+    """Keep the country code or the leading 0 or 1 of a number without one, permute the rest."""
     country = F.length(F.regexp_extract(m, r"^\+(\d{1,3})(?=[ .(-])", 1))
-    country = F.when(country > 0, country).otherwise(1)
+    country = F.when(country > 0, country).when(m.startswith("+") | digits.rlike("^[01]"), 1).otherwise(0)
     return refill(m, F.concat(F.substring(digits, F.lit(1), country), permute_digits(key, "phone", F.substring(digits, country + 1, F.length(digits)))))
 
 

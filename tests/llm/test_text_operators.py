@@ -209,6 +209,20 @@ def test_cards_beside_other_numbers(spark):
     assert got[9].text.replace(" ", "") == plain
 
 
+def test_phones_beside_other_numbers(spark):
+    # Made-up phone numbers and addresses.
+    phone, ip = "+1 (826) 555-4081", "190.137.223.204"
+    texts = [phone, ip, f"{phone} {ip}", f"{phone} 24 apples", "(826) 555-4081", "826-555-4081", "call 826.555.4081.", "+44 20 7946 0958", f"+44 20 7946 0958 {ip}", "+44 20 7946 0958 2024-02-29", "(020) 7946 0958", "pages (1998) 345-367"]
+    got = {r.doc_id: r for r in pseudonyms.pseudonymize(table(spark, [*enumerate(texts)]), "k").collect()}
+    new, address, abroad = got[0].text, got[1].text, got[7].text
+    assert new != phone and address != ip and abroad != texts[7]
+    assert [got[i].text for i in (2, 3, 4)] == [f"{new} {address}", f"{new} 24 apples", new[3:]]
+    digits = "".join(c for c in new[3:] if c.isdigit())
+    assert got[5].text == f"{digits[:3]}-{digits[3:6]}-{digits[6:]}" and got[6].text == f"call {digits[:3]}.{digits[3:6]}.{digits[6:]}."
+    assert got[8].text == f"{abroad} {address}" and got[9].text.startswith(f"{abroad} ") and got[9].pseudonyms == 2
+    assert got[10].text == f"(0{abroad[4:6]}){abroad[6:]}" and got[11].text == texts[11]
+
+
 def test_digit_permutation_is_one_to_one(spark):
     df = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     assert df.select(pseudonyms.permute_digits("k", "t", F.col("d")).alias("p")).distinct().count() == 1000
