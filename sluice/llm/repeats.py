@@ -7,8 +7,9 @@ cell that can only match cells around the same text. Three steps settle all wind
 
 1. A cell whose common text (the part inside all its windows) is unique has no repeated window.
 2. A cell whose whole text occurs again has only repeated windows.
-3. The windows of the remaining cells, where a repeated passage begins or ends, are compared
-   one by one with those of each different cell around the same common text.
+3. The windows of the remaining cells, where a repeated passage begins or ends, are counted one
+   by one by their hashes. So the cells around one common text need not meet in one task, however
+   many texts share a passage.
 """
 
 from __future__ import annotations
@@ -118,9 +119,8 @@ def find_cells(rows: Iterator[tuple[int, bytes]], length: int) -> Iterator[list[
         yield [keys[own], place, common.view(np.int64), whole.view(np.int64)]
 
 
-def match_windows(keys: np.ndarray, places: np.ndarray, texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of cells given with their texts, the runs of windows that occur more than once among them."""
-    found, owners, starts = [], [], []
+def single_windows(keys: np.ndarray, places: np.ndarray, texts: list[bytes], length: int) -> Iterator[list[np.ndarray]]:
+    """Each window of cells given with their texts: hash, key and packed place, in parts of bounded size."""
     i = 0
     while i < len(texts):
         j, size = i, 0
@@ -132,25 +132,9 @@ def match_windows(keys: np.ndarray, places: np.ndarray, texts: list[bytes], leng
         begin = np.cumsum([0, *map(len, texts[i:j])])[:-1]
         step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         at = np.repeat(begin, count) + step
-        found.append(Hashes(data).of(at, at + length))
-        owners.append(np.repeat(keys[i:j], count))
-        starts.append(np.repeat(places[i:j] >> RUN_BITS, count) + step)
+        start = np.repeat(places[i:j] >> RUN_BITS, count) + step
+        yield [Hashes(data).of(at, at + length).view(np.int64), np.repeat(keys[i:j], count), start << RUN_BITS | 1]
         i = j
-    if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    found, owners, starts = map(np.concatenate, (found, owners, starts))
-    _, back, times = np.unique(found, return_inverse=True, return_counts=True)
-    again = times[back] > 1
-    owners, starts = owners[again], starts[again]
-    if not len(owners):
-        return owners, starts
-    first = np.flatnonzero(np.r_[True, (owners[1:] != owners[:-1]) | (starts[1:] != starts[:-1] + 1)])
-    n = np.diff(np.r_[first, len(owners)])
-    # Runs of neighbouring cells can be longer than the packed count allows; cut them.
-    most = (1 << RUN_BITS) - 1
-    cuts = -(-n // most)
-    piece = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
-    return np.repeat(owners[first], cuts), (np.repeat(starts[first], cuts) + piece * most) << RUN_BITS | np.minimum(np.repeat(n, cuts) - piece * most, most)
 
 
 def without_spans(text: bytes, places: np.ndarray, length: int) -> tuple[bytes, int]:
@@ -189,39 +173,28 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     repeated = open_cells.join(kinds.filter("n > 1").select("common", "whole"), ["common", "whole"], "left_semi").select("key", "place")
 
     unsettled = kinds.groupBy("common").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).filter("kinds > 1 AND least = 1").select("common")
-    wanted = kinds.join(unsettled, "common", "left_semi").groupBy(F.col("one.key").alias("key")).agg(F.collect_list(F.struct("common", "one.place")).alias("cells"))
+    wanted = kinds.join(unsettled, "common", "left_semi").groupBy(F.col("one.key").alias("key")).agg(F.collect_list("one.place").alias("places"))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for key, text, wanted_cells in zip(*(batch.column(i) for i in range(3))):
+            for key, text, places in zip(*(batch.column(i) for i in range(3))):
                 key, text = key.as_py(), text.as_py()
-                for cell in wanted_cells.as_py():
-                    start, n = cell["place"] >> RUN_BITS, cell["place"] & (1 << RUN_BITS) - 1
-                    out.append((cell["common"], key, cell["place"], text[start : start + n + length - 1]))
+                for place in places.as_py():
+                    start, n = place >> RUN_BITS, place & (1 << RUN_BITS) - 1
+                    out.append((key, place, text[start : start + n + length - 1]))
             for i in range(0, len(out), 10_000):
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out[i : i + 10_000]))), ["common", "key", "place", "text"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-
-        def settle(table: pa.Table) -> pa.RecordBatch:
-            key, place = match_windows(table.column(1).to_numpy(), table.column(2).to_numpy(), table.column(3).to_pylist(), length)
-            return pa.RecordBatch.from_arrays([pa.array(key), pa.array(place)], ["key", "place"])
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out[i : i + 10_000]))), ["key", "place", "text"])
 
+    def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held.append(batch)
-            table = pa.Table.from_batches(held)
-            common = table.column(0).to_numpy()
-            cut = int(np.searchsorted(common, common[-1])) if len(common) else 0  # the last group may go on
-            if cut:
-                yield settle(table.slice(0, cut))
-                held = table.slice(cut).to_batches()
-        if held:
-            yield settle(pa.Table.from_batches(held))
-
-    pieces = rows.select("key", "text").join(wanted, "key").mapInArrow(cut_out, "common bigint, key bigint, place bigint, text binary")
-    settled = pieces.repartition(F.col("common")).sortWithinPartitions("common").mapInArrow(compare, "key bigint, place bigint")
+            for columns in single_windows(batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_pylist(), length):
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["window", "key", "place"])
+
+    pieces = rows.select("key", "text").join(wanted, "key").mapInArrow(cut_out, "key bigint, place bigint, text binary")
+    windows = materialize(pieces, "pieces").mapInArrow(take_apart, "window bigint, key bigint, place bigint")
+    again = materialize(windows.groupBy("window").count().filter("count > 1").select("window"), "again")
+    settled = windows.join(again, "window", "left_semi").select("key", "place")
     spans = repeated.unionByName(settled).groupBy("key").agg(F.collect_set("place").alias("places"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

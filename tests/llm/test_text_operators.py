@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -163,6 +164,17 @@ def test_repeated_passages_against_every_window(spark):
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans) == (len(b), sum(gone), len([x for x in bytes(gone).split(b"\0") if x]))
 
 
+def test_a_passage_in_all_texts_is_not_settled_in_one_task(spark):
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    passage, marks = text(700), string.ascii_letters + string.digits
+    around = [(text(300) + m, m + text(300)) for m in marks]
+    got = repeats.remove_repeats(table(spark, [(i, a + passage + b) for i, (a, b) in enumerate(around)]))
+    assert {r.doc_id: bytes(r.kept).decode() for r in got.collect()} == {i: a + b for i, (a, b) in enumerate(around)}
+    # Nothing is dealt out by the common text to a step that needs all its cells at once.
+    assert "RepartitionByExpression" not in got._jdf.queryExecution().logical().toString()
+
+
 def test_minhash_estimates_likeness(spark):
     rng = random.Random(6)
     rows = [(i * i, prose(rng, rng.choice([0, 1, 4, 5, 30, 400]))) for i in range(60)] + [(-3, None), (-2, prose(rng, 300)), (-1, prose(rng, 300))]
