@@ -8,6 +8,10 @@ line of each possible length. Candidates are verified by a banded bit-parallel e
 
 from __future__ import annotations
 
+import string
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +22,8 @@ MAX_EDITS = 2
 MIN_CHARS = 24
 #: A table of this many line ids takes under 100 MB in each executor.
 BROADCAST_ROWS = 2_000_000
+#: A segment that more lines than this share is looked up together with a second key.
+HOT_LINES = 1000
 
 
 def segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
@@ -27,14 +33,14 @@ def segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
     return (short * number + extra).cast("int"), (short + (F.lit(number) >= edits + 1 - longer).cast("int")).cast("int")
 
 
-def probes(edits: int) -> list[tuple[int, int, int]]:
+def probes(edits: int, least: int = 0) -> list[tuple[int, int, int]]:
     """(length difference, segment, shift) of every substring to look up.
 
     A matching segment can be shifted left or right only by edits before it, and the edits left
     for the rest must make up the difference in length.
     """
     found = []
-    for less in range(edits + 1):
+    for less in range(least, edits + 1):
         for number in range(edits + 1):
             low = max(-number, less - (edits - number))
             high = min(number, less + (edits - number))
@@ -115,9 +121,34 @@ def without_common_ends(a: Column, b: Column) -> tuple[Column, Column]:
     return both["a"], both["b"]
 
 
-def letter_counts(text: Column) -> Column:
-    """How often each letter from a to z occurs. One edit changes the counts by two at most."""
-    return F.array(*[F.length(text) - F.length(F.replace(text, F.lit(chr(c)))) for c in range(ord("a"), ord("z") + 1)])
+def characters(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
+
+
+def character_counts(text: Column) -> Column:
+    """How often each letter from a to z, each digit and each of 8 groups of other characters occurs.
+
+    One edit changes the counts by two at most.
+    """
+    single = [F.length(text) - F.length(F.replace(text, F.lit(c))) for c in string.ascii_lowercase + string.digits]
+    groups = F.transform(characters(F.regexp_replace(text, "[a-z0-9]+", "")), lambda c: F.ascii(c) % 8)
+    members = lambda g, k: F.size(F.filter(g, lambda x: x == k))
+    return F.concat(F.array(*single), bind(groups, lambda g: F.array(*[members(g, k) for k in range(8)])))
+
+
+def second_keys(text: Column, looked_up: list[tuple[int, int, int]], edits: int) -> Column:
+    """Keys of which lines within ``edits`` edits share at least one, for lines that have a segment in common.
+
+    Each joins a segment of the line's digits, which are within as many edits themselves, to all
+    characters of one of ``2 * edits + 1`` classes in their order: an edit touches two classes at
+    most, so one stays as it is. Lines that differ in numbers or in words seldom share a key.
+    """
+    classes = 2 * edits + 1
+    segments = bind(F.regexp_replace(text, "[^0-9]+", ""), lambda d: F.array(*[segment_key(d, F.length(d) - less, i, shift, edits) for less, i, shift in looked_up]))
+    in_class = lambda chars, k: F.xxhash64(F.lit(k), F.array_join(F.filter(chars, lambda c: F.ascii(c) % classes == k), ""))
+    orders = bind(characters(text), lambda chars: F.array(*[in_class(chars, k) for k in range(classes)]))
+    both = F.struct(segments.alias("s"), orders.alias("o"))
+    return bind(both, lambda x: F.array_distinct(F.flatten(F.transform(x["s"], lambda s: F.transform(x["o"], lambda o: F.xxhash64(s, o))))))
 
 
 def near_lines(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
@@ -125,8 +156,9 @@ def near_lines(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
 
     ``lines`` has ``line`` (a hash) and ``text`` for every line; ``firsts`` has ``line`` and
     ``first``, its first place. Only lines that share a key with another line are looked at
-    further, and only pairs with nearly equal letter counts are listed at all, so the many
-    versions of a passage that differ by whole words make no list of all their pairs.
+    further, and only pairs with nearly equal character counts are listed at all, so the many
+    versions of a passage that differ by whole words make no list of all their pairs. Lines that
+    share a very common segment are not even compared unless they share a second key.
     """
     n, looked_up = F.length("text"), probes(edits)
     keys = [segment_key(F.col("text"), n - less, i, shift, edits).alias(f"k{k}") for k, (less, i, shift) in enumerate(looked_up)]
@@ -140,11 +172,21 @@ def near_lines(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
     if ids.count() <= BROADCAST_ROWS:
         ids = F.broadcast(ids)
     texts = lines.select("line", "text").join(ids, "line").dropDuplicates(["line"])
-    texts = materialize(texts.withColumn("letters", letter_counts(F.col("text"))), "texts")
+    texts = materialize(texts.withColumn("letters", character_counts(F.col("text"))), "texts")
     a, b = texts.select(F.col("line").alias("a"), F.col("letters").alias("p")), texts.select(F.col("line").alias("b"), F.col("letters").alias("q"))
     apart = F.aggregate(F.zip_with("p", "q", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y)
-    h, t = hits.join(a, "a"), targets.join(b, "b")
-    pairs = materialize(h.join(t, (h["key"] == t["key"]) & (F.col("a") != F.col("b")) & (apart <= 2 * edits)).select("a", "b").distinct(), "pairs")
+    close = lambda h, t, *keys: h.join(t, reduce(and_, [h[k] == t[k] for k in keys]) & (F.col("a") != F.col("b")) & (apart <= 2 * edits)).select("a", "b")
+    hot = materialize(targets.groupBy("key").count().filter(F.col("count") > HOT_LINES).select("key"), "hot")
+    if hot.isEmpty():
+        pairs = close(hits.join(a, "a"), targets.join(b, "b"), "key")
+    else:
+        pairs = close(hits.join(hot, "key", "left_anti").join(a, "a"), targets.join(hot, "key", "left_anti").join(b, "b"), "key")
+        keyed = lambda side, name, looked_up: side.join(hot, "key", "left_semi").join(
+            texts.select(F.col("line").alias(name), F.col("letters").alias("p" if name == "a" else "q"), second_keys(F.col("text"), looked_up, edits).alias("seconds")), name
+        ).withColumn("second", F.explode("seconds")).drop("seconds")
+        own = [(0, i, 0) for i in range(edits + 1)]
+        pairs = pairs.unionByName(close(keyed(hits, "a", probes(edits, -edits)), keyed(targets, "b", own), "key", "second"))
+    pairs = materialize(pairs.distinct(), "pairs")
     a, b = texts.select(F.col("line").alias("a"), F.col("text").alias("x")), texts.select(F.col("line").alias("b"), F.col("text").alias("y"))
     near = materialize(pairs.join(a, "a").join(b, "b").filter(within_edits(F.col("x"), F.col("y"), edits)).select("a", "b"), "near")
     a, b = firsts.select(F.col("line").alias("a"), F.col("first").alias("at_a")), firsts.select(F.col("line").alias("b"), F.col("first").alias("at_b"))

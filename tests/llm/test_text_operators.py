@@ -116,6 +116,31 @@ def test_line_dedup_against_all_earlier_lines(spark):
         assert got[i].text == (None if text is None else "\n".join(keep))
 
 
+def test_lines_of_a_common_template(spark, monkeypatch):
+    # Made-up template lines; few enough to compare all, so the limit for common segments is lowered.
+    rng = random.Random(9)
+    forms = ["Страница {} из каталога, обновлено сегодня", "page {} of the catalogue, printed today", "目录第 {} 页今天更新请查看首页的说明和联系方式谢谢😀"]
+    lines = [rng.choice(forms).format(rng.randrange(10 ** rng.choice([2, 5]))) for _ in range(150)]
+    lines += [line.replace("о", "ы", 1).replace("p", "", 1).replace("😀", "x") for line in lines[::5]]
+    rows = [*enumerate(dict.fromkeys(lines))]
+
+    def near(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            new = [i]
+            for j, y in enumerate(b, 1):
+                new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
+            row = new
+        return row[-1] <= 2
+
+    expected = {i for i, line in rows if any(near(line, earlier) for _, earlier in rows[:i])}
+    for limit in (1000, 3):
+        monkeypatch.setattr(line_dedup, "HOT_LINES", limit)
+        assert {r.doc.doc_id for r in line_dedup.dedup_lines(table(spark, rows)).collect() if r.n_near} == expected
+    a, b = (line_dedup.character_counts(F.lit(forms[0].format(n))) for n in (11111, 22222))
+    assert spark.range(1).select(a != b).first()[0]
+
+
 def test_simhash_groups_are_all_reachable_links(spark):
     rng = random.Random(4)
     base = [prose(rng, 60).split() for _ in range(12)]
