@@ -7,15 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import bpe, exact_dedup, language_id, line_dedup, minhash, mixing, pseudonyms, repeats, simhash, toxicity
+from sluice.llm import alignment, bpe, exact_dedup, language_id, line_dedup, manifest, minhash, mixing, pseudonyms, repeats, shingle_join, simhash, toxicity
 
 MIX_WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3.0
 MIX_SEED = 20260101
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+MANIFEST_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
 SIMHASH_WORDS = 4
 SIMHASH_BITS = 4
 REPEAT_BYTES = 400
+SHINGLE_WORDS = 5
+SHARED_PERCENT = 80
 TOXICITY_CHAIN = ("quality", "toxic")
 TOXIC_FROM = 0.12
 PSEUDONYM_KEY = "replace this key in production"
@@ -94,3 +98,21 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that occurred before, exactly or within two edits."""
     lines = line_dedup.dedup_lines(documents(spark, sf_dir))
     return lines.select("doc.doc_id", "text", "n_lines", "n_repeated", "n_near")
+
+
+def like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its group of documents that share four fifths of their five-word shingles."""
+    return shingle_join.like_groups(documents(spark, sf_dir), SHINGLE_WORDS, SHARED_PERCENT)
+
+
+def dataset_manifest(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The Merkle proof of every document, with one subtree per language."""
+    return manifest.manifest(docs, MANIFEST_COLUMNS, "lang", keep=keep)
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common the matches are in all documents."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ALIGNED_FILES]
+    groups = alignment.token_groups(documents(spark, sf_dir), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.link_counts(groups.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256"), alignment.vocabulary_size(files[1]))
