@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sluice.llm.storage import materialize
 
 FANOUT = 8
-CHUNK_LEVELS = 4
+CHUNK_LEVELS = 3
 PLACE = ["tree", "at", "of", "chunk"]
 
 
