@@ -83,7 +83,9 @@ def how_common(docs: DataFrame, words: int) -> np.ndarray:
                     waiting, n = [], 0
         add()
         for i in np.flatnonzero(total.reshape(-1, size).any(1)).tolist():
-            yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([total[i * size : (i + 1) * size].astype("<u4").tobytes()])], ["slice", "counts"])
+            counts = total[i * size : (i + 1) * size]
+            counts = counts.astype("u1" if counts.max() < 256 else "<u4").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([counts])], ["slice", "counts"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, total = None, np.zeros(size, np.int64)
@@ -94,7 +96,8 @@ def how_common(docs: DataFrame, words: int) -> np.ndarray:
                     if at is not None:
                         yield digits()
                     at, total = i, np.zeros(size, np.int64)
-                total += np.frombuffer(counts.as_py(), "<u4")
+                counts = counts.as_py()
+                total += np.frombuffer(counts, "u1" if len(counts) == size else "<u4")
         if at is not None:
             yield digits()
 
@@ -106,25 +109,35 @@ def how_common(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Per row of ``id, row, text``: the size of its set, a 128-bit digest of it, and its rarest shingles, one of which any like set shares."""
+    """Per row of ``id, row, text``: the size of its set, a 128-bit digest of it, the start of that digest and its rarest shingles.
+
+    Any like set shares one of the rarest. They are left out where a task has given them before.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Words()
+        known, given = Words(), set()
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 sizes, digests, rarest = [], [], []
+                if len(given) > 1 << 20:
+                    given.clear()
                 for text in part.column(2):
                     found = shingle_set(text.as_py(), words, known)
-                    order = np.argsort(common[found >> np.uint64(64 - COUNTER_BITS)], kind="stable")
                     sizes.append(len(found))
                     digests.append(xxhash.xxh3_128_digest(found))
-                    rarest.append(found[order[: len(found) + len(found[:1]) - -(-len(found) * percent // 100)]].view(np.int64))
-                columns = [part.column(0), part.column(1), pa.array(sizes, pa.int64()), pa.array(digests), pa.array(rarest, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "row", "n", "digest", "rarest"])
+                    if not len(found) or digests[-1] in given:
+                        rarest.append(None)
+                        continue
+                    given.add(digests[-1])
+                    order = np.argsort(common[found >> np.uint64(64 - COUNTER_BITS)], kind="stable")
+                    rarest.append(found[order[: len(found) + 1 - -(-len(found) * percent // 100)]].view(np.int64))
+                brief = pa.array(np.frombuffer(b"".join(d[:8] for d in digests), np.int64))
+                columns = [part.column(0), part.column(1), pa.array(sizes, pa.int64()), pa.array(digests), brief, pa.array(rarest, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "row", "n", "digest", "brief", "rarest"])
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {id_type}, row bigint, n bigint, digest binary, rarest array<bigint>")
+    return docs.mapInArrow(run, f"id {id_type}, row bigint, n bigint, digest binary, brief bigint, rarest array<bigint>")
 
 
 def links_among(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -183,20 +196,21 @@ def like_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     """
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
     marked = materialize(signatures(rows, words, percent, how_common(rows, words)), "signatures")
-    distinct = marked.filter("n > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first(F.struct("row", "n", "rarest")).alias("one"))
-    distinct = materialize(distinct.select("digest", "id", "one.*", F.monotonically_increasing_id().alias("node")), "distinct")
 
-    # Chains through all rows that share a column of the first block.
-    entries = distinct.select("node", F.explode("rarest").alias("shingle"))
+    # Chains through all rows that share a column of the first block. Sets whose digests start alike may meet here, too.
+    entries = marked.select(F.col("brief").alias("node"), F.explode("rarest").alias("shingle"))
     chained = entries.repartition("shingle").sortWithinPartitions("shingle", "node").mapInArrow(_chains, "a bigint, b bigint")
-    groups = connected_components(chained.distinct())
-    members = materialize(distinct.select("digest", "row", "n", "node").join(groups, "node"), "members")
+    groups = connected_components(chained).select(F.col("node").alias("brief"), "component")
+    distinct = marked.filter("n > 0").groupBy("digest", "brief").agg(F.min("id").alias("id"), F.min("row").alias("row"), F.min("n").alias("n"))
+    distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct")
+    members = materialize(distinct.join(groups, "brief").select("digest", "row", "n", "node", "component"), "members")
 
     # Every pair of blocks of a group is a task; most groups are one block.
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_ENTRIES).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: (i != own) | (F.col("blocks") == 1))
-    dealt = members.join(blocks, "component").select("row", "digest", "node", "component", F.transform(others, lambda i: F.struct(F.least(i, own).alias("low"), F.greatest(i, own).alias("high"))).alias("tasks"))
+    tasks = F.transform(others, lambda i: F.struct(F.least(i, own).alias("low"), F.greatest(i, own).alias("high")))
+    dealt = materialize(members.join(blocks, "component").select("row", "digest", "node", "component", tasks.alias("tasks")), "dealt")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Words()
