@@ -18,20 +18,20 @@ Only as many links are kept as the groups need to hang together.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.components import connected_components
 from sluice.llm.storage import materialize
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
-#: Counters of how common shingles are: 2^22 in slices of 2^16. They order columns and never decide a link.
-COUNTER_BITS = 22
-SLICE_BITS = 16
+#: Columns with more entries count as equally common.
+MOST_COMMON = 1 << 18
 #: Matrix entries of a block of rows.
 BLOCK_ENTRIES = 2_000_000
 
@@ -60,84 +60,78 @@ def shingle_set(text: str | None, words: int, known: Words) -> np.ndarray:
     return np.unique(shingle)
 
 
-def how_common(docs: DataFrame, words: int) -> np.ndarray:
-    """For each counter, the number of binary digits of how many sets hold its shingles: 4 MB, whatever the input.
+def signatures(docs: DataFrame, words: int) -> DataFrame:
+    """Per row of ``id, row, text``: the size of its set, a 128-bit digest of it and the start of that digest."""
 
-    Every task counts into slices and the slices of all tasks are added up one after the other.
-    """
-    size = 1 << SLICE_BITS
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Words()
+        for batch in batches:
+            sizes, digests = [], []
+            for text in batch.column(2):
+                found = shingle_set(text.as_py(), words, known)
+                sizes.append(len(found))
+                digests.append(xxhash.xxh3_128_digest(found))
+            brief = np.frombuffer(b"".join(d[:8] for d in digests), np.int64)
+            columns = [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(brief)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "row", "n", "digest", "brief"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, total, waiting, n = Words(), np.zeros(1 << COUNTER_BITS, np.int64), [], 0
+    id_type = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(run, f"id {id_type}, row bigint, n bigint, digest binary, brief bigint")
 
-        def add() -> None:
-            if waiting:
-                total[:] += np.bincount(np.concatenate(waiting) >> np.uint64(64 - COUNTER_BITS), minlength=len(total))
 
-        for batch in batches:
-            for text in batch.column(0):
-                waiting.append(shingle_set(text.as_py(), words, known))
-                n += len(waiting[-1])
-                if n > BLOCK_ENTRIES:
-                    add()
-                    waiting, n = [], 0
-        add()
-        for i in np.flatnonzero(total.reshape(-1, size).any(1)).tolist():
-            counts = total[i * size : (i + 1) * size]
-            counts = counts.astype("u1" if counts.max() < 256 else "<u4").tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([counts])], ["slice", "counts"])
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, total = None, np.zeros(size, np.int64)
-        digits = lambda: pa.RecordBatch.from_arrays([pa.array([at]), pa.array([np.frexp(total)[1].astype(np.uint8).tobytes()])], ["slice", "counts"])
-        for batch in batches:
-            for i, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if i != at:
-                    if at is not None:
-                        yield digits()
-                    at, total = i, np.zeros(size, np.int64)
-                counts = counts.as_py()
-                total += np.frombuffer(counts, "u1" if len(counts) == size else "<u4")
-        if at is not None:
-            yield digits()
-
-    slices = docs.select("text").mapInArrow(count, "slice bigint, counts binary").repartition("slice").sortWithinPartitions("slice")
-    common = np.zeros(1 << COUNTER_BITS, np.uint8)
-    for row in slices.mapInArrow(add_up, "slice bigint, counts binary").collect():
-        common[row["slice"] * size : (row["slice"] + 1) * size] = np.frombuffer(row["counts"], np.uint8)
-    return common
-
-
-def signatures(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Per row of ``id, row, text``: the size of its set, a 128-bit digest of it, the start of that digest and its rarest shingles.
-
-    Any like set shares one of the rarest. They are left out where a task has given them before.
+def matrix(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """An entry ``shingle, node, least`` for each shingle of each set; ``least`` is how many any like set shares.
+
+    A task gives each set once, however many texts have it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, given = Words(), set()
+        known, given, sets, nodes, n = Words(), set(), [], [], 0
+
+        def entries() -> pa.RecordBatch:
+            sizes = np.array(list(map(len, sets)))
+            columns = np.concatenate(sets).view(np.int64), np.repeat(nodes, sizes), np.repeat(-(-sizes * percent // 100), sizes)
+            return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["shingle", "node", "least"])
+
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                sizes, digests, rarest = [], [], []
+            for text in batch.column(0):
+                found = shingle_set(text.as_py(), words, known)
+                digest = xxhash.xxh3_128_digest(found)
+                if digest in given or not len(found):
+                    continue
                 if len(given) > 1 << 20:
                     given.clear()
-                for text in part.column(2):
-                    found = shingle_set(text.as_py(), words, known)
-                    sizes.append(len(found))
-                    digests.append(xxhash.xxh3_128_digest(found))
-                    if not len(found) or digests[-1] in given:
-                        rarest.append(None)
-                        continue
-                    given.add(digests[-1])
-                    order = np.argsort(common[found >> np.uint64(64 - COUNTER_BITS)], kind="stable")
-                    rarest.append(found[order[: len(found) + 1 - -(-len(found) * percent // 100)]].view(np.int64))
-                brief = pa.array(np.frombuffer(b"".join(d[:8] for d in digests), np.int64))
-                columns = [part.column(0), part.column(1), pa.array(sizes, pa.int64()), pa.array(digests), brief, pa.array(rarest, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "row", "n", "digest", "brief", "rarest"])
-
-    id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {id_type}, row bigint, n bigint, digest binary, brief bigint, rarest array<bigint>")
+                given.add(digest)
+                sets.append(found)
+                nodes.append(int.from_bytes(digest[:8], "little", signed=True))
+                n += len(found)
+                if n > 1 << 18:
+                    yield entries()
+                    sets, nodes, n = [], [], 0
+        if sets:
+            yield entries()
+
+    return docs.select("text").mapInArrow(run, "shingle bigint, node bigint, least bigint")
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Entries whose column has others, with their number ``held``; rows come sorted by shingle."""
+    rows, over = np.zeros((3, 0), np.int64), None
+    last = iter([pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 3, ["shingle", "node", "least"])])
+    for batch in chain(batches, last):
+        rows = np.concatenate([rows, np.array([c.to_numpy() for c in batch.columns])], axis=1)
+        start = np.flatnonzero(np.r_[True, rows[0, 1:] != rows[0, :-1]][: rows.shape[1]])
+        held = np.diff(np.r_[start, rows.shape[1]])
+        if over is not None and len(start) and rows[0, 0] == over:
+            held[0] = MOST_COMMON
+        # The last column may go on in the next batch, unless it is known to be among the most common.
+        open_ = batch.num_rows > 0 and len(start) > 0 and held[-1] < MOST_COMMON
+        cut = start[-1] if open_ else rows.shape[1]
+        over = rows[0, -1] if len(start) and not open_ else None
+        held = np.repeat(np.minimum(held, MOST_COMMON), np.diff(np.r_[start, rows.shape[1]]))[:cut]
+        found = held > 1
+        yield pa.RecordBatch.from_arrays([*(pa.array(r[:cut][found]) for r in rows), pa.array(held[found])], ["shingle", "node", "least", "held"])
+        rows = rows[:, cut:]
 
 
 def links_among(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -195,11 +189,15 @@ def like_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     Other columns are dropped.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
-    marked = materialize(signatures(rows, words, percent, how_common(rows, words)), "signatures")
-
-    # Chains through all rows that share a column of the first block. Sets whose digests start alike may meet here, too.
-    entries = marked.select(F.col("brief").alias("node"), F.explode("rarest").alias("shingle"))
-    chained = entries.repartition("shingle").sortWithinPartitions("shingle", "node").mapInArrow(_chains, "a bigint, b bigint")
+    marked = materialize(signatures(rows, words), "signatures")
+
+    # The first block: all but the most common columns of each row, as many as like sets could share without it.
+    # Sets whose digests start alike count as one row here.
+    entries = matrix(rows, words, percent).repartition("shingle").sortWithinPartitions("shingle")
+    shared = entries.mapInArrow(_shared, "shingle bigint, node bigint, least bigint, held bigint")
+    place = F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("held"), "shingle"))
+    first = materialize(shared.withColumn("place", place).filter("place >= least").select("shingle", "node"), "first-block")
+    chained = first.repartition("shingle").sortWithinPartitions("shingle", "node").select("node", "shingle").mapInArrow(_chains, "a bigint, b bigint")
     groups = connected_components(chained).select(F.col("node").alias("brief"), "component")
     distinct = marked.filter("n > 0").groupBy("digest", "brief").agg(F.min("id").alias("id"), F.min("row").alias("row"), F.min("n").alias("n"))
     distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct")

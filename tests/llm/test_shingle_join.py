@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from sluice.llm import shingle_join
 
@@ -73,3 +74,15 @@ def test_groups_of_unlike_members():
 
 def test_no_rows(spark):
     assert shingle_join.like_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_columns_are_counted_across_batches(monkeypatch):
+    monkeypatch.setattr(shingle_join, "MOST_COMMON", 6)
+    rng = random.Random(2)
+    for _ in range(300):
+        shingles = sorted(rng.choice(range(8)) for _ in range(rng.randrange(0, 40)))
+        rows = [(s, i, 1) for i, s in enumerate(shingles)]
+        cuts = [0, *sorted(rng.sample(range(len(rows) + 1), min(3, len(rows)))), len(rows)]
+        batches = [pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows[a:b]], pa.int64()) for k in range(3)], ["shingle", "node", "least"]) for a, b in zip(cuts, cuts[1:])]
+        got = [tuple(r.values()) for batch in shingle_join._shared(iter(batches)) for r in batch.to_pylist()]
+        assert got == [(*r, min(shingles.count(r[0]), 6)) for r in rows if shingles.count(r[0]) > 1]
