@@ -5,9 +5,10 @@ sizes of common sets. It is taken block by block, and pairs are given up as soon
 that they cannot be alike:
 
 1. Documents with equal sets become one row of the matrix.
-2. Columns are ordered from rare to common shingles. Two sets that share ``percent`` of their union
-   also share one of the first ``100 - percent`` percent of either set, so a first block of columns
-   joins all rows that can be alike into groups. It leaves out what many documents have in common.
+2. The columns of half the shingles are ordered from rare to common. Two sets that share ``percent`` of
+   their union have more of these columns in common than a certain number, so one of the rarer ones is
+   enough to find them. This first block joins all rows that can be alike into groups, and leaves
+   out what many documents have in common.
 3. Within a group, rows are multiplied with all others: first their rarest columns, then, where
    something is left, all of them. Large groups are cut into blocks, and each pair of blocks is a
    task of its own.
@@ -79,18 +80,29 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(run, f"id {id_type}, row bigint, n bigint, digest binary, brief bigint")
 
 
+def sampled(found: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Half of a set's shingles, the same half for all sets, and how many of them any like set shares.
+
+    A like set lacks a bounded number of the shingles. Where that could be the whole half, all stay
+    and the number is 1. Of two like sets, at least one shingle is then in both samples.
+    """
+    half = found[found & np.uint64(1) == 0]
+    shared = len(half) - len(found) * (100 - percent) // 100
+    return (half, shared) if shared > 0 else (found, 1)
+
+
 def matrix(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """An entry ``shingle, node, least`` for each shingle of each set; ``least`` is how many any like set shares.
+    """Entries ``shingle, node, least`` of a sample of columns; ``least`` is how many of them any like set shares.
 
     A task gives each set once, however many texts have it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, given, sets, nodes, n = Words(), set(), [], [], 0
+        known, given, sets, least, nodes, n = Words(), set(), [], [], [], 0
 
         def entries() -> pa.RecordBatch:
             sizes = np.array(list(map(len, sets)))
-            columns = np.concatenate(sets).view(np.int64), np.repeat(nodes, sizes), np.repeat(-(-sizes * percent // 100), sizes)
+            columns = np.concatenate(sets).view(np.int64), np.repeat(nodes, sizes), np.repeat(least, sizes)
             return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["shingle", "node", "least"])
 
         for batch in batches:
@@ -102,12 +114,14 @@ def matrix(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 if len(given) > 1 << 20:
                     given.clear()
                 given.add(digest)
+                found, shared = sampled(found, percent)
                 sets.append(found)
+                least.append(shared)
                 nodes.append(int.from_bytes(digest[:8], "little", signed=True))
                 n += len(found)
                 if n > 1 << 18:
                     yield entries()
-                    sets, nodes, n = [], [], 0
+                    sets, least, nodes, n = [], [], [], 0
         if sets:
             yield entries()
 

@@ -86,3 +86,15 @@ def test_columns_are_counted_across_batches(monkeypatch):
         batches = [pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows[a:b]], pa.int64()) for k in range(3)], ["shingle", "node", "least"]) for a, b in zip(cuts, cuts[1:])]
         got = [tuple(r.values()) for batch in shingle_join._shared(iter(batches)) for r in batch.to_pylist()]
         assert got == [(*r, min(shingles.count(r[0]), 6)) for r in rows if shingles.count(r[0]) > 1]
+
+
+def test_like_sets_meet_in_the_sample():
+    rng = np.random.default_rng(4)
+    for _ in range(3000):
+        n = int(rng.integers(1, 30))
+        one = np.unique(rng.integers(0, 1 << 62, n).astype(np.uint64))
+        two = np.unique(np.r_[one[rng.random(len(one)) < 0.9], rng.integers(0, 1 << 62, n // 8).astype(np.uint64)])
+        common = len(np.intersect1d(one, two))
+        if common * 100 >= (len(one) + len(two) - common) * 80:
+            (a, least_a), (b, least_b) = shingle_join.sampled(one, 80), shingle_join.sampled(two, 80)
+            assert len(np.intersect1d(a, b)) >= max(least_a, least_b) > 0
