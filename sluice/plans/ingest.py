@@ -142,8 +142,8 @@ class FileChangedError(RuntimeError):
 class IngestRun:
     """One run of one job, step by step.
 
-    Every run hashes every listed file. ``hash_cache`` reuses the hash of a path whose size and
-    modification time are unchanged; use it only for folders whose files are never rewritten.
+    A run reads and hashes the files that are new or were written again since the last run, told by the
+    version tags that their store keeps. Without ``hash_cache`` it reads every listed file.
     """
 
     def __init__(
@@ -154,7 +154,7 @@ class IngestRun:
         stores: StoreMap = StoreMap(),
         run: LN.Run | None = None,
         max_files: int | None = None,
-        hash_cache: bool = False,
+        hash_cache: bool = True,
     ):
         problems = job.problems()
         if problems:

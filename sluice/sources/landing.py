@@ -15,11 +15,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice import session as S
 from sluice.functions import files as FF
+from sluice.sources.large_files import parquet_schema, stream_digests
+from sluice.sources.versions import file_versions
+
+#: Spark reads larger files only line by line.
+ONE_VALUE_BYTES = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -79,13 +84,13 @@ def list_files(
 
     Files whose names start with ``.`` or ``_`` are not listed, nor are empty files.
     Folders are listed at every depth, whatever their scheme, unless ``recursive`` is off. A folder that does not exist raises an error.
+    Files over 2 GiB are hashed as they are read; their ``content`` is null.
     """
     location = folder.read_location
     if not S.path_exists(spark, location):
         raise FileNotFoundError(f"landing folder does not exist: {folder.uri}")
     root = qualified(spark, location).rstrip("/") + "/"
-    raw = _reader(spark, pattern, recursive).load(location)
-    return raw.filter(F.col("length") > 0).select(*_manifest_columns(raw, folder, root, with_content, footers, charset))
+    return _manifest(_reader(spark, pattern, recursive).load(location), folder, root, with_content, footers, charset)
 
 
 def _reader(spark: SparkSession, pattern: str, recursive: bool):
@@ -95,7 +100,38 @@ def _reader(spark: SparkSession, pattern: str, recursive: bool):
     return reader
 
 
-def _manifest_columns(raw: DataFrame, folder: LandingFolder, root: str, with_content: bool, footers: bool, charset: str = "UTF-8") -> list:
+def _manifest(raw: DataFrame, folder: LandingFolder, root: str, with_content: bool, footers: bool, charset: str = "UTF-8") -> DataFrame:
+    """The manifest of the files of a ``binaryFile`` frame."""
+    small = raw.filter((F.col("length") > 0) & (F.col("length") <= ONE_VALUE_BYTES))
+    small = small.select(*_manifest_columns(raw, folder, root, with_content, footers, charset))
+    large = raw.filter(F.col("length") > ONE_VALUE_BYTES).select("path", "length", "modificationTime", FF.file_meta(raw, "file_path").alias("file_path"))
+    found = large.select("path", "length").collect()
+    if not found:
+        return small
+    spark = raw.sparkSession
+    digests = stream_digests(spark, [escape_glob(r["path"]) for r in found], max(r["length"] for r in found))
+    rows = large.join(digests, "file_path").withColumn("content", F.col("head"))
+    cols = _manifest_columns(rows, folder, root, False, False, charset, F.col("content_hash"), F.col("file_path"))
+    if with_content:
+        cols.append(F.lit(None).cast("binary").alias("content"))
+    if footers:
+        tables = [r["path"] for r in rows.filter(FF.magic_hex(F.col("content")) == FF.PARQUET_MAGIC_HEX).select("path").collect()]
+        schemas = spark.createDataFrame([(p, parquet_schema(spark, escape_glob(p))) for p in tables], "path string, parquet_schema string")
+        rows = rows.join(schemas, "path", "left")
+        cols.append(F.col("parquet_schema"))
+    return small.unionByName(rows.select(*cols))
+
+
+def _manifest_columns(
+    raw: DataFrame,
+    folder: LandingFolder,
+    root: str,
+    with_content: bool,
+    footers: bool,
+    charset: str = "UTF-8",
+    content_hash: Column | None = None,
+    file_path: Column | None = None,
+) -> list:
     cols = [
         F.lit(folder.uri).alias("landing_uri"),
         F.expr(f"substring(path, {len(root) + 1})").alias("rel_path"),
@@ -103,11 +139,11 @@ def _manifest_columns(raw: DataFrame, folder: LandingFolder, root: str, with_con
         FF.uri_scheme(F.lit(folder.uri)).alias("scheme"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modification_time"),
-        FF.sha256_hex(F.col("content")).alias("content_hash"),
+        (FF.sha256_hex(F.col("content")) if content_hash is None else content_hash).alias("content_hash"),
         FF.magic_hex(F.col("content")).alias("magic"),
         FF.first_line(F.col("content"), charset).alias("first_line"),
         F.col("path"),
-        FF.file_meta(raw, "file_path").alias("file_path"),
+        (FF.file_meta(raw, "file_path") if file_path is None else file_path).alias("file_path"),
     ]
     if with_content:
         cols.append(F.col("content"))
@@ -129,10 +165,10 @@ def list_file_status(spark: SparkSession, folder: LandingFolder, pattern: str =
     )
 
 
-CACHE_KEY = ["path", "size_bytes", "modification_time"]
+CACHE_KEY = ["path", "size_bytes", "version"]
 CACHED_COLUMNS = ["content_hash", "magic", "first_line", "parquet_schema"]
 CACHE_SCHEMA = (
-    "path string, size_bytes bigint, modification_time timestamp, "
+    "path string, size_bytes bigint, version string, "
     "content_hash string, magic string, first_line string, parquet_schema string"
 )
 
@@ -148,8 +184,9 @@ def list_files_cached(
     """The manifest (with footers), reading and hashing only files not seen before.
 
     A file is known when the cache at ``cache_location`` holds its path with the same size
-    and modification time; its hash, first bytes, first line and footer schema then come
-    from the cache and its bytes are not read again. Listing alone reads no file contents.
+    and version tag (see ``sluice.sources.versions``); its hash, first bytes, first line and
+    footer schema then come from the cache and its bytes are not read again. A file written
+    again is read again, even if its size and modification time are as before.
     Returns (manifest, new cache rows); append the latter with ``append_manifest_cache``
     once the run has committed.
     """
@@ -157,20 +194,22 @@ def list_files_cached(
     if not S.path_exists(spark, location):
         raise FileNotFoundError(f"landing folder does not exist: {folder.uri}")
     root = qualified(spark, location).rstrip("/") + "/"
-    listing = list_file_status(spark, folder, pattern, recursive)
+    versions = S.materialize(file_versions(spark, location), "versions")
+    listing = list_file_status(spark, folder, pattern, recursive).join(versions, "path", "left")
     if S.has_data_files(spark, cache_location):
-        cache = spark.read.schema(CACHE_SCHEMA).parquet(cache_location).dropDuplicates(CACHE_KEY)
+        cache = spark.read.schema(CACHE_SCHEMA).parquet(cache_location).filter("version IS NOT NULL").dropDuplicates(CACHE_KEY)
         known_keys = listing.join(cache.select(*CACHE_KEY), CACHE_KEY, "left_semi")
         unseen = listing.join(cache, CACHE_KEY, "left_anti")
     else:
         cache, known_keys, unseen = None, listing.limit(0), listing
-    new_paths = [escape_glob(r["path"]) for r in unseen.select("path").collect()]
     frames = []
     fresh = None
-    if new_paths:
-        raw = spark.read.format("binaryFile").load(new_paths)
-        fresh = S.materialize(raw.select(*_manifest_columns(raw, folder, root, False, True, charset)), "manifest")
-        frames.append(fresh)
+    new_paths = None if cache is None else [escape_glob(r["path"]) for r in unseen.select("path").collect()]
+    if new_paths is None or new_paths:
+        raw = _reader(spark, pattern, recursive).load(location) if new_paths is None else spark.read.format("binaryFile").load(new_paths)
+        read = S.materialize(_manifest(raw, folder, root, False, True, charset), "manifest")
+        fresh = read.join(versions, "path", "left")
+        frames.append(read)
     if cache is not None:
         meta = known_keys.join(cache, CACHE_KEY).withColumn("_rel", F.expr(f"substring(path, {len(root) + 1})"))
         frames.append(
@@ -200,7 +239,7 @@ def list_files_cached(
 def append_manifest_cache(fresh: DataFrame | None, cache_location: str) -> None:
     if fresh is None:
         return
-    fresh.select(*CACHE_KEY, *CACHED_COLUMNS).coalesce(1).write.mode("append").parquet(cache_location)
+    fresh.filter("version IS NOT NULL").select(*CACHE_KEY, *CACHED_COLUMNS).coalesce(1).write.mode("append").parquet(cache_location)
 
 
 def list_folders(

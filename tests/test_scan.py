@@ -114,7 +114,8 @@ def test_blank_line_counts(spark, tmp_root):
     assert (counts["clean"], counts["corrupt"], counts["blank"]) == (1, 2, 1)
 
 
-def test_manifest_cache_reuses_hashes_and_sees_rewrites(spark, tmp_root):
+def test_manifest_cache_reuses_hashes_and_sees_rewrites(spark, tmp_root, monkeypatch):
+    monkeypatch.setattr("sluice.sources.versions.SETTLED_SECONDS", 0)
     from sluice.sources.landing import append_manifest_cache, list_files_cached
 
     write_landing(f"{tmp_root}/land")
@@ -128,9 +129,15 @@ def test_manifest_cache_reuses_hashes_and_sees_rewrites(spark, tmp_root):
     second, new2 = list_files_cached(spark, folder, cache)
     assert new2 is None
     assert {tuple(r) for r in second.select(*cols).collect()} == fresh_manifest
-    # Made-up rewrite of one file: it is read and hashed again.
-    with open(f"{tmp_root}/land/2026/01/03/c.csv", "a") as fh:
-        fh.write("1,2,3,4,5,6,7\n")
+    # Made-up rewrite of one file with the size and modification time it had: it is read and hashed again.
+    path = f"{tmp_root}/land/2026/01/03/c.csv"
+    before = os.stat(path)
+    with open(path, "rb+") as fh:
+        last = fh.read()[-2:-1]
+        fh.seek(-2, os.SEEK_END)
+        fh.write(b"8" if last != b"8" else b"9")
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert os.stat(path).st_size == before.st_size and os.stat(path).st_mtime_ns == before.st_mtime_ns
     third, new3 = list_files_cached(spark, folder, cache)
     assert [r["rel_path"] for r in new3.collect()] == ["2026/01/03/c.csv"]
     assert {tuple(r) for r in third.select(*cols).collect()} == {
