@@ -144,6 +144,17 @@ def glob_to_regex(glob: str) -> str:
     return "^" + "".join(out) + "$"
 
 
+def escape_glob(path: str) -> str:
+    """Escape glob characters so that a reader takes a file path literally."""
+    out = []
+    for ch in path:
+        if ch in "[]{}*?\\":
+            out.append("\\" + ch)
+        else:
+            out.append(ch)
+    return "".join(out)
+
+
 def matches_glob(name: Column, glob: str) -> Column:
     return name.rlike(glob_to_regex(glob))
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sluice import session as S
 from sluice.functions import files as FF
+from sluice.functions.files import escape_glob
 from sluice.sources.large_files import parquet_schema, stream_digests
 from sluice.sources.versions import file_versions
 
@@ -45,17 +46,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(S.hadoop_path(spark, path)).toString())
 
 
-def escape_glob(path: str) -> str:
-    """Escape glob characters so that a reader takes a file path literally."""
-    out = []
-    for ch in path:
-        if ch in "[]{}*?\\":
-            out.append("\\" + ch)
-        else:
-            out.append(ch)
-    return "".join(out)
-
-
 MANIFEST_COLUMNS = [
     "landing_uri",
     "rel_path",
@@ -109,8 +99,8 @@ def _manifest(raw: DataFrame, folder: LandingFolder, root: str, with_content: bo
     if not found:
         return small
     spark = raw.sparkSession
-    digests = stream_digests(spark, [escape_glob(r["path"]) for r in found], max(r["length"] for r in found))
-    rows = large.join(digests, "file_path").withColumn("content", F.col("head"))
+    digests = stream_digests(spark, [r["path"] for r in found], max(r["length"] for r in found))
+    rows = large.join(digests, F.xxhash64("file_path") == F.col("file")).withColumn("content", F.col("head"))
     cols = _manifest_columns(rows, folder, root, False, False, charset, F.col("content_hash"), F.col("file_path"))
     if with_content:
         cols.append(F.lit(None).cast("binary").alias("content"))

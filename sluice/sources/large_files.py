@@ -10,61 +10,71 @@ import json
 from collections.abc import Iterator
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice import session as S
 from sluice.functions import files as FF
+from sluice.functions.files import escape_glob
 
 #: Readers of lines leave out a byte-order mark at the start of a file.
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+DIGESTS = "file bigint, content_hash string, head binary"
 
 
 class Digest:
-    """Hash and first lines of one file, from its lines."""
-
-    def __init__(self, path: str, size: int):
-        self.path, self.size, self.read, self.head, self.head_done = path, size, -1, [], False
-        self.hashes = sha256(), sha256(BYTE_ORDER_MARK)
-
-    def add(self, line: bytes) -> None:
-        if not self.head_done:
-            self.head.append(line)
-            self.head_done = bool(line.strip())
-        if self.read >= 0:
-            line = b"\n" + line
-        self.read = max(self.read, 0) + len(line)
-        for h in self.hashes:
-            h.update(line)
-
-    def result(self) -> tuple[str, str, bytes]:
-        missing = self.size - self.read
-        marked = missing >= len(BYTE_ORDER_MARK)
-        missing -= marked * len(BYTE_ORDER_MARK)
+    """Hash and first lines of one file, from its lines. Each comes with a line break, the last one perhaps wrongly."""
+
+    def __init__(self, file: int, size: int, mark: bytes):
+        self.file, self.size, self.read, self.mark, self.head = file, size, len(mark), mark, b""
+        self.hash = sha256(mark)
+
+    def add(self, lines: pa.Array) -> None:
+        if not self.head.strip():
+            self.head += b"".join(first_lines(lines))
+        width = np.int64 if pa.types.is_large_binary(lines.type) else np.int32
+        start, end = np.frombuffer(lines.buffers()[1], width)[[lines.offset, lines.offset + len(lines)]].tolist()
+        if self.read > len(self.mark):
+            self.hash.update(b"\n")
+        self.hash.update(memoryview(lines.buffers()[2])[start : end - 1])
+        self.read += end - start
+
+    def result(self) -> pa.RecordBatch:
+        missing = self.size - self.read + 1
         if missing not in (0, 1):
-            raise ValueError(f"{self.path}: read {self.read} of {self.size} bytes; compressed files of this size cannot be hashed")
-        self.hashes[marked].update(b"\n" * missing)
-        return self.path, self.hashes[marked].hexdigest(), BYTE_ORDER_MARK * marked + b"\n".join([*self.head, b""])
+            raise ValueError(f"read {self.read} of {self.size} bytes; compressed files of this size cannot be hashed")
+        self.hash.update(b"\n" * missing)
+        values = self.file, self.hash.hexdigest(), self.mark + self.head
+        return pa.RecordBatch.from_arrays([pa.array([v]) for v in values], ["file", "content_hash", "head"])
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def first_lines(lines: pa.Array) -> Iterator[bytes]:
+    """The blank lines in front and the line behind them."""
+    for line in lines:
+        yield line.as_py()
+        if line.as_py().strip():
+            return
+
+
+def _digests(batches: Iterator[pa.RecordBatch], mark: bytes) -> Iterator[pa.RecordBatch]:
     now = None
-    row = lambda d: pa.RecordBatch.from_arrays([pa.array([x]) for x in d.result()], ["file_path", "content_hash", "head"])
     for batch in batches:
-        for path, size, line in zip(batch.column(0), batch.column(1), batch.column(2)):
-            path = path.as_py()
-            if now is None or now.path != path:
+        file = batch.column(0).to_numpy()
+        starts = [0, *(np.flatnonzero(file[1:] != file[:-1]) + 1).tolist()] if len(file) else []
+        for start, end in zip(starts, [*starts[1:], len(file)]):
+            if now is None or now.file != file[start]:
                 if now is not None:
-                    yield row(now)
-                now = Digest(path, size.as_py())
-            now.add(line.as_py())
+                    yield now.result()
+                now = Digest(int(file[start]), batch.column(1)[start].as_py(), mark)
+            now.add(batch.column(2).slice(start, end - start))
     if now is not None:
-        yield row(now)
+        yield now.result()
 
 
 def stream_digests(spark: SparkSession, paths: list[str], largest: int) -> DataFrame:
-    """``file_path``, ``content_hash`` (SHA-256) and ``head`` (the lines up to the first that isn't blank) of each file.
+    """``file`` (``xxhash64`` of the reader's path), ``content_hash`` (SHA-256) and ``head`` (the lines up to the first that isn't blank) of each file.
 
     ``largest`` is the size of the largest file. Compressed files are refused, as lines can't be read from their bytes.
     """
@@ -72,12 +82,26 @@ def stream_digests(spark: SparkSession, paths: list[str], largest: int) -> DataF
     whole = spark.newSession()
     for conf in ("maxPartitionBytes", "openCostInBytes"):
         whole.conf.set(f"spark.sql.files.{conf}", str(largest))
-    lines = whole.read.option("lineSep", "\n").text(paths)
-    rows = lines.select(FF.file_meta(lines, "file_path").alias("file_path"), FF.file_meta(lines, "file_size").alias("size"), F.col("value").cast("binary"))
-    found = rows.mapInArrow(_digests, "file_path string, content_hash string, head binary")
     target = S.work_dir(spark, "digests")
-    found.write.parquet(target)
-    return spark.read.schema(found.schema).parquet(target)
+    marked = {path: _starts_with_mark(spark, path) for path in paths}
+    for mark in (b"", BYTE_ORDER_MARK):
+        chosen = [escape_glob(path) for path in paths if marked[path] == bool(mark)]
+        if chosen:
+            lines = whole.read.option("lineSep", "\n").text(chosen)
+            line = F.concat(F.col("value").cast("binary"), F.lit(b"\n"))
+            file, size = F.xxhash64(FF.file_meta(lines, "file_path")), FF.file_meta(lines, "file_size")
+            rows = lines.select(file.alias("file"), size.alias("size"), line.alias("line"))
+            rows.mapInArrow(lambda batches, mark=mark: _digests(batches, mark), DIGESTS).write.mode("append").parquet(target)
+    return spark.read.schema(DIGESTS).parquet(target)
+
+
+def _starts_with_mark(spark: SparkSession, path: str) -> bool:
+    """Whether a file starts with a byte-order mark; reads three bytes."""
+    stream = S.hadoop_fs(spark, path).open(S.hadoop_path(spark, path))
+    try:
+        return bytes(max(stream.read(), 0) for _ in BYTE_ORDER_MARK) == BYTE_ORDER_MARK
+    finally:
+        stream.close()
 
 
 def parquet_schema(spark: SparkSession, path: str) -> str:
