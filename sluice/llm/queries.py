@@ -85,7 +85,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without its repeated passages of 400 bytes or more."""
     kept = repeats.remove_repeats(documents(spark, sf_dir), REPEAT_BYTES)
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))  # a passage may end inside a character
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text.alias("text"))
 
 
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
