@@ -3,8 +3,8 @@
 Every scan returns a *parsed* frame with one row per record and these columns:
 
 * ``file_path`` - the reader's path of the source file (joins back to the manifest)
-* ``block_start``, ``row_id`` - the record's split and its position inside that split
-  (``row_id`` grows with file order within one split); together they order a file
+* ``block_start``, ``row_id`` - the record's split and its place there: the well-formed records
+  of a split have consecutive ``row_id`` in file order, malformed ones have none
 * ``_corrupt_record`` - the raw text of a malformed record, null for a good one
 * ``record`` - a struct with one string field per data column, so that no data column can
   meet a working column of the same name
@@ -74,10 +74,18 @@ def _scan_meta(df: DataFrame) -> list:
     return [
         FF.file_meta(df, "file_path").alias("file_path"),
         FF.file_meta(df, "file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("row_id"),
     ]
 
 
+def _row_id() -> Column:
+    """Consecutive numbers of a split's well-formed records, as the reader meets them.
+
+    The number is only drawn for such records, so malformed ones leave no gaps. A scan has to
+    attach it before any join, which could change the order of its rows.
+    """
+    return F.when(F.col(CORRUPT).isNull(), F.monotonically_increasing_id()).alias("row_id")
+
+
 def _whole_record_corrupt(data_cols: list) -> Column:
     """The corrupt-record column, tied to every data column of the read.
 
@@ -200,7 +208,7 @@ def scan_csv(
         )
         df = reader.csv([escape_glob(p) for p in paths])
         fields = [F.col(f"_c{i}") for i in range(w)]
-        parts.append(df.select(*_scan_meta(df), F.array(*fields).alias("_fields"), _whole_record_corrupt(fields)))
+        parts.append(df.select(*_scan_meta(df), F.array(*fields).alias("_fields"), _whole_record_corrupt(fields)).select("*", _row_id()))
     raw = _union(parts).join(layout.select("file_path", places.alias("_places")), "file_path")
     values = [F.get("_fields", F.get("_places", F.lit(i))) for i in range(len(columns))]
     return raw.select(*PARSED_KEYS, CORRUPT, _record(values, columns))
@@ -309,11 +317,11 @@ def scan_json(
             F.when(F.col("_rows").isNull(), F.col("text")).alias(CORRUPT),
             F.explode(F.coalesce("_rows", F.array(F.lit(None).cast(by_place)))).alias("_row"),
         )
-        rows = rows.select(*PARSED_KEYS[:2], F.monotonically_increasing_id().alias("row_id"), CORRUPT, "_row")
     else:
         good = F.col("_whole") & starts.startswith("{")
         parsed = parse_json(F.col("text"), schema).cast(by_place)
-        rows = texts.select(*PARSED_KEYS, F.when(~good, F.col("text")).alias(CORRUPT), F.when(good, parsed).alias("_row"))
+        rows = texts.select(*PARSED_KEYS[:2], F.when(~good, F.col("text")).alias(CORRUPT), F.when(good, parsed).alias("_row"))
+    rows = rows.select("*", _row_id())
     columns = list(dict.fromkeys(stored))
     values = [
         number_text(F.coalesce(*[F.col("_row").getField(f"_{i}") for i, s in enumerate(stored) if s == c])) for c in columns
@@ -349,25 +357,32 @@ def scan_parquet(
     for df in frames:
         texts = dict(stringify_columns(df, rename=stored))
         values = [texts.get(c, F.lit(None).cast("string")) for c in columns]
-        parts.append(df.select(*_scan_meta(df), F.lit(None).cast("string").alias(CORRUPT), _record(values, columns)))
+        row_id = F.monotonically_increasing_id().alias("row_id")
+        parts.append(df.select(*_scan_meta(df), row_id, F.lit(None).cast("string").alias(CORRUPT), _record(values, columns)))
     return _union(parts)
 
 
-def number_records(parsed: DataFrame, name: str = "seq") -> DataFrame:
-    """Number records of each file from 0 in file order, with no gaps across splits.
+def record_splits(parsed: DataFrame) -> DataFrame:
+    """Per split of a file: its well-formed (``good``) and malformed (``bad``) records, the first
+    ``row_id`` (``first_id``) and the well-formed records in the file's earlier splits (``before``)."""
+    splits = parsed.groupBy("file_path", "block_start").agg(
+        F.min("row_id").alias("first_id"), F.count("row_id").alias("good"), F.count_if(F.col("row_id").isNull()).alias("bad")
+    )
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    return splits.withColumn("before", F.coalesce(F.sum("good").over(earlier), F.lit(0)))
+
+
+def number_records(parsed: DataFrame, name: str = "seq", splits: DataFrame | None = None) -> DataFrame:
+    """The well-formed records, numbered in each file from 0 in file order, with no gaps across splits.
 
-    Within one split the reader's order is kept (``row_id``); each split's offset is the
-    number of records in the file's earlier splits. The window groups are single splits,
-    so no task ever holds more than one split of one file.
+    ``splits`` is the result of ``record_splits``, with further columns to attach if wanted. It has
+    one row per split, so records meet it in a broadcast join and are neither shuffled nor sorted
+    unless there are very many splits. A frame that is scanned again for ``splits`` must be
+    cut into the same splits; write it to storage first where executors come and go.
     """
-    w_split = Window.partitionBy("file_path", "block_start").orderBy("row_id")
-    local = parsed.withColumn("_local", F.row_number().over(w_split) - 1)
-    counts = parsed.groupBy("file_path", "block_start").agg(F.count(F.lit(1)).alias("_n"))
-    w_file = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w_file), F.lit(0))).drop("_n")
-    return local.join(offsets, ["file_path", "block_start"]).withColumn(
-        name, (F.col("_offset") + F.col("_local")).cast("bigint")
-    ).drop("_offset", "_local")
+    splits = record_splits(parsed) if splits is None else splits
+    seq = (F.col("row_id") - F.col("first_id") + F.col("before")).cast("bigint")
+    return good(parsed).join(splits, ["file_path", "block_start"]).withColumn(name, seq).drop("first_id", "before", "good", "bad")
 
 
 def good(parsed: DataFrame) -> DataFrame:
@@ -393,7 +408,7 @@ def line_counts(spark: SparkSession, manifest: DataFrame) -> DataFrame:
 
 def numbered_records(parsed: DataFrame, manifest: DataFrame, columns: list[str], seq: str = "seq") -> DataFrame:
     """Well-formed records with the file's ``rel_path`` and their 0-based number in the file."""
-    rows = number_records(good(parsed), seq)
+    rows = number_records(parsed, seq)
     return rows.join(manifest.select("file_path", "rel_path"), "file_path").select(
         "rel_path", seq, *[field(c).alias(c) for c in columns]
     )

@@ -178,6 +178,8 @@ class IngestRun:
         self.decisions: DataFrame | None = None
         self.recovered: DataFrame | None = None
         self.parsed: DataFrame | None = None
+        self.parsed_location: str | None = None
+        self.splits: DataFrame | None = None
         self.data_columns: list[str] = []
         self.deleted_rows = 0
         self.good_rows = 0
@@ -272,7 +274,11 @@ class IngestRun:
 
     # -- step 3: read ------------------------------------------------------------------------
     def read(self) -> DataFrame:
-        """Parse every pending file into one string frame (persisted: it feeds three writes)."""
+        """Parse every pending file once, into one string frame on shared storage.
+
+        The table, the quarantine and the counts are all taken from there, so no file is parsed
+        again when an executor is lost, and all of them agree on the splits of each file.
+        """
         spark, job = self.spark, self.job
         pending = self.pending()
         by_format = {r["format"] for r in pending.select("format").distinct().collect()} if self.pending_files else set()
@@ -290,17 +296,15 @@ class IngestRun:
         if "parquet" in by_format:
             frames.append(SC.scan_parquet(spark, pending.filter(F.col("format") == "parquet"), names=self.names))
         parsed, self.data_columns = SC.union_records(frames)
-        self.parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-        totals = self.parsed.agg(
-            F.count_if(F.col(SC.CORRUPT).isNull()).alias("good"), F.count_if(F.col(SC.CORRUPT).isNotNull()).alias("bad")
-        ).first()
-        self.good_rows, self.bad_rows = int(totals["good"]), int(totals["bad"])
+        self.parsed_location = S.work_dir(spark, "parsed")
+        parsed.write.parquet(self.parsed_location)
+        self.parsed = spark.read.schema(parsed.schema).parquet(self.parsed_location)
+        files = pending.select("file_path", "file_name", "content_hash")
+        self.splits = S.materialize(SC.record_splits(self.parsed).join(files, "file_path"), "splits")
+        totals = self.splits.agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).first()
+        self.good_rows, self.bad_rows = int(totals["good"] or 0), int(totals["bad"] or 0)
         return self.parsed
 
-    def _with_files(self, rows: DataFrame) -> DataFrame:
-        files = self.pending().select("file_path", "file_name", "content_hash")
-        return rows.join(files, "file_path")
-
     # -- step 4: write the table ----------------------------------------------------------
     def write_intents(self) -> None:
         """Journal the pending contents under this run before any row is written (once)."""
@@ -314,16 +318,16 @@ class IngestRun:
         if not self.good_rows:
             return
         self.write_intents()
-        good = SC.number_records(SC.good(self.parsed))
-        rows = LN.attach_lineage(self._with_files(good), [SC.field(c).alias(c) for c in self.data_columns], self.run)
+        good = SC.number_records(self.parsed, splits=self.splits)
+        rows = LN.attach_lineage(good, [SC.field(c).alias(c) for c in self.data_columns], self.run)
         rows.write.mode("append").partitionBy("_ingestion_date").parquet(self.table_location)
 
     # -- step 5: write the quarantine -----------------------------------------------------
     def write_quarantine(self) -> None:
-        bad = self._with_files(SC.malformed(self.parsed))
         if not self.bad_rows:
             return
         self.write_intents()
+        bad = SC.malformed(self.parsed).join(self.splits, ["file_path", "block_start"])
         rows = LN.attach_quarantine_lineage(bad, [SC.field(c).alias(c) for c in self.data_columns], self.run)
         rows.write.mode("append").partitionBy("_run_id").parquet(self.quarantine_location)
 
@@ -369,10 +373,7 @@ class IngestRun:
                 F.col("modification_time").cast("long").alias("arrived"),
             )
             return S.materialize(skipped, "file-results")
-        counts = self.parsed.groupBy("file_path").agg(
-            F.count_if(F.col(SC.CORRUPT).isNull()).alias("_good"),
-            F.count_if(F.col(SC.CORRUPT).isNotNull()).alias("_bad"),
-        )
+        counts = self.splits.groupBy("file_path").agg(F.sum("good").alias("_good"), F.sum("bad").alias("_bad"))
         recovered = self.recovered.select("content_hash", F.lit(True).alias("_rec"))
         d = self.decisions.join(counts, "file_path", "left").join(recovered, "content_hash", "left")
         pending = F.col("decision") == "pending"
@@ -398,8 +399,8 @@ class IngestRun:
             self.commit()
             files = self.file_results()
         finally:
-            if self.parsed is not None:
-                self.parsed.unpersist()
+            if self.parsed_location is not None:
+                S.delete_own(self.spark, self.parsed_location)
             if self._cached_decisions is not None:
                 self._cached_decisions.unpersist()
         return JobResult(files, run_stats(files), self.run, self.deleted_rows)

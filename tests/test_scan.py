@@ -3,6 +3,7 @@ import io
 import os
 
 from sluice.operators import scan as SC
+from sluice.session import materialize
 from sluice.sources.landing import LandingFolder, list_files
 
 # Made-up insurance-like rows for the test, including malformed and awkward ones.
@@ -96,6 +97,19 @@ def test_numbering_has_no_gaps_across_splits(spark, tmp_root):
     assert sorted(r["seq"] for r in rows) == list(range(len(expected)))
 
 
+def test_numbering_neither_shuffles_nor_sorts_records(spark, tmp_root):
+    # Made-up JSON lines, every third of them broken.
+    with open(os.path.join(tmp_root, "n.jsonl"), "w") as fh:
+        fh.writelines(f'{{"id": {i}}}\n' if i % 3 else f'{{"id": {i}\n' for i in range(300))
+    m = list_files(spark, LandingFolder(tmp_root))
+    parsed = materialize(SC.scan_json(spark, m, SC.JsonOptions(), ["id"]))
+    rows = SC.number_records(parsed, splits=materialize(SC.record_splits(parsed)))
+    plan = rows._jdf.queryExecution().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "Sort" not in plan
+    found = sorted((r["seq"], r["id"]) for r in rows.select("seq", SC.field("id").alias("id")).collect())
+    assert found == list(enumerate(str(i) for i in range(300) if i % 3))
+
+
 def test_json_lines_keep_source_text(spark, tmp_root):
     # Made-up JSON lines, one broken.
     with open(os.path.join(tmp_root, "c.jsonl"), "w") as fh:
