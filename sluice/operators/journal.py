@@ -5,67 +5,91 @@ content (hash, run id, ingestion date). Rows without a committed ledger entry ca
 come from runs listed here, so finding and purging leftovers reads only the date
 partitions (and quarantine run partitions) the journal names, never the whole table.
 
-A table written before the journal existed gets one journal built from its rows, once.
+Rows can also come from writes that no run announced: another tool's, or those of a table
+older than its journal. All data files of one write carry its id in their names, so the journal
+also keeps the write ids whose contents it knows. Files of any other write are read once, for
+the columns the journal needs, and then entered too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice import session as S
+from sluice.functions import files as FF
 
 JOURNAL_SCHEMA = T.StructType(
     [
         T.StructField("content_hash", T.StringType()),
         T.StructField("run_id", T.StringType()),
         T.StructField("ingestion_date", T.DateType()),
+        T.StructField("write_id", T.StringType()),
     ]
 )
 
+# The id that Spark puts into the names of all files of one write.
+WRITE_ID = "[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+# With more new writes than this, all files are read instead of those with given names.
+NAMED_WRITES = 200
+
+
+def write_id(file_name: Column) -> Column:
+    """The id of the write a data file belongs to; the whole name where there is none."""
+    found = F.regexp_extract(file_name, WRITE_ID, 0)
+    return F.when(found != "", found).otherwise(file_name)
+
+
+def unknown_writes(spark: SparkSession, journal: DataFrame, location: str, date_column: str | None) -> DataFrame | None:
+    """Journal entries for the writes below ``location`` that the journal doesn't know, if any.
 
-def bootstrap(table: DataFrame | None, quarantine: DataFrame | None) -> DataFrame | None:
-    """Journal entries describing rows already in a table and its quarantine."""
-    parts = []
-    if table is not None:
-        parts.append(
-            table.select(
-                F.col("_source_file_hash").alias("content_hash"),
-                F.col("_run_id").alias("run_id"),
-                F.col("_ingestion_date").alias("ingestion_date"),
-            ).distinct()
-        )
-    if quarantine is not None:
-        parts.append(
-            quarantine.select(
-                F.col("_source_file_hash").alias("content_hash"),
-                F.col("_run_id").alias("run_id"),
-                F.lit(None).cast("date").alias("ingestion_date"),
-            ).distinct()
-        )
-    if not parts:
+    Only file names are listed; contents are read for new writes alone.
+    """
+    if not S.has_data_files(spark, location):
         return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def read_journal(spark: SparkSession, location: str, table_loader) -> DataFrame:
-    """The journal at ``location``; built once from the table if the table predates it."""
-    if S.has_data_files(spark, location):
-        return spark.read.schema(JOURNAL_SCHEMA).parquet(location)
-    table, quarantine = table_loader()
-    built = bootstrap(table, quarantine)
-    if built is None:
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
+    ids = files.select(write_id(FF.base_name(F.col("path"))).alias("write_id")).distinct()
+    new = [r[0] for r in ids.join(journal.select("write_id"), "write_id", "left_anti").collect()]
+    if not new:
+        return None
+    reader = spark.read.option("mergeSchema", "true")
+    if len(new) <= NAMED_WRITES and all(re.fullmatch(WRITE_ID, n) for n in new):
+        reader = reader.option("pathGlobFilter", f"*{{{','.join(new)}}}*")
+    rows = reader.parquet(location)
+    date = F.lit(None) if date_column is None else F.col(date_column)
+    held = rows.select(
+        F.col("_source_file_hash").alias("content_hash"),
+        F.col("_run_id").alias("run_id"),
+        date.cast("date").alias("ingestion_date"),
+        write_id(FF.file_meta(rows, "file_name")).alias("write_id"),
+    ).distinct()
+    # A write without rows is entered as well, so that it isn't read again.
+    found = spark.createDataFrame([(n,) for n in new], "write_id string").join(held, "write_id", "left")
+    return found.select(JOURNAL_SCHEMA.names)
+
+
+def read_journal(spark: SparkSession, location: str, table_location: str, quarantine_location: str) -> DataFrame:
+    """The journal at ``location``, after writes it didn't know of have been entered."""
+    def stored() -> DataFrame:
+        if S.has_data_files(spark, location):
+            return spark.read.schema(JOURNAL_SCHEMA).parquet(location)
         return spark.createDataFrame([], JOURNAL_SCHEMA)
-    built.write.mode("append").parquet(location)
-    return spark.read.schema(JOURNAL_SCHEMA).parquet(location)
+
+    for data, date_column in ((table_location, "_ingestion_date"), (quarantine_location, None)):
+        entries = unknown_writes(spark, stored(), data, date_column)
+        if entries is not None:
+            entries.coalesce(1).write.mode("append").parquet(location)
+    return stored()
 
 
 def append_intents(hashes: DataFrame, location: str, run_id: str, run_date) -> None:
     """Record that this run is about to write rows of these contents under ``run_date``."""
     hashes.select(
-        "content_hash", F.lit(run_id).alias("run_id"), F.lit(run_date).cast("date").alias("ingestion_date")
+        "content_hash",
+        F.lit(run_id).alias("run_id"),
+        F.lit(run_date).cast("date").alias("ingestion_date"),
+        F.lit(None).cast("string").alias("write_id"),
     ).coalesce(1).write.mode("append").parquet(location)

@@ -36,18 +36,24 @@ def _schema_of(tail: bytes | None) -> str | None:
         return None
     import pyarrow as pa
     import pyarrow.parquet as pq
+    from pyspark.errors import PySparkTypeError
     from pyspark.sql.pandas.types import from_arrow_schema
 
     try:
-        schema = from_arrow_schema(pq.read_schema(pa.BufferReader(bytes(tail))))
-    except Exception:
+        schema = pq.read_schema(pa.BufferReader(bytes(tail)))
+    except (pa.ArrowInvalid, OSError):
         return None
-    return json.dumps([[f.name, f.dataType.simpleString().upper()] for f in schema.fields])
+    try:
+        types = [f.dataType.simpleString().upper() for f in from_arrow_schema(schema).fields]
+    except PySparkTypeError:
+        # A type without a counterpart keeps its own name; such files still get a read of their own.
+        types = [str(t).upper() for t in schema.types]
+    return json.dumps([list(c) for c in zip(schema.names, types)])
 
 
 @pandas_udf(T.StringType())
 def parquet_schema_json(tails: pd.Series) -> pd.Series:
-    """JSON list of [column name, Spark SQL type name] pairs, in file order."""
+    """JSON list of [column name, Spark SQL type name] pairs, in file order; null for a damaged footer."""
     return tails.map(_schema_of)
 
 

@@ -339,10 +339,12 @@ def scan_parquet(
 
     ``manifest`` must carry ``parquet_schema`` (list the folder with ``footers=True``).
     ``columns`` selects columns by name; without it every column is read, under the stored
-    name that ``names`` gives it.
+    name that ``names`` gives it. A file without a readable footer is one malformed record that
+    names the file.
     """
     groups = manifest.groupBy("parquet_schema").agg(F.collect_list("path").alias("paths")).collect()
-    frames = [spark.read.parquet(*[escape_glob(p) for p in g["paths"]]) for g in groups]
+    damaged = any(g["parquet_schema"] is None for g in groups)
+    frames = [spark.read.parquet(*[escape_glob(p) for p in g["paths"]]) for g in groups if g["parquet_schema"] is not None]
     if columns is None:
         names = names or ColumnNames()
         found = list(dict.fromkeys((c, 1) for df in frames for c in df.columns))
@@ -351,9 +353,14 @@ def scan_parquet(
         stored = names.of
     else:
         stored = str
-    if not frames:
+    if not groups:
         return _empty_parsed(spark, columns)
     parts = []
+    if damaged:
+        reason = F.concat(F.lit("not a readable Parquet file: "), F.col("file_name")).alias(CORRUPT)
+        place = [F.lit(0).cast("bigint").alias("block_start"), F.lit(None).cast("bigint").alias("row_id")]
+        nothing = _record([F.lit(None).cast("string")] * len(columns), columns)
+        parts.append(manifest.filter(F.col("parquet_schema").isNull()).select("file_path", *place, reason, nothing))
     for df in frames:
         texts = dict(stringify_columns(df, rename=stored))
         values = [texts.get(c, F.lit(None).cast("string")) for c in columns]

@@ -244,16 +244,12 @@ class IngestRun:
             self.recovered = spark.createDataFrame([], nothing)
             return self.recovered
         pending = self.pending().select("content_hash")
-        journal = JR.read_journal(
-            spark,
-            self.journal_location,
-            lambda: (read_table(spark, self.table_location), read_table(spark, self.quarantine_location)),
-        )
+        journal = JR.read_journal(spark, self.journal_location, self.table_location, self.quarantine_location)
         started = journal.join(pending, "content_hash", "left_semi").select("run_id", "ingestion_date").distinct().collect()
         runs = sorted({r["run_id"] for r in started})
         dates = sorted({r["ingestion_date"] for r in started if r["ingestion_date"] is not None})
         if not runs:
-            # No run ever started writing these contents: there can be no leftovers.
+            # No write ever held these contents: there can be no leftovers.
             self.recovered = spark.createDataFrame([], nothing)
             return self.recovered
         table = read_table(spark, self.table_location) if dates else None

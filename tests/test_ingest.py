@@ -84,6 +84,23 @@ def test_crash_before_commit_heals_on_rerun(spark, tmp_root):
     assert q.count() == 2
 
 
+def test_leftovers_that_no_run_announced_are_replaced(spark, tmp_root):
+    setup(tmp_root)
+    j, s = job(tmp_root), stores(tmp_root)
+    IG.run_job(spark, j, stores=s, run=Run(j.job_id, time=T0), max_files=1)
+    stopped = IG.IngestRun(spark, j, stores=s, run=Run(j.job_id, time=T0 + dt.timedelta(days=1)))
+    stopped.plan()
+    stopped.recover()
+    stopped.read()
+    stopped.intents_written = True  # as if the write came from a tool that keeps no journal
+    stopped.write_table()
+    stopped.write_quarantine()
+    c = IG.run_job(spark, j, stores=s, run=Run(j.job_id, time=T0 + dt.timedelta(days=2))).counters()
+    assert c["files_loaded"] == 3 and c["files_recovered"] == 2
+    t = table_rows(spark, tmp_root)
+    assert t.count() == t.select("_source_file_hash", "_record_seq").distinct().count() == 3
+
+
 def test_file_rewritten_mid_run_is_not_committed(spark, tmp_root):
     setup(tmp_root)
     j, s = job(tmp_root), stores(tmp_root)

@@ -64,3 +64,16 @@ def test_data_column_named_like_file_metadata(spark, tmp_root):
     parsed = SC.scan_parquet(spark, m)
     rows = sorted((r["seq"], r["id"], r["_metadata"]) for r in SC.numbered_records(parsed, m, ["id", "_metadata"]).collect())
     assert rows == [(0, "1", "x"), (1, "2", "y")]
+
+
+def test_damaged_files_are_set_aside_by_name(spark, tmp_root):
+    write_files(tmp_root)
+    # Made-up damage: the right first and last letters around bytes that are no footer.
+    with open(os.path.join(tmp_root, "broken.parquet"), "wb") as fh:
+        fh.write(b"PAR1" + b"x" * 40 + b"\x10\x00\x00\x00PAR1")
+    m = list_files(spark, LandingFolder(tmp_root), footers=True)
+    parsed = SC.scan_parquet(spark, m)
+    assert SC.numbered_records(parsed, m, ["claim_id"]).count() == 3
+    assert [tuple(r) for r in SC.malformed_records(parsed, m).collect()] == [
+        ("broken.parquet", "not a readable Parquet file: broken.parquet")
+    ]
