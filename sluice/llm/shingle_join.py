@@ -35,6 +35,8 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 MOST_COMMON = 1 << 18
 #: Matrix entries of a block of rows.
 BLOCK_ENTRIES = 2_000_000
+#: Numbers of 64 bits in the filter that tells which texts are needed; bounds what is broadcast.
+FILTER_WORDS = 1 << 19
 
 
 class Words(dict):
@@ -192,6 +194,19 @@ def links_among(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return group
 
 
+def likely_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose hash ``row`` is among those of ``wanted``, and few others.
+
+    Each wanted hash sets one bit of a filter of fixed size, so that a later join shuffles only texts
+    that it needs, however many are wanted.
+    """
+    word = F.col("row").bitwiseAND(F.lit(FILTER_WORDS - 1))
+    bit = F.expr(f"shiftleft(1L, CAST(pmod(shiftright(row, {FILTER_WORDS.bit_length() - 1}), 64) AS INT))")
+    marks = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_marks"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(marks), "_word")
+    return marked.filter(F.col("_marks").bitwiseAND(bit) != 0).drop("_word", "_marks")
+
+
 def like_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``n_shingles`` and ``component_id`` for every row.
 
@@ -234,7 +249,7 @@ def like_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
                 lists = pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), part.column(2), lists], ["node", "component", "tasks", "shingles"]).filter(right)
 
-    needed = rows.join(dealt, "row").select("node", "component", "tasks", "text", "digest")
+    needed = likely_in(rows, dealt).join(dealt, "row").select("node", "component", "tasks", "text", "digest")
     tasks = needed.mapInArrow(sets, "node bigint, component bigint, tasks array<struct<low: bigint, high: bigint>>, shingles array<bigint>")
     tasks = tasks.select("node", "component", F.explode("tasks").alias("task"), "shingles").select("node", "component", "task.*", "shingles")
 

@@ -72,6 +72,12 @@ def test_groups_of_unlike_members():
         assert [found.index(g) for g in found] == [want.index(g) for g in want]
 
 
+def test_filter_keeps_all_wanted_rows_and_few_others(spark):
+    rows = spark.range(20_000).selectExpr("id", "xxhash64(id) AS row", "'text' AS text")
+    found = {r.id for r in shingle_join.likely_in(rows, rows.filter("id % 50 = 0")).collect()}
+    assert set(range(0, 20_000, 50)) <= found and len(found) < 420
+
+
 def test_no_rows(spark):
     assert shingle_join.like_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
