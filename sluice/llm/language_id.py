@@ -108,6 +108,16 @@ class LanguageFilter:
         return [self.languages[b] if n else UNDETERMINED for b, n in zip(best.tolist(), total.tolist())], score
 
 
+def sample_texts(rows: DataFrame, sizes: DataFrame, max_docs: int) -> DataFrame:
+    """``lang`` and ``text`` of about ``max_docs`` rows of each language, chosen by a hash of ``id``.
+
+    ``sizes`` has a row per language, as many as the filter itself holds for each trigram, so it is
+    broadcast and no text is shuffled.
+    """
+    chosen = F.pmod(F.xxhash64(F.lit("sample"), "id"), F.col("n")) < max_docs
+    return rows.join(F.broadcast(sizes), "lang").filter(chosen).select("lang", "text")
+
+
 def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", max_docs: int = MAX_DOCS_PER_LANGUAGE) -> LanguageFilter:
     """A filter of each language's common trigrams, those in at least 2% of its texts.
 
@@ -117,7 +127,7 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna(subset=["text", "lang"])
     sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))
-    chosen = rows.join(sizes, "lang").filter(F.pmod(F.xxhash64(F.lit("sample"), "id"), F.col("n")) < max_docs).select("lang", "text")
+    chosen = sample_texts(rows, sizes, max_docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -271,6 +271,15 @@ def labelled(spark, data_dir):
     return docs, docs.join(spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet"), "doc_id")
 
 
+def test_learning_texts_are_not_shuffled(spark):
+    rows = spark.range(3000).selectExpr("id", "concat('text ', id) AS text", "if(id % 3 = 0, 'de', 'en') AS lang")
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))
+    chosen = language_id.sample_texts(rows, sizes, 500)
+    plan = chosen._jdf.queryExecution().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert all(400 < r["count"] < 600 for r in chosen.groupBy("lang").count().collect())
+
+
 def test_languages_of_unseen_texts(spark, labelled):
     docs, _ = labelled
     model = language_id.learn(docs.filter("doc_id % 2 = 0"))
