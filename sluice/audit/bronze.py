@@ -474,10 +474,14 @@ def committed_rows(table: DataFrame, ledger: DataFrame, table_name: str = DEFAUL
 
 
 def table_readback(table: DataFrame, ledger: DataFrame, table_name: str = DEFAULT_TABLE) -> DataFrame:
-    """Committed rows per source file: rows and the first and last ingestion date."""
-    return committed_rows(table, ledger, table_name).groupBy("_source_file_name", HASH).agg(
+    """Committed rows per source file: rows and the first and last ingestion date.
+
+    Rows are counted before the ledger is joined, so the join meets one row per file.
+    """
+    files = table.groupBy("_source_file_name", HASH).agg(
         F.count(F.lit(1)).alias("rows"), F.min(DATE).alias("first_date"), F.max(DATE).alias("last_date")
     )
+    return committed_rows(files, ledger, table_name).select(files.columns)
 
 
 # --- malformed records over time ----------------------------------------------------------
