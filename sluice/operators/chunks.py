@@ -3,7 +3,7 @@
 With n records, size = ceil(n / k) and record i (0-based) goes to chunk floor(i / size) + 1;
 trailing chunks may hold only the header. Records are numbered per file first (see
 ``scan.number_records``), so the cut needs no global sort and no single task sees a
-whole file.
+whole file. A very large chunk is written by several tasks, as a folder of ordered parts.
 """
 
 from __future__ import annotations
@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from sluice import session as S
 
+ROWS_PER_PART = 1_000_000
+
 
 def assign_chunks(records: DataFrame, k: int, seq: str = "seq") -> DataFrame:
-    """Add ``chunk`` (1..k) to numbered records, per ``rel_path``."""
+    """Add ``chunk`` (1..k) and ``chunk_row`` (from 0 in each chunk) to numbered records, per ``rel_path``."""
     sizes = records.groupBy("rel_path").agg(F.count(F.lit(1)).alias("_n"))
-    size = F.greatest(F.ceil(F.col("_n") / F.lit(k)), F.lit(1))
-    return records.join(sizes, "rel_path").withColumn(
-        "chunk", (F.floor(F.col(seq) / size) + 1).cast("int")
-    ).drop("_n")
+    sized = records.join(sizes.select("rel_path", F.greatest(F.ceil(F.col("_n") / F.lit(k)), F.lit(1)).alias("_size")), "rel_path")
+    chunk = (F.floor(F.col(seq) / F.col("_size")) + 1).cast("int")
+    return sized.withColumn("chunk", chunk).withColumn("chunk_row", F.col(seq) % F.col("_size")).drop("_size")
 
 
 def chunk_counts(records: DataFrame, files: DataFrame, k: int) -> DataFrame:
@@ -33,20 +34,31 @@ def chunk_counts(records: DataFrame, files: DataFrame, k: int) -> DataFrame:
 
 
 def write_chunks(
-    spark: SparkSession, chunked: DataFrame, files: DataFrame, columns: list[str], k: int, out_dir: str, prefix: str
+    spark: SparkSession,
+    chunked: DataFrame,
+    files: DataFrame,
+    columns: list[str],
+    k: int,
+    out_dir: str,
+    prefix: str,
+    rows_per_part: int = ROWS_PER_PART,
 ) -> None:
     """Write ``<out_dir>/<file n>/<prefix>_<chunk>.csv`` for chunks 1..k of every file.
 
-    One task writes each chunk (the frame is partitioned by file and chunk), so every
-    chunk is one file; Hadoop renames then give the files their chunk names, and chunks
-    without records are written as a header line alone.
+    A chunk of up to ``rows_per_part`` records is one file. A larger one is a folder of that name
+    with files ``part-00000.csv`` and so on, each written by a task of its own, holding the next
+    records in order and starting with the header; Spark reads the folder like a single file.
+    Hadoop renames give the files their names. Chunks without records hold the header alone.
     """
     ids = files.select("rel_path").distinct().withColumn("_file", F.dense_rank().over(Window.orderBy("rel_path")))
     staged = S.work_dir(spark, "chunks")
-    data = chunked.join(ids, "rel_path").repartition("_file", "chunk").sortWithinPartitions("_file", "chunk", "seq")
+    place = ["_file", "chunk", "_part"]
+    data = chunked.join(ids, "rel_path").withColumn("_part", F.floor(F.col("chunk_row") / rows_per_part))
     (
-        data.select("_file", "chunk", *[F.col(f"`{c}`") for c in columns])
-        .write.partitionBy("_file", "chunk")
+        data.repartition(*place)
+        .sortWithinPartitions(*place, "chunk_row")
+        .select(*place, *[F.col(f"`{c}`") for c in columns])
+        .write.partitionBy(*place)
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
@@ -58,11 +70,14 @@ def write_chunks(
         target = f"{out_dir.rstrip('/')}/{r['_file']}"
         fs.mkdirs(S.hadoop_path(spark, target))
         for c in range(1, k + 1):
-            src_dir = S.hadoop_path(spark, f"{staged}/_file={r['_file']}/chunk={c}")
-            dst = S.hadoop_path(spark, f"{target}/{prefix}_{c}.csv")
-            parts = [s.getPath() for s in fs.listStatus(src_dir) if s.getPath().getName().startswith("part-")] if fs.exists(src_dir) else []
-            if parts:
-                fs.rename(parts[0], dst)
-            else:
-                S.write_marker(spark, f"{target}/{prefix}_{c}.csv", header)
+            name = f"{target}/{prefix}_{c}.csv"
+            parts = {int(d.rsplit("=", 1)[-1]): d for d in S.list_dirs(spark, f"{staged}/_file={r['_file']}/chunk={c}")}
+            if not parts:
+                S.write_marker(spark, name, header)
+            elif len(parts) > 1:
+                fs.mkdirs(S.hadoop_path(spark, name))
+            for n, folder in parts.items():
+                written = next(S.data_files(spark, folder))
+                goal = name if len(parts) == 1 else f"{name}/part-{n:05d}.csv"
+                fs.rename(S.hadoop_path(spark, written), S.hadoop_path(spark, goal))
     S.delete_own(spark, staged)

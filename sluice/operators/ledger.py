@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,14 +38,29 @@ LEDGER_COLUMNS = ["content_hash", "file_name", "status", "ingestion_timestamp",
 # Hidden folder of a ledger with its rewritten states.
 SNAPSHOTS = "_snapshots"
 ENTRIES_PER_FILE = 1_000_000
+# Snapshots are partitioned by the first characters of the hash.
+PREFIX = "hash_prefix"
+PREFIX_CHARS = 2
 
 
-def read_ledger(spark: SparkSession, location: str) -> DataFrame:
+def hash_prefix(content_hash: Column) -> Column:
+    return F.substring(content_hash, 1, PREFIX_CHARS)
+
+
+def read_ledger(spark: SparkSession, location: str, prefixes: list[str] | None = None) -> DataFrame:
     """The ledger at ``location``, or an empty one when the folder is absent or holds no data.
 
+    With ``prefixes``, only entries whose hashes start with one of them (see ``needed_prefixes``);
+    of a rewritten ledger only their partitions are read.
     Any other read error propagates: an unreadable ledger is never taken as empty.
     """
-    return _entries(spark, *_state(spark, location)).select(*LEDGER_SCHEMA.names)
+    return _entries(spark, *_state(spark, location), prefixes).select(*LEDGER_SCHEMA.names)
+
+
+def needed_prefixes(manifest: DataFrame) -> list[str]:
+    """The distinct hash prefixes of listed files, 256 at most."""
+    found = manifest.select(hash_prefix(F.col("content_hash")).alias("p")).filter("p IS NOT NULL").distinct().collect()
+    return sorted(r["p"] for r in found)
 
 
 def _state(spark: SparkSession, location: str) -> tuple[str | None, list[str]]:
@@ -59,12 +74,17 @@ def _state(spark: SparkSession, location: str) -> tuple[str | None, list[str]]:
     return latest, [f for f in files if f.rsplit("/", 1)[-1] not in replaced]
 
 
-def _entries(spark: SparkSession, snapshot: str | None, files: list[str]) -> DataFrame:
+def _entries(spark: SparkSession, snapshot: str | None, files: list[str], prefixes: list[str] | None = None) -> DataFrame:
     """Entries of a snapshot with their ``commit_no``, and those of later files without one."""
     numbered = T.StructType([*LEDGER_SCHEMA.fields, T.StructField("commit_no", T.LongType())])
-    folders = [f"{snapshot}/entries"] if snapshot else []
-    paths = folders + [escape_glob(f) for f in files]
-    return spark.read.schema(numbered).parquet(*paths) if paths else spark.createDataFrame([], numbered)
+    entries = spark.read.schema(numbered).parquet(*map(escape_glob, files)) if files else spark.createDataFrame([], numbered)
+    if snapshot is not None:
+        stored = spark.read.schema(T.StructType([*numbered.fields, T.StructField(PREFIX, T.StringType())])).parquet(f"{snapshot}/entries")
+        if prefixes is not None:
+            # Snapshots of earlier versions have no partitions, so the column is null there.
+            stored = stored.filter(F.col(PREFIX).isin(prefixes) | F.col(PREFIX).isNull())
+        entries = stored.drop(PREFIX).unionByName(entries)
+    return entries if prefixes is None else entries.filter(hash_prefix(F.col("content_hash")).isin(prefixes))
 
 
 def number_commits(entries: DataFrame) -> DataFrame:
@@ -81,7 +101,7 @@ def number_commits(entries: DataFrame) -> DataFrame:
 
 
 def rewrite_ledger(spark: SparkSession, location: str, change: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Replace the ledger's many small files by a few, with ``change`` applied to its entries.
+    """Replace the ledger's many small files by one per hash prefix, with ``change`` applied to its entries.
 
     Every entry keeps its place in the order of commits as ``commit_no``. The new files go to a
     snapshot folder with the names of the files that they replace. An empty file ``ready``, written
@@ -94,7 +114,13 @@ def rewrite_ledger(spark: SparkSession, location: str, change: Callable[[DataFra
     entries = S.materialize(change(entries) if change else entries, "ledger")
     number = int(snapshot.rsplit("/", 1)[-1].split("-")[0]) + 1 if snapshot else 1
     target = f"{location.rstrip('/')}/{SNAPSHOTS}/{number:08d}-{uuid.uuid4().hex[:12]}"
-    entries.repartition(entries.count() // ENTRIES_PER_FILE + 1).write.parquet(f"{target}/entries")
+    (
+        entries.withColumn(PREFIX, hash_prefix(F.col("content_hash")))
+        .repartition(PREFIX)
+        .write.partitionBy(PREFIX)
+        .option("maxRecordsPerFile", ENTRIES_PER_FILE)
+        .parquet(f"{target}/entries")
+    )
     replaced = spark.createDataFrame([(f.rsplit("/", 1)[-1],) for f in files], "file string")
     if snapshot:
         replaced = replaced.unionByName(spark.read.schema("file string").parquet(f"{snapshot}/replaced"))

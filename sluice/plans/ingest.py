@@ -37,6 +37,8 @@ LEDGER_FOLDER = "watermark"
 MANIFEST_FOLDER = "manifest_cache"
 JOURNAL_FOLDER = "write_journal"
 COLUMNS_FOLDER = "column_names"
+# Readers get their paths from Spark's driver, so this bounds what it holds at once.
+FILES_PER_BATCH = 100_000
 
 
 @dataclass(frozen=True)
@@ -144,6 +146,10 @@ class IngestRun:
 
     A run reads and hashes the files that are new or were written again since the last run, told by the
     version tags that their store keeps. Without ``hash_cache`` it reads every listed file.
+
+    A backlog of more than ``files_per_batch`` files is loaded in batches of about that size, each
+    with its own commit. So what Spark's driver holds does not grow with the backlog, and a run that
+    stops loses one batch at most. Steps from ``read`` to ``commit`` work on the current ``batch``.
     """
 
     def __init__(
@@ -155,6 +161,7 @@ class IngestRun:
         run: LN.Run | None = None,
         max_files: int | None = None,
         hash_cache: bool = True,
+        files_per_batch: int = FILES_PER_BATCH,
     ):
         problems = job.problems()
         if problems:
@@ -175,6 +182,10 @@ class IngestRun:
         self.columns_location = stores.resolve(f"{job.table_parent}/{COLUMNS_FOLDER}/{job.table_name}/")
         self.run = run or LN.Run(job.job_id)
         self.max_files = max_files
+        self.files_per_batch = files_per_batch
+        self.batches = 1
+        self.batch = 0
+        self.counts_location: str | None = None
         self.decisions: DataFrame | None = None
         self.recovered: DataFrame | None = None
         self.parsed: DataFrame | None = None
@@ -203,7 +214,7 @@ class IngestRun:
             manifest = S.materialize(listed, "manifest")
         fmt, reason = FF.resolved_format(F.lit(job.source_format).cast("string"), F.col("file_name"), F.col("magic"))
         manifest = manifest.withColumn("format", fmt).withColumn("format_reason", reason)
-        ledger = LG.read_ledger(spark, self.ledger_location)
+        ledger = LG.read_ledger(spark, self.ledger_location, LG.needed_prefixes(manifest))
         loaded = LG.loaded_hashes(ledger, job.table_name)
         decisions = INC.decide(manifest, loaded)
         if self.max_files is not None:
@@ -218,6 +229,7 @@ class IngestRun:
         # later ledger appends or a lost executor cannot change the decisions of a loading run.
         cached = decisions.persist(StorageLevel.MEMORY_AND_DISK)
         self.pending_files = cached.filter(F.col("decision") == "pending").count()
+        self.batches = max(1, -(-self.pending_files // self.files_per_batch))
         if self.pending_files:
             self.decisions = S.materialize(cached, "decisions")
             cached.unpersist()
@@ -227,8 +239,15 @@ class IngestRun:
         return self.decisions
 
     def pending(self) -> DataFrame:
+        """The files to load, in all batches."""
         return self.decisions.filter(F.col("decision") == "pending")
 
+    def current(self) -> DataFrame:
+        """The files that the current batch loads, chosen by a hash of their paths."""
+        if self.batches == 1:
+            return self.pending()
+        return self.pending().filter(F.pmod(F.xxhash64("rel_path"), F.lit(self.batches)) == self.batch)
+
     # -- step 2: recover leftovers of a stopped run ---------------------------------------
     def recover(self) -> DataFrame:
         """Remove table and quarantine rows of pending contents; returns the hashes found.
@@ -276,7 +295,8 @@ class IngestRun:
         again when an executor is lost, and all of them agree on the splits of each file.
         """
         spark, job = self.spark, self.job
-        pending = self.pending()
+        pending = self.current()
+        self.splits, self.intents_written = None, False
         by_format = {r["format"] for r in pending.select("format").distinct().collect()} if self.pending_files else set()
         if not by_format:
             self.parsed = SC._empty_parsed(spark, [])
@@ -306,7 +326,7 @@ class IngestRun:
         """Journal the pending contents under this run before any row is written (once)."""
         if self.intents_written or not self.pending_files:
             return
-        JR.append_intents(self.pending().select("content_hash"), self.journal_location, self.run.run_id, self.run.date)
+        JR.append_intents(self.current().select("content_hash"), self.journal_location, self.run.run_id, self.run.date)
         COL.record_names(self.spark, self.names, self.columns_location)
         self.intents_written = True
 
@@ -337,7 +357,7 @@ class IngestRun:
         """
         folder = LandingFolder(self.job.source_uri, self.stores.resolve(self.job.source_uri))
         now = list_file_status(self.spark, folder, self.job.source_pattern)
-        moved = self.pending().select("path", "size_bytes", "modification_time").join(
+        moved = self.current().select("path", "size_bytes", "modification_time").join(
             now.drop("file_path"), ["path", "size_bytes", "modification_time"], "left_anti"
         )
         changed = [r["path"] for r in moved.limit(5).collect()]
@@ -348,9 +368,28 @@ class IngestRun:
         """Record every written file (header-only ones included) in one ledger append."""
         if self.pending_files:
             self.check_unchanged()
-            entries = LG.ledger_entries(self.pending(), self.job.table_name, self.run.run_id, self.run.utc_time)
+            entries = LG.ledger_entries(self.current(), self.job.table_name, self.run.run_id, self.run.utc_time)
             LG.commit(self.spark, self.ledger_location, entries)
         append_manifest_cache(self.fresh_manifest, self.manifest_cache_location)
+        self.fresh_manifest = None
+
+    def load_batch(self) -> None:
+        """Read, write and commit the current batch, and keep its counts for the results."""
+        self.read()
+        if self.pending_files and self.splits is None:
+            return
+        self.write_table()
+        self.write_quarantine()
+        self.commit()
+        if self.batches > 1:
+            self.counts_location = self.counts_location or S.work_dir(self.spark, "counts")
+            self.splits.select("file_path", "good", "bad").write.mode("append").parquet(self.counts_location)
+        self.drop_parsed()
+
+    def drop_parsed(self) -> None:
+        if self.parsed_location is not None:
+            S.delete_own(self.spark, self.parsed_location)
+            self.parsed_location = None
 
     # -- results -------------------------------------------------------------------------------
     def file_results(self) -> DataFrame:
@@ -369,7 +408,8 @@ class IngestRun:
                 F.col("modification_time").cast("long").alias("arrived"),
             )
             return S.materialize(skipped, "file-results")
-        counts = self.splits.groupBy("file_path").agg(F.sum("good").alias("_good"), F.sum("bad").alias("_bad"))
+        splits = self.spark.read.parquet(self.counts_location) if self.counts_location else self.splits
+        counts = splits.groupBy("file_path").agg(F.sum("good").alias("_good"), F.sum("bad").alias("_bad"))
         recovered = self.recovered.select("content_hash", F.lit(True).alias("_rec"))
         d = self.decisions.join(counts, "file_path", "left").join(recovered, "content_hash", "left")
         pending = F.col("decision") == "pending"
@@ -389,14 +429,11 @@ class IngestRun:
         try:
             self.plan()
             self.recover()
-            self.read()
-            self.write_table()
-            self.write_quarantine()
-            self.commit()
+            for self.batch in range(self.batches):
+                self.load_batch()
             files = self.file_results()
         finally:
-            if self.parsed_location is not None:
-                S.delete_own(self.spark, self.parsed_location)
+            self.drop_parsed()
             if self._cached_decisions is not None:
                 self._cached_decisions.unpersist()
         return JobResult(files, run_stats(files), self.run, self.deleted_rows)
@@ -435,6 +472,7 @@ def run_job(
     stores: StoreMap = StoreMap(),
     run: LN.Run | None = None,
     max_files: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> JobResult:
     """Run one load job end to end. A rerun with nothing new writes nothing."""
-    return IngestRun(spark, job, ledger_location, stores, run, max_files).execute()
+    return IngestRun(spark, job, ledger_location, stores, run, max_files, files_per_batch=files_per_batch).execute()

@@ -44,3 +44,23 @@ def test_empty_trailing_chunks_hold_the_header(spark, tmp_root):
     out = os.path.join(tmp_root, "out")
     CH.write_chunks(spark, chunked, m.select("rel_path"), ["age"], 5, out, "p")
     assert open(glob.glob(f"{out}/*/p_5.csv")[0]).read() == "age\n"
+
+
+def test_a_large_chunk_is_written_in_ordered_parts(spark, tmp_root):
+    src = os.path.join(tmp_root, "in")
+    os.makedirs(src)
+    with open(os.path.join(src, "long.csv"), "w") as fh:
+        fh.write("n,note\n" + "".join(f'{i},"a, b"\n' for i in range(95)))
+    m = list_files(spark, LandingFolder(src))
+    records = SC.numbered_records(SC.scan_csv(spark, m, SC.CsvOptions(), ["n", "note"]), m, ["n", "note"])
+    out = os.path.join(tmp_root, "out")
+    chunked = CH.assign_chunks(records, 2)
+    CH.write_chunks(spark, chunked, m.select("rel_path"), ["n", "note"], 2, out, "p", rows_per_part=20)
+    for chunk, rows in ((1, range(48)), (2, range(48, 95))):
+        parts = sorted(glob.glob(f"{out}/1/p_{chunk}.csv/*"))
+        assert [os.path.basename(f) for f in parts] == [f"part-{i:05d}.csv" for i in range(3)]
+        texts = [open(f).read().splitlines() for f in parts]
+        assert all(t[0] == "n,note" for t in texts)
+        assert [int(line.split(",")[0]) for t in texts for line in t[1:]] == list(rows)
+        read = spark.read.option("header", "true").csv(f"{out}/1/p_{chunk}.csv")
+        assert sorted((int(r["n"]), r["note"]) for r in read.collect()) == [(i, "a, b") for i in rows]

@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.audit import bronze as B
@@ -101,6 +102,30 @@ def test_leftovers_that_no_run_announced_are_replaced(spark, tmp_root):
     assert t.count() == t.select("_source_file_hash", "_record_seq").distinct().count() == 3
 
 
+def test_a_backlog_in_batches_resumes_after_the_last_commit(spark, tmp_root, monkeypatch):
+    setup(tmp_root)
+    j, s = job(tmp_root), stores(tmp_root)
+    loaded = []
+
+    def stop_later(run):
+        loaded.append(run.current().count())
+        if sum(loaded) > 1:
+            raise RuntimeError("stopped before the commit of a later batch")
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError, match="stopped"):
+        m.setattr(IG.IngestRun, "check_unchanged", stop_later)
+        IG.run_job(spark, j, stores=s, run=Run(j.job_id, time=T0), files_per_batch=1)
+    committed = sum(loaded[:-1])
+    assert LG.read_ledger(spark, f"{tmp_root}/bronze/watermark/").count() == committed
+    c = IG.run_job(spark, j, stores=s, run=Run(j.job_id, time=T0 + dt.timedelta(days=1)), files_per_batch=2).counters()
+    assert c["files_found"] == 5 and c["files_loaded"] == 4 - committed
+    t = table_rows(spark, tmp_root)
+    assert t.count() == t.select("_source_file_hash", "_record_seq").distinct().count() == 3
+    assert IG.read_table(spark, f"{tmp_root}/bronze/bronze_corrupt/bronze_ins").count() == 2
+    ledger = LG.read_ledger(spark, f"{tmp_root}/bronze/watermark/")
+    assert ledger.count() == ledger.select("content_hash").distinct().count() == 4
+
+
 def test_file_rewritten_mid_run_is_not_committed(spark, tmp_root):
     setup(tmp_root)
     j, s = job(tmp_root), stores(tmp_root)

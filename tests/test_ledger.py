@@ -1,6 +1,7 @@
 """Rewriting a ledger: no entry is lost, doubled or moved in the order of commits."""
 
 import datetime as dt
+import re
 
 from sluice import session as S
 from sluice.operators import ledger as LG
@@ -48,3 +49,18 @@ def test_entries_without_a_table_get_their_tables(spark, tmp_root):
     for _ in range(2):
         LG.rewrite_ledger(spark, tmp_root, lambda e: LG.name_tables(e, owners))
         assert commits(spark, tmp_root) == [(1, "a", "t"), (1, "a", "u"), (1, "x", ""), (2, "a", "t")]
+
+
+def test_only_needed_prefixes_are_read(spark, tmp_root):
+    commit(spark, tmp_root, 1, "00aa", "00bb", "1eab", "ffcc")
+    LG.rewrite_ledger(spark, tmp_root)
+    commit(spark, tmp_root, 2, "00dd", "ffee")
+    listed = spark.createDataFrame([("00aa",), ("1e77",), ("00aa",), (None,)], "content_hash string")
+    prefixes = LG.needed_prefixes(listed)
+    assert prefixes == ["00", "1e"]
+    found = LG.read_ledger(spark, tmp_root, prefixes)
+    assert sorted(r["content_hash"] for r in found.collect()) == ["00aa", "00bb", "00dd", "1eab"]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*hash_prefix", plan)
+    assert LG.read_ledger(spark, tmp_root, []).isEmpty()
+    assert LG.read_ledger(spark, tmp_root).count() == 6
