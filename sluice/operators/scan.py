@@ -47,6 +47,10 @@ ENCODING_ALIASES = {
 }
 
 
+# A line that Spark's CSV reader leaves out.
+BLANK = r"^[\x00-\x20]*$"
+
+
 @dataclass(frozen=True)
 class CsvOptions:
     header: bool = True
@@ -160,6 +164,18 @@ def csv_columns(manifest: DataFrame, options: CsvOptions, width: int | None = No
     return [(r["name"], r["n"]) for r in sorted(seen.collect(), key=lambda r: (r["pos"], r["name"], r["n"]))]
 
 
+def _without_values(spark: SparkSession, paths: list[str], delimiter: str) -> DataFrame:
+    """Lines that hold delimiters but no value, where delimiters are white space.
+
+    Spark's CSV reader takes them for blank lines and leaves them out, so they are read as text
+    and count as malformed records.
+    """
+    df = spark.read.text([escape_glob(p) for p in paths])
+    lines = df.filter(F.col("value").rlike(BLANK) & F.col("value").contains(delimiter))
+    nothing = [F.array().cast("array<string>").alias("_fields"), F.col("value").alias(CORRUPT), F.lit(None).cast("bigint").alias("row_id")]
+    return lines.select(*_scan_meta(df), *nothing)
+
+
 def scan_csv(
     spark: SparkSession,
     manifest: DataFrame,
@@ -170,7 +186,8 @@ def scan_csv(
 ) -> DataFrame:
     """Permissive CSV scan of the manifest's files.
 
-    A record whose field count differs from its file's header is malformed. ``columns``
+    A record whose field count differs from its file's header is malformed, as is a tab-separated
+    one without any value. ``columns``
     selects fields by header name (missing ones are null). Without it every column of every
     file is read, under the stored name that ``names`` gives it.
     """
@@ -209,6 +226,8 @@ def scan_csv(
         df = reader.csv([escape_glob(p) for p in paths])
         fields = [F.col(f"_c{i}") for i in range(w)]
         parts.append(df.select(*_scan_meta(df), F.array(*fields).alias("_fields"), _whole_record_corrupt(fields)).select("*", _row_id()))
+        if delimiter.isspace() and not options.multiline:
+            parts.append(_without_values(spark, paths, delimiter))
     raw = _union(parts).join(layout.select("file_path", places.alias("_places")), "file_path")
     values = [F.get("_fields", F.get("_places", F.lit(i))) for i in range(len(columns))]
     return raw.select(*PARSED_KEYS, CORRUPT, _record(values, columns))
@@ -401,15 +420,16 @@ def malformed(parsed: DataFrame) -> DataFrame:
 
 
 def line_counts(spark: SparkSession, manifest: DataFrame) -> DataFrame:
-    """Per file: lines, and blank lines (only white space), read as splittable text."""
+    """Per file: lines, and blank lines (only white space, in ``.tsv`` files without tabs), read as splittable text."""
     paths = _paths(manifest.select("path").collect())
     if not paths:
         schema = "file_path string, lines bigint, blank bigint"
         return spark.createDataFrame([], schema)
     df = spark.read.text(paths)
+    tabbed = FF.name_suffix(FF.file_meta(df, "file_name")) == "tsv"
     return df.groupBy(FF.file_meta(df, "file_path").alias("file_path")).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("value").rlike(r"^[\x00-\x20]*$")).alias("blank"),
+        F.count_if(F.col("value").rlike(BLANK) & ~(tabbed & F.col("value").contains("\t"))).alias("blank"),
     )
 
 

@@ -128,6 +128,18 @@ def test_blank_line_counts(spark, tmp_root):
     assert (counts["clean"], counts["corrupt"], counts["blank"]) == (1, 2, 1)
 
 
+def test_tab_separated_records_without_values_are_set_aside(spark, tmp_root):
+    with open(os.path.join(tmp_root, "a.tsv"), "w") as fh:
+        fh.write("x\ty\n1\t2\n\t\n\n  \n3\t\n")
+    m = list_files(spark, LandingFolder(tmp_root))
+    parsed = SC.scan_csv(spark, m, SC.CsvOptions())
+    good = SC.numbered_records(parsed, m, ["x", "y"]).collect()
+    assert sorted((r.seq, r.x, r.y) for r in good) == [(0, "1", "2"), (1, "3", None)]
+    assert [r.corrupt_record for r in SC.malformed_records(parsed, m).collect()] == ["\t"]
+    counts = SC.record_counts(spark, parsed, m).first()
+    assert (counts.clean, counts.corrupt, counts.blank) == (2, 1, 2)
+
+
 def test_manifest_cache_reuses_hashes_and_sees_rewrites(spark, tmp_root, monkeypatch):
     monkeypatch.setattr("sluice.sources.versions.SETTLED_SECONDS", 0)
     from sluice.sources.landing import append_manifest_cache, list_files_cached
