@@ -22,7 +22,6 @@ SHINGLE_WORDS = 5
 SHARED_PERCENT = 80
 TOXICITY_CHAIN = ("quality", "toxic")
 TOXIC_FROM = 0.12
-PSEUDONYM_KEY = "replace this key in production"
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -44,8 +43,8 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's text with keyed pseudonyms in place of personal data."""
-    return pseudonyms.pseudonymize(documents(spark, sf_dir).select("doc_id", "text"), PSEUDONYM_KEY)
+    """Every document's text with pseudonyms in place of personal data, keyed by the environment variable PSEUDONYM_KEY."""
+    return pseudonyms.pseudonymize(documents(spark, sf_dir).select("doc_id", "text"), os.environ["PSEUDONYM_KEY"])
 
 
 def tokenized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

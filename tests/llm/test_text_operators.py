@@ -1,6 +1,7 @@
 """Corpus operators against plain Python versions, on small rows made up here."""
 
 import hashlib
+import ipaddress
 import os
 import random
 import string
@@ -12,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sluice.llm import bpe, exact_dedup, language_id, line_dedup, minhash, mixing, pseudonyms, repeats, simhash, toxicity
+from sluice.llm import bpe, exact_dedup, language_id, line_dedup, minhash, mixing, pseudonyms, queries, repeats, simhash, toxicity
 
 WORDS = "the river carries cold water past seven old mills and one new bridge".split()
 
@@ -260,6 +261,42 @@ def test_phones_beside_other_numbers(spark):
     assert got[10].text == f"(0{abroad[4:6]}){abroad[6:]}" and got[11].text == texts[11]
 
 
+def test_accounts_addresses_and_dates_with_the_month_first(spark):
+    # Made-up texts around published example numbers.
+    texts = [
+        "to DE89370400440532013000.", "DE89 3704 0044 0532 0130 00 EUR", "GB82 WEST 1234 5698 7654 32", "DE88370400440532013000",
+        "at 2001:db8::1", "2001:0DB8:0:0:0:0:0:1, 2001:db8::2", "12:30:45 std::face a::b1 2001:db8", "12/31/1999", "31/12/1999", "12/31/1999 13/13/1999",
+        "ID12 4111 1111 1111 1111",
+    ]
+    df = table(spark, [*enumerate(texts)]).withColumn("personal", F.lit("kept"))
+    rows = pseudonyms.pseudonymize(df, "k").collect()
+    got = {r.doc_id: r.text for r in rows}
+    assert [r.pseudonyms for r in sorted(rows)] == [1, 1, 1, 0, 1, 2, 0, 1, 1, 1, 1] and {r.personal for r in rows} == {"kept"}
+    plain = got[0][3:-1]
+    assert plain != texts[0][3:-1] and got[1].replace(" ", "") == plain + "EUR" and got[2][5:9] == "WEST"
+    for account in (plain, got[2].replace(" ", "")):
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    one, (same, other) = ipaddress.ip_address(got[4][3:]), map(ipaddress.ip_address, got[5].split(", "))
+    assert one == same != other and int(one) >> 64 == int(other) >> 64 and str(one) != "2001:db8::1" and str(one)[0] == "2"
+    month, day, _ = map(int, got[7].split("/"))
+    assert month <= 12 < day and got[7] != texts[7] and got[9] == f"{got[7]} 13/13/1999" and got[8] != texts[8]
+    assert got[10].startswith("ID12 ") and "4111 1111" not in got[10]
+
+
+def test_month_first_dates_stay_apart(spark):
+    days = spark.sql("SELECT explode(sequence(DATE'1990-01-01', DATE'1999-12-31')) AS d")
+    texts = days.select(F.explode(F.array(F.date_format("d", "MM/dd/yyyy"), F.date_format("d", "dd/MM/yyyy"))).alias("text")).distinct()
+    assert pseudonyms.pseudonymize(texts, "k").select("text").distinct().count() == texts.count()
+
+
+def test_pseudonyms_need_a_key(spark, data_dir, monkeypatch):
+    monkeypatch.delenv("PSEUDONYM_KEY", raising=False)
+    with pytest.raises(KeyError, match="PSEUDONYM_KEY"):
+        queries.pseudonymized_documents(spark, f"{data_dir}/sf0.001")
+    with pytest.raises(ValueError):
+        pseudonyms.pseudonymize(table(spark, []), "")
+
+
 def test_digit_permutation_is_one_to_one(spark):
     df = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     assert df.select(pseudonyms.permute_digits("k", "t", F.col("d")).alias("p")).distinct().count() == 1000
