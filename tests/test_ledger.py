@@ -64,3 +64,13 @@ def test_only_needed_prefixes_are_read(spark, tmp_root):
     assert re.search(r"PartitionFilters: \[[^\]]*hash_prefix", plan)
     assert LG.read_ledger(spark, tmp_root, []).isEmpty()
     assert LG.read_ledger(spark, tmp_root).count() == 6
+
+
+def test_commits_are_not_listed_one_by_one(spark, tmp_root, monkeypatch):
+    for day in range(1, 7):
+        commit(spark, tmp_root, day, f"{day}a")
+    met, listed = [], LG.S.data_files
+    monkeypatch.setattr(LG.S, "data_files", lambda *a: (met.append(f) or f for f in listed(*a)))
+    LG.rewrite_ledger(spark, tmp_root)
+    assert sorted(r["commit_no"] for r in LG.read_commits(spark, tmp_root).collect()) == [1, 2, 3, 4, 5, 6]
+    assert len(met) <= 2
