@@ -8,12 +8,16 @@ whole file. A very large chunk is written by several tasks, as a folder of order
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice import session as S
 
 ROWS_PER_PART = 1_000_000
+CHUNKS_PER_TASK = 100
+RENAMES_AT_ONCE = 16
 
 
 def assign_chunks(records: DataFrame, k: int, seq: str = "seq") -> DataFrame:
@@ -51,33 +55,45 @@ def write_chunks(
     Hadoop renames give the files their names. Chunks without records hold the header alone.
     """
     ids = files.select("rel_path").distinct().withColumn("_file", F.dense_rank().over(Window.orderBy("rel_path")))
+    chunks = ids.count() * k
     staged = S.work_dir(spark, "chunks")
-    place = ["_file", "chunk", "_part"]
-    data = chunked.join(ids, "rel_path").withColumn("_part", F.floor(F.col("chunk_row") / rows_per_part))
+    place = ["_chunk", "_part"]
+    number = (F.col("_file") - 1) * k + F.col("chunk") - 1
+    data = chunked.join(ids, "rel_path").withColumns({"_chunk": number, "_part": F.floor(F.col("chunk_row") / rows_per_part)})
+    # A given number of tasks stays as it is, while small data would else go to a few tasks with very many files each.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-chunks // CHUNKS_PER_TASK))
     (
-        data.repartition(*place)
+        data.repartition(tasks, *place)
         .sortWithinPartitions(*place, "chunk_row")
         .select(*place, *[F.col(f"`{c}`") for c in columns])
         .write.partitionBy(*place)
+        .options(**S.MOVED_BY_TASKS)
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
         .csv(staged)
     )
+    parts: dict[int, dict[int, str]] = {}
+    for r in S.listed_files(spark, staged).collect():
+        chunk, part = (int(folder.rsplit("=", 1)[-1]) for folder in r["path"].split("/")[-3:-1])
+        parts.setdefault(chunk, {})[part] = r["path"]
     fs = S.hadoop_fs(spark, out_dir)
     header = ",".join(columns) + "\n"
-    for r in ids.collect():
-        target = f"{out_dir.rstrip('/')}/{r['_file']}"
+
+    def name_file(file: int) -> None:
+        target = f"{out_dir.rstrip('/')}/{file + 1}"
         fs.mkdirs(S.hadoop_path(spark, target))
-        for c in range(1, k + 1):
-            name = f"{target}/{prefix}_{c}.csv"
-            parts = {int(d.rsplit("=", 1)[-1]): d for d in S.list_dirs(spark, f"{staged}/_file={r['_file']}/chunk={c}")}
-            if not parts:
+        for c in range(k):
+            name = f"{target}/{prefix}_{c + 1}.csv"
+            written = parts.get(file * k + c, {})
+            if not written:
                 S.write_marker(spark, name, header)
-            elif len(parts) > 1:
+            elif len(written) > 1:
                 fs.mkdirs(S.hadoop_path(spark, name))
-            for n, folder in parts.items():
-                written = next(S.data_files(spark, folder))
-                goal = name if len(parts) == 1 else f"{name}/part-{n:05d}.csv"
-                fs.rename(S.hadoop_path(spark, written), S.hadoop_path(spark, goal))
+            for n, path in written.items():
+                goal = name if len(written) == 1 else f"{name}/part-{n:05d}.csv"
+                fs.rename(S.hadoop_path(spark, path), S.hadoop_path(spark, goal))
+
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(name_file, range(chunks // k)))
     S.delete_own(spark, staged)

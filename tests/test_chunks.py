@@ -64,3 +64,20 @@ def test_a_large_chunk_is_written_in_ordered_parts(spark, tmp_root):
         assert [int(line.split(",")[0]) for t in texts for line in t[1:]] == list(rows)
         read = spark.read.option("header", "true").csv(f"{out}/1/p_{chunk}.csv")
         assert sorted((int(r["n"]), r["note"]) for r in read.collect()) == [(i, "a, b") for i in rows]
+
+
+def test_written_chunks_are_listed_once(spark, tmp_root, monkeypatch):
+    src = os.path.join(tmp_root, "in")
+    os.makedirs(src)
+    for name in "abc":
+        with open(os.path.join(src, f"{name}.csv"), "w") as fh:
+            fh.write("n\n" + "".join(f"{name}{i}\n" for i in range(4)))
+    m = list_files(spark, LandingFolder(src))
+    records = SC.numbered_records(SC.scan_csv(spark, m, SC.CsvOptions(), ["n"]), m, ["n"])
+    calls, listed = [], CH.S.list_dirs
+    monkeypatch.setattr(CH.S, "list_dirs", lambda *a: calls.append(a) or listed(*a))
+    out = os.path.join(tmp_root, "out")
+    CH.write_chunks(spark, CH.assign_chunks(records, 2), m.select("rel_path"), ["n"], 2, out, "p")
+    texts = [open(f"{out}/{file}/p_{c}.csv").read().split() for file in (1, 2, 3) for c in (1, 2)]
+    assert texts == [["n", f"{name}{i}", f"{name}{i + 1}"] for name in "abc" for i in (0, 2)]
+    assert not calls
