@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.audit import bronze as B
+from sluice.operators import journal as JR
 from sluice.operators import ledger as LG
 from sluice.operators.lineage import Run
 from sluice.plans import ingest as IG
@@ -126,6 +127,28 @@ def test_a_backlog_in_batches_resumes_after_the_last_commit(spark, tmp_root, mon
     assert ledger.count() == ledger.select("content_hash").distinct().count() == 4
 
 
+def test_a_backfill_lists_once_and_commits_every_run(spark, tmp_root, monkeypatch):
+    setup(tmp_root)
+    j, s = job(tmp_root), stores(tmp_root)
+    planned, plan = [], IG.IngestRun.plan
+    monkeypatch.setattr(IG.IngestRun, "plan", lambda run: planned.append(run) or plan(run))
+    runs = IG.run_backfill(spark, j, 3, lambda n: Run(j.job_id, time=T0 + dt.timedelta(days=n)), stores=s).collect()
+    assert [(r["run"], r["files_loaded"]) for r in runs] == [(1, 3), (2, 1), (3, 0)]
+    assert sum(r["rows_loaded"] for r in runs) == table_rows(spark, tmp_root).count() == 3
+    assert len(planned) == 2
+    ledger = LG.read_ledger(spark, f"{tmp_root}/bronze/watermark/")
+    assert ledger.count() == 4 and ledger.select("run_id").distinct().count() == 2
+
+
+def test_a_run_does_not_read_what_earlier_runs_wrote(spark, tmp_root, monkeypatch):
+    setup(tmp_root)
+    j, s = job(tmp_root), stores(tmp_root)
+    IG.run_job(spark, j, stores=s, run=Run(j.job_id, time=T0), max_files=3)
+    monkeypatch.setattr(JR, "written_contents", lambda *_: pytest.fail("files of an announced write were read"))
+    c = IG.run_job(spark, j, stores=s, run=Run(j.job_id, time=T0 + dt.timedelta(days=1))).counters()
+    assert c["files_loaded"] == 1 and c["files_recovered"] == 0
+
+
 def test_file_rewritten_mid_run_is_not_committed(spark, tmp_root):
     setup(tmp_root)
     j, s = job(tmp_root), stores(tmp_root)
