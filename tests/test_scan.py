@@ -90,6 +90,9 @@ def test_numbering_has_no_gaps_across_splits(spark, tmp_root):
     try:
         m = list_files(spark, LandingFolder(tmp_root))
         rows = SC.numbered_records(SC.scan_csv(spark, m, SC.CsvOptions(), ["age"]), m, ["age"]).collect()
+        few = SC.scan_csv(spark, m, SC.CsvOptions(), ["age"], tasks=2)
+        assert few.rdd.getNumPartitions() <= 2 and few.select("block_start").distinct().count() > 5
+        assert sorted(SC.numbered_records(few, m, ["age"]).collect()) == sorted(rows)
     finally:
         spark.conf.set(key, before)
     expected = [str(i) for i in range(5000) if i % 97]
