@@ -4,6 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sluice import session as S
 from sluice.audit import bronze as B
 from sluice.operators import journal as JR
 from sluice.operators import ledger as LG
@@ -140,6 +141,19 @@ def test_a_backfill_lists_once_and_commits_every_run(spark, tmp_root, monkeypatc
     assert ledger.count() == 4 and ledger.select("run_id").distinct().count() == 2
 
 
+def test_a_small_load_writes_no_files_but_its_records(spark, tmp_root, monkeypatch):
+    setup(tmp_root)
+    j, s = job(tmp_root), stores(tmp_root)
+    written, work_dir = [], S.work_dir
+    monkeypatch.setattr(S, "work_dir", lambda spark, purpose: written.append(purpose) or work_dir(spark, purpose))
+    c = IG.run_job(spark, j, stores=s, run=Run(j.job_id, time=T0)).counters()
+    assert c["files_loaded"] == 4 and c["rows_loaded"] == 3 and c["corrupt_rows"] == 2
+    assert written == ["parsed"]
+    monkeypatch.setattr(S, "ROWS_IN_MEMORY", 0)
+    again = IG.run_job(spark, j, stores=s, run=Run(j.job_id, time=T0 + dt.timedelta(days=1))).counters()
+    assert again["files_found"] == again["files_skipped"] == 5
+
+
 def test_a_run_does_not_read_what_earlier_runs_wrote(spark, tmp_root, monkeypatch):
     setup(tmp_root)
     j, s = job(tmp_root), stores(tmp_root)
