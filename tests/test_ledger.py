@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+import uuid
 
 from sluice import session as S
 from sluice.operators import ledger as LG
@@ -74,3 +75,23 @@ def test_commits_are_not_listed_one_by_one(spark, tmp_root, monkeypatch):
     LG.rewrite_ledger(spark, tmp_root)
     assert sorted(r["commit_no"] for r in LG.read_commits(spark, tmp_root).collect()) == [1, 2, 3, 4, 5, 6]
     assert len(met) <= 2
+
+
+def most_tasks(spark, action) -> int:
+    """The tasks of the largest stage that an action starts."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    return max((info.numTasks for s in stages if (info := tracker.getStageInfo(s))), default=0)
+
+
+def test_many_commit_folders_are_not_one_task_each(spark, tmp_root):
+    entries = spark.range(200).selectExpr("sha2(string(id), 256) content_hash", "'a.csv' file_name", "'bronze_loaded' status", "id commit")
+    entries.coalesce(1).write.partitionBy("commit").parquet(f"{tmp_root}/ledger")
+    assert most_tasks(spark, lambda: LG.rewrite_ledger(spark, f"{tmp_root}/ledger")) < 200
+    assert LG.read_ledger(spark, f"{tmp_root}/ledger").count() == 200
