@@ -10,6 +10,7 @@ from sluice.operators import journal as JR
 from sluice.operators import ledger as LG
 from sluice.operators.lineage import Run
 from sluice.plans import ingest as IG
+from tests.test_ledger import most_tasks
 from tests.test_scan import write_landing
 
 T0 = dt.datetime(2026, 3, 1, 8, 0, tzinfo=dt.timezone.utc)
@@ -154,6 +155,12 @@ def test_a_small_load_writes_no_files_but_its_records(spark, tmp_root, monkeypat
     assert again["files_found"] == again["files_skipped"] == 5
 
 
+def test_a_table_of_many_partitions_is_not_listed_by_one_task_each(spark, tmp_root):
+    spark.range(200).selectExpr("id", "id part").coalesce(1).write.partitionBy("part").parquet(f"{tmp_root}/table")
+    assert most_tasks(spark, lambda: IG.read_table(spark, f"{tmp_root}/table")) < 200
+    assert IG.read_table(spark, f"{tmp_root}/table").count() == 200
+
+
 def test_a_run_does_not_read_what_earlier_runs_wrote(spark, tmp_root, monkeypatch):
     setup(tmp_root)
     j, s = job(tmp_root), stores(tmp_root)
