@@ -8,6 +8,7 @@ from sluice import session as S
 from sluice.audit import bronze as B
 from sluice.operators import journal as JR
 from sluice.operators import ledger as LG
+from sluice.operators import scan as SC
 from sluice.operators.lineage import Run
 from sluice.plans import ingest as IG
 from tests.test_ledger import most_tasks
@@ -170,6 +171,25 @@ def test_a_run_does_not_read_what_earlier_runs_wrote(spark, tmp_root, monkeypatc
     assert c["files_loaded"] == 1 and c["files_recovered"] == 0
 
 
+def test_files_with_rare_columns_do_not_widen_the_records_of_others(spark, tmp_root, monkeypatch):
+    # Made-up files; the last two have no header line, so their first record names the columns.
+    monkeypatch.setattr(SC, "RARE_COLUMN", 2, raising=False)
+    monkeypatch.setattr(SC, "RARE_COLUMNS_PER_SCAN", 2, raising=False)
+    os.makedirs(f"{tmp_root}/landing")
+    texts = ["a,b\n1,2\n", "a,b\n3,4\n5\n", "a,b\n6,7\n", "8,9\n10,11\n", "12,13\n14,15\n16\n"]
+    for i, text in enumerate(texts):
+        with open(f"{tmp_root}/landing/{i}.csv", "w") as out:
+            out.write(text)
+    found = IG.run_job(spark, job(tmp_root), stores=stores(tmp_root), run=Run("ins_raw", time=T0)).counters()
+    assert (found["files_loaded"], found["rows_loaded"], found["corrupt_rows"]) == (5, 5, 2)
+    rows = table_rows(spark, tmp_root)
+    kept = {r["_source_file_name"]: [r[c] for c in ("8", "9", "12", "13")] for r in rows.collect()}
+    assert kept["3.csv"] == ["10", "11", None, None] and kept["4.csv"] == [None, None, "14", "15"]
+    assert sorted((r["a"], r["b"]) for r in rows.filter("a IS NOT NULL").collect()) == [("1", "2"), ("3", "4"), ("6", "7")]
+    common = spark.read.parquet(*rows.filter("a IS NOT NULL").select("_metadata.file_path").distinct().toPandas()["file_path"])
+    assert not {"8", "9", "12", "13"} & set(common.columns)
+
+
 def test_file_rewritten_mid_run_is_not_committed(spark, tmp_root):
     setup(tmp_root)
     j, s = job(tmp_root), stores(tmp_root)
